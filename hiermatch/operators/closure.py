@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiermatch.session import cut_lineage
+from hiermatch.session import RoundState, cut_lineage
 
 # Safety bound on loop rounds; pointer jumping needs about log2(depth) rounds, breadth-first
 # loops one round per level. Real hierarchies stay far below this.
@@ -129,13 +129,14 @@ def reach(start: DataFrame, edges: DataFrame, group: Sequence[str], direction: s
     src, dst = ("parent", "child") if direction == "down" else ("child", "parent")
     e = edges.select(*[F.col(g).alias(f"_e{g}") for g in group], F.col(src).alias("_from"), F.col(dst).alias("_to"))
     keys = group + ["origin", "node"]
+    e = cut_lineage(e)
     found = cut_lineage(start.select(*keys, F.col("depth").cast("int").alias("depth")).distinct())
     frontier = found
     for _ in range(MAX_ROUNDS):
         step = (frontier.join(e, on=[F.col(g) == F.col(f"_e{g}") for g in group] + [F.col("node") == F.col("_from")])
                 .select(*group, "origin", F.col("_to").alias("node"), (F.col("depth") + 1).alias("depth"))
                 .distinct())
-        new = cut_lineage(step.join(found, on=keys, how="left_anti"))
+        new = cut_lineage(step.join(found.select(*keys), on=keys, how="left_anti"))
         if new.isEmpty():
             break
         found = cut_lineage(found.unionByName(new))
@@ -171,7 +172,8 @@ def cycle_members(rows: DataFrame, group: Sequence[str] = ("side", "dimension"))
     """
     group = list(group)
     edges = edges_of(rows, group).select(*group, F.col("child").alias("src"), F.col("parent").alias("dst"))
-    core = cut_lineage(edges)
+    rs = RoundState()
+    core = rs.keep(edges)
     size = core.count()
     for _ in range(MAX_ROUNDS):
         has_out = core.select(*group, F.col("src").alias("n")).distinct()
@@ -179,9 +181,10 @@ def cycle_members(rows: DataFrame, group: Sequence[str] = ("side", "dimension"))
         keep = has_out.join(has_in, on=group + ["n"], how="inner")
         pruned = (core.join(keep.withColumnRenamed("n", "src"), on=group + ["src"], how="left_semi")
                   .join(keep.withColumnRenamed("n", "dst"), on=group + ["dst"], how="left_semi"))
-        pruned = cut_lineage(pruned)
+        pruned = rs.keep(pruned)
         new_size = pruned.count()
         core = pruned
+        rs.release()
         if new_size == size:
             break
         size = new_size

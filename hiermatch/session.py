@@ -57,3 +57,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if ensure_checkpoint_dir(spark) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+class RoundState:
+    """Holds the state of an iterative job between rounds.
+
+    Each round's state is persisted (memory, spilling to disk) so the next round reads it
+    instead of recomputing it; every ``checkpoint_every`` rounds it is written to the reliable
+    checkpoint folder, which cuts the lineage so plans stay short and lost executors only cost
+    the rounds since the last checkpoint.
+    """
+
+    def __init__(self, checkpoint_every: int = 4):
+        self.checkpoint_every = checkpoint_every
+        self.rounds = 0
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+        self.rounds += 1
+        if self.checkpoint_every and self.rounds % self.checkpoint_every == 0:
+            kept = cut_lineage(df)
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(kept)
+        return kept
+
+    def release(self, keep_last: int = 2) -> None:
+        """Unpersist all but the newest ``keep_last`` held frames."""
+        while len(self._held) > keep_last:
+            self._held.pop(0).unpersist(blocking=False)
+
+    def close(self) -> None:
+        for df in self._held:
+            df.unpersist(blocking=False)
+        self._held.clear()
