@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from hiermatch.operators import checks as C
 from hiermatch.operators import closure, normalize, numeric, paths
+from hiermatch.operators import evaluate as EV
+from hiermatch.operators import history as H
+from hiermatch.operators import layout as LAYOUT
+from hiermatch.operators import search as SEARCH
 from hiermatch.plans import report as REP
 from hiermatch.plans import rules as RULES
 from hiermatch.plans import run as RUN
@@ -244,3 +248,137 @@ def hierarchy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return REP.tree_preview(dedupe_hierarchy(spark, data_dir))
+
+
+# ---------------------------------------------------------------- measures, mappings, ledger
+
+def measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.measure_columns(_raw(spark, data_dir, "measure_rows"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.dataset_manifest(_raw(spark, data_dir, "measure_rows"))
+
+
+def mapped_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.mapped_missing_members(canonical_hierarchy(spark, data_dir), canonical_mapping(spark, data_dir))
+
+
+def measure_rollup_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numeric.ledger_rollup_differences(canonical_hierarchy(spark, data_dir), canonical_measures(spark, data_dir))
+
+
+def measure_failures_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = validation_run(spark, data_dir)
+    numeric_rows = numeric.numeric_differences(canonical_measures(spark, data_dir))
+    hierarchy_failures = RUN.all_failures(out).where(F.col("check_type") != "numeric_value_match")
+    return C.explain_numeric_failures(numeric_rows, hierarchy_failures)
+
+
+# ---------------------------------------------------------------- exception log and registry
+
+def prior_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.prior_exceptions(_raw(spark, data_dir, "exception_log"))
+
+
+def recurring_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.recurring_exceptions(prior_exceptions(spark, data_dir))
+
+
+def exception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.exception_trend(prior_exceptions(spark, data_dir))
+
+
+def new_vs_recurring_failures(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    current = exception_log_rows(spark, data_dir, run_date)
+    return H.new_vs_recurring(current, prior_exceptions(spark, data_dir), run_date)
+
+
+def run_registry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.registry_latest(_raw(spark, data_dir, "run_registry"))
+
+
+def run_registry_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.registry_count(run_registry_latest(spark, data_dir))
+
+
+def run_report_lookup(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Report paths of ``run_id``; without one, of the registry's smallest run_id."""
+    latest = run_registry_latest(spark, data_dir)
+    if run_id is None:
+        first = latest.agg(F.min("run_id").alias("_rid"))
+        return (latest.join(first, latest["run_id"] == first["_rid"], "inner")
+                .select("run_id", "json_report_path", "markdown_report_path"))
+    return H.report_lookup(latest, run_id)
+
+
+def requested_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RULES.requested_dimensions(run_registry_latest(spark, data_dir), available_dimensions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- evaluation
+
+def eval_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.f1_scores(_raw(spark, data_dir, "eval_items"))
+
+
+def eval_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.case_scores(_raw(spark, data_dir, "eval_items"))
+
+
+def eval_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.aggregate_scores(eval_scores(spark, data_dir))
+
+
+def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.inject_defects(dedupe_hierarchy(spark, data_dir))
+
+
+# ---------------------------------------------------------------- notes and sheet layout
+
+def note_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.note_sections(_raw(spark, data_dir, "note_files"))
+
+
+def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.drop_empty_rows(_raw(spark, data_dir, "sheet_cells"))
+
+
+def data_like_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.data_like_cells(_raw(spark, data_dir, "sheet_cells"))
+
+
+def primary_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.primary_header_rows(_raw(spark, data_dir, "sheet_cells"))
+
+
+def snake_case_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.snake_case_headers(_raw(spark, data_dir, "sheet_cells"))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.column_profile(_raw(spark, data_dir, "sheet_cells"))
+
+
+def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.column_profile(_raw(spark, data_dir, "sheet_cells"), approximate=True)
+
+
+# ---------------------------------------------------------------- context search
+
+def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEARCH.topk(_raw(spark, data_dir, "context_docs"), _raw(spark, data_dir, "retrieval_requests"))
+
+
+def vector_topk_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEARCH.topk_filtered(_raw(spark, data_dir, "context_docs"), _raw(spark, data_dir, "retrieval_requests"))
+
+
+def vector_topk_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEARCH.topk_prefiltered(_raw(spark, data_dir, "context_docs"), _raw(spark, data_dir, "retrieval_requests"))
+
+
+def run_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _raw(spark, data_dir, "context_docs")
+    requests = _raw(spark, data_dir, "retrieval_requests")
+    return SEARCH.run_context(SEARCH.topk_filtered(docs, requests), docs, requests)

@@ -295,3 +295,43 @@ SELECT root, 'missing_descendant' AS kind, node AS member_name FROM (SELECT * FR
 UNION ALL
 SELECT root, 'extra_descendant', node FROM (SELECT * FROM lt EXCEPT SELECT * FROM ls)
 """)
+
+
+def mapped_missing_members(canonical: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Missing members after applying active mappings.
+
+    A source row still counts as missing when its member is no target member and none of its
+    active mappings (same dimension) names a target member. Mappings are reduced to one row per
+    (dimension, source member) first, so the join with source rows is one-to-one.
+    """
+    tm = target_members(canonical)
+    active = (active_mappings(mapping).where(F.col("dimension").isNotNull())
+              .select("dimension", "source_member_name", "target_member_name"))
+    hits = (active.join(tm.select("dimension", F.col("member_name").alias("target_member_name"),
+                                  F.lit(True).alias("_hit")),
+                        on=["dimension", "target_member_name"], how="left"))
+    per_member = (hits.groupBy("dimension", F.col("source_member_name").alias("member_name"))
+                  .agg(F.max(F.coalesce(F.col("_hit"), F.lit(False))).alias("any_hit"),
+                       F.array_join(F.array_sort(F.collect_set("target_member_name")), ", ").alias("mapped_to")))
+    missing = missing_members(canonical)
+    joined = missing.join(per_member, on=["dimension", "member_name"], how="left")
+    return (joined.where(~F.coalesce(F.col("any_hit"), F.lit(False)))
+            .select("dimension", "file_name", "row_ord", "member_name",
+                    F.coalesce(F.col("mapped_to"), F.lit("")).alias("mapped_to")))
+
+
+def explain_numeric_failures(numeric_rows: DataFrame, hierarchy_failures: DataFrame) -> DataFrame:
+    """Numeric difference rows whose key values name members with hierarchy failures.
+
+    Key values are read back from the row identifier ('key=value, ...'); each numeric row is
+    exploded into its values and equi-joined with the distinct failing (member, check type) pairs.
+    """
+    keys = ["dimension", "dataset_name", "row_identifier", "kind", "measure_column"]
+    values = (numeric_rows.select(*keys, F.explode(F.split("row_identifier", ", ")).alias("kv"))
+              .select(*keys, F.regexp_extract("kv", r"^[^=]*=(.*)$", 1).alias("member_name"),
+                      F.col("kv").contains("=").alias("is_kv"))
+              .where("is_kv").drop("is_kv"))
+    failing = hierarchy_failures.select("member_name", "check_type").distinct()
+    matched = values.join(failing, on="member_name", how="inner")
+    return (matched.groupBy(*keys)
+            .agg(F.array_join(F.array_sort(F.collect_set("check_type")), ", ").alias("hierarchy_checks")))

@@ -232,3 +232,35 @@ canonical AS (
 """
 
 CANONICAL_HIERARCHY_SQL = "WITH " + CANONICAL_HIERARCHY_CTES + " SELECT * FROM canonical"
+
+
+def measure_columns(raw: DataFrame) -> DataFrame:
+    """Per (side, dataset_name, numeric column): how many non-null, non-NaN values it carries.
+
+    One pass: each row is unpivoted into (column, has value) pairs and counted per dataset.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("measure_column"),
+                                         (F.col(c).isNotNull() & ~F.isnan(F.col(c))).alias("v"))
+                                for c in MEASURE_VALUE_COLUMNS]))
+    return (raw.select("side", "dataset_name", cells.alias("c"))
+            .where(F.col("c.v"))
+            .groupBy("side", "dataset_name", F.col("c.measure_column").alias("measure_column"))
+            .agg(F.count(F.lit(1)).cast("long").alias("non_null")))
+
+
+def dataset_manifest(raw: DataFrame) -> DataFrame:
+    """Distinct rows and non-null measure cells per (side, dimension, dataset_name)."""
+    distinct = raw.distinct()
+    filled = sum((F.col(c).isNotNull() & ~F.isnan(F.col(c))).cast("long") for c in MEASURE_VALUE_COLUMNS)
+    return (distinct.select("side", measure_dimension().alias("dimension"),
+                            strip_ws("dataset_name").alias("dataset_name"), filled.alias("cells"))
+            .groupBy("side", "dimension", "dataset_name")
+            .agg(F.count(F.lit(1)).cast("long").alias("rows"), F.sum("cells").cast("long").alias("measure_cells")))
+
+
+def note_sections(notes: DataFrame) -> DataFrame:
+    """Blank-line separated sections of each note, trimmed, empty ones dropped, numbered from one."""
+    pieces = F.split(F.regexp_replace(F.col("text"), "\r\n", "\n"), "\n\n")
+    kept = F.filter(F.transform(pieces, lambda p: strip_ws(p)), lambda p: p != F.lit(""))
+    return (notes.select("note_id", F.posexplode(kept).alias("pos", "section"))
+            .select("note_id", (F.col("pos") + 1).cast("int").alias("section_no"), "section"))

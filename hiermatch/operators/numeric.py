@@ -157,3 +157,34 @@ def path_differences(path_rows: DataFrame) -> DataFrame:
                                F.col(f"t_{m}").cast(SUM_TYPE).alias("t")) for m in PATH_MEASURES])
     return differences(with_id, [], cells).select("row_identifier", "kind", "measure_column",
                                                   "source_value", "target_value")
+
+
+def ledger_rollup_differences(canonical_hierarchy: DataFrame, measures: DataFrame) -> DataFrame:
+    """Ledger amounts rolled up each side's account hierarchy; members whose totals differ.
+
+    Amounts are first summed per (side, account member) - one row per member, however many
+    ledger lines - and only those sums walk up the hierarchy, pair by pair, with shortest-path
+    dedupe so a member reachable twice still counts once per ancestor.
+    """
+    from hiermatch.operators.closure import edges_of, reach
+    account = canonical_hierarchy.where(F.col("dimension") == "account")
+    edges = edges_of(account, ["side"])
+    amounts = (measures.where((F.col("dataset_name") == "gl_balances") & F.col("amount").isNotNull()
+                              & F.col("account_member").isNotNull())
+               .groupBy("side", "account_member")
+               .agg(F.sum(F.col("amount").cast(SUM_TYPE)).alias("amount")))
+    start = amounts.select("side", F.col("account_member").alias("origin"), F.col("account_member").alias("node"),
+                           F.lit(0).alias("depth"))
+    pairs = reach(start, edges, ["side"], "up")
+    totals = (pairs.join(amounts.withColumnRenamed("account_member", "origin"), on=["side", "origin"])
+              .groupBy("side", F.col("node").alias("member_name")).agg(F.sum("amount").alias("total")))
+    members = (account.select(F.col("member_name"))
+               .unionByName(account.where(F.col("parent_name").isNotNull()).select(F.col("parent_name").alias("member_name")))
+               .distinct())
+    src = totals.where(F.col("side") == "source").select("member_name", F.col("total").alias("s"))
+    tgt = totals.where(F.col("side") == "target").select("member_name", F.col("total").alias("t"))
+    joined = members.join(src, "member_name", "left").join(tgt, "member_name", "left")
+    s = F.coalesce(F.col("s"), F.lit(0).cast(SUM_TYPE))
+    t = F.coalesce(F.col("t"), F.lit(0).cast(SUM_TYPE))
+    return (joined.where(F.abs(s - t) > F.lit(TOLERANCE))
+            .select("member_name", s.cast("double").alias("source_total"), t.cast("double").alias("target_total")))

@@ -49,13 +49,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so iterative plans stay short.
 
-    A reliable checkpoint survives executor loss. Without a configured folder the plan is
-    returned unchanged: it stays correct (Spark recomputes lost partitions from lineage),
-    only longer.
+    A reliable checkpoint survives executor loss. Without a configured folder the frame is
+    persisted (memory, spilling to disk) and materialised instead: later rounds read the stored
+    blocks, and a lost block is recomputed from lineage, so results stay correct.
     """
     spark = df.sparkSession
     if ensure_checkpoint_dir(spark) is None:
-        return df
+        from pyspark import StorageLevel
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     return df.checkpoint(eager=True)
 
 
