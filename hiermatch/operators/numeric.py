@@ -188,3 +188,114 @@ def ledger_rollup_differences(canonical_hierarchy: DataFrame, measures: DataFram
     t = F.coalesce(F.col("t"), F.lit(0).cast(SUM_TYPE))
     return (joined.where(F.abs(s - t) > F.lit(TOLERANCE))
             .select("member_name", s.cast("double").alias("source_total"), t.cast("double").alias("target_total")))
+
+
+def _sql_ws() -> str:
+    from hiermatch.functions.text import WHITESPACE
+    return WHITESPACE.replace("'", "''")
+
+
+def _clean_sql(c: str) -> str:
+    t = f"trim({c}, '{_sql_ws()}')"
+    return f"CASE WHEN lower({t}) IN ('', 'nan', 'none', 'null') THEN NULL ELSE {t} END AS {c}"
+
+
+def _canonical_measures_sql() -> str:
+    keys = ", ".join(_clean_sql(c) for c in ("entity", "business_unit", "department", "cost_center", "employee_id",
+                                             "account_member"))
+    nan = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in ("fte", "salary", "bonus_target",
+                                                                                   "amount"))
+    return f"""
+m_raw AS (SELECT DISTINCT * FROM measure_rows),
+m AS (
+  SELECT side,
+         coalesce(lower(trim(dimension, '{_sql_ws()}')),
+                  CASE WHEN trim(dataset_name, '{_sql_ws()}') = 'gl_balances' THEN 'account' ELSE 'entity' END)
+           AS dimension,
+         trim(dataset_name, '{_sql_ws()}') AS dataset_name, {keys}, period_end, headcount, {nan}
+  FROM m_raw)"""
+
+
+def _dataset_sums_sql(name: str, keys: tuple[str, ...], measures: tuple[str, ...]) -> str:
+    sums = ", ".join(
+        f"coalesce(sum(CASE WHEN side = '{side}' THEN CAST({m} AS DECIMAL(38,12)) END), 0) AS {p}_{m}"
+        for m in measures for p, side in (("s", "source"), ("t", "target")))
+    ident_parts = ", ".join(
+        f"CASE WHEN {k} IS NOT NULL THEN '{k}=' || "
+        + (f"strftime({k}, '%Y-%m-%d')" if k == "period_end" else f"CAST({k} AS VARCHAR)") + " END"
+        for k in keys)
+    return f"""
+  SELECT dimension, dataset_name,
+         coalesce(nullif(concat_ws(', ', {ident_parts}), ''), dataset_name) AS row_identifier,
+         bool_or(side = 'source') AS in_s, bool_or(side = 'target') AS in_t, {sums}
+  FROM m WHERE dataset_name = '{name}' GROUP BY dimension, dataset_name, {", ".join(keys)}"""
+
+
+def _numeric_sql(select_rows: str) -> str:
+    parts = []
+    for name, (keys, measures) in DATASET_LAYOUTS.items():
+        parts.append(f"g_{name} AS ({_dataset_sums_sql(name, keys, measures)})")
+    return "WITH " + _canonical_measures_sql() + ",\n" + ",\n".join(parts) + "\n" + select_rows
+
+
+def _numeric_differences_body() -> str:
+    selects = []
+    for name, (_, measures) in DATASET_LAYOUTS.items():
+        selects.append(f"""SELECT dimension, dataset_name, row_identifier,
+  CASE WHEN in_s THEN 'missing_in_target' ELSE 'extra_in_target' END AS kind,
+  NULL::VARCHAR AS measure_column, NULL::DOUBLE AS source_value, NULL::DOUBLE AS target_value
+FROM g_{name} WHERE in_s <> in_t""")
+        for m in measures:
+            selects.append(f"""SELECT dimension, dataset_name, row_identifier, 'value_differs', '{m}',
+  CAST(s_{m} AS DOUBLE), CAST(t_{m} AS DOUBLE)
+FROM g_{name} WHERE in_s AND in_t AND abs(s_{m} - t_{m}) > 1e-9""")
+    return "\nUNION ALL\n".join(selects)
+
+
+def _cell_summary_body() -> str:
+    selects = []
+    for name, (_, measures) in DATASET_LAYOUTS.items():
+        eq = " + ".join(f"CASE WHEN in_s AND in_t AND abs(s_{m} - t_{m}) <= 1e-9 THEN 1 ELSE 0 END" for m in measures)
+        ne = " + ".join(f"CASE WHEN in_s AND in_t AND abs(s_{m} - t_{m}) > 1e-9 THEN 1 ELSE 0 END" for m in measures)
+        selects.append(f"""SELECT dimension, dataset_name, CAST(sum({eq}) AS BIGINT) AS equal_cells,
+  CAST(sum({ne}) AS BIGINT) AS differing_cells,
+  CAST(sum(CASE WHEN in_s AND NOT in_t THEN 1 ELSE 0 END) AS BIGINT) AS missing_rows,
+  CAST(sum(CASE WHEN in_t AND NOT in_s THEN 1 ELSE 0 END) AS BIGINT) AS extra_rows
+FROM g_{name} GROUP BY dimension, dataset_name""")
+    return "\nUNION ALL\n".join(selects)
+
+
+# Reference SQL (DuckDB) for the numeric comparison and its per-dataset cell summary.
+NUMERIC_DIFFERENCES_SQL = _numeric_sql(_numeric_differences_body())
+NUMERIC_CELL_SUMMARY_SQL = _numeric_sql(_cell_summary_body())
+
+PATH_DIFFERENCES_SQL = f"""
+WITH p AS (SELECT DISTINCT side, level_1_entity, level_2_business_unit, level_3_department, level_4_cost_center,
+                  headcount, total_salary FROM path_rows),
+k AS (SELECT side,
+  nullif(trim(level_1_entity, '{_sql_ws()}'), '') AS level_1_entity,
+  nullif(trim(level_2_business_unit, '{_sql_ws()}'), '') AS level_2_business_unit,
+  nullif(trim(level_3_department, '{_sql_ws()}'), '') AS level_3_department,
+  nullif(trim(level_4_cost_center, '{_sql_ws()}'), '') AS level_4_cost_center, headcount, total_salary FROM p),
+g AS (SELECT concat_ws(', ',
+    CASE WHEN level_1_entity IS NOT NULL THEN 'level_1_entity=' || level_1_entity END,
+    CASE WHEN level_2_business_unit IS NOT NULL THEN 'level_2_business_unit=' || level_2_business_unit END,
+    CASE WHEN level_3_department IS NOT NULL THEN 'level_3_department=' || level_3_department END,
+    CASE WHEN level_4_cost_center IS NOT NULL THEN 'level_4_cost_center=' || level_4_cost_center END)
+      AS row_identifier,
+  bool_or(side = 'source') AS in_s, bool_or(side = 'target') AS in_t,
+  coalesce(sum(CASE WHEN side = 'source' THEN CAST(headcount AS DECIMAL(38,12)) END), 0) AS s_headcount,
+  coalesce(sum(CASE WHEN side = 'target' THEN CAST(headcount AS DECIMAL(38,12)) END), 0) AS t_headcount,
+  coalesce(sum(CASE WHEN side = 'source' THEN CAST(total_salary AS DECIMAL(38,12)) END), 0) AS s_total_salary,
+  coalesce(sum(CASE WHEN side = 'target' THEN CAST(total_salary AS DECIMAL(38,12)) END), 0) AS t_total_salary
+  FROM k GROUP BY level_1_entity, level_2_business_unit, level_3_department, level_4_cost_center)
+SELECT row_identifier, CASE WHEN in_s THEN 'missing_in_target' ELSE 'extra_in_target' END AS kind,
+  NULL::VARCHAR AS measure_column, NULL::DOUBLE AS source_value, NULL::DOUBLE AS target_value
+FROM g WHERE in_s <> in_t
+UNION ALL
+SELECT row_identifier, 'value_differs', 'headcount', CAST(s_headcount AS DOUBLE), CAST(t_headcount AS DOUBLE)
+FROM g WHERE in_s AND in_t AND abs(s_headcount - t_headcount) > 1e-9
+UNION ALL
+SELECT row_identifier, 'value_differs', 'total_salary', CAST(s_total_salary AS DOUBLE), CAST(t_total_salary AS DOUBLE)
+FROM g WHERE in_s AND in_t AND abs(s_total_salary - t_total_salary) > 1e-9
+"""

@@ -5,6 +5,7 @@ import pytest
 from hiermatch import jobs
 from hiermatch.operators import checks as C
 from hiermatch.operators import normalize as N
+from hiermatch.operators import numeric as NU
 
 from helpers import assert_same_rows, run_sql
 
@@ -19,6 +20,9 @@ PAIRS = [
     (jobs.check_mapping_completeness, C.MAPPING_COMPLETENESS_SQL),
     (jobs.check_row_level, C.ROW_LEVEL_SQL),
     (jobs.check_rollup_preservation, C.ROLLUP_PRESERVATION_SQL),
+    (jobs.check_numeric_values, NU.NUMERIC_DIFFERENCES_SQL),
+    (jobs.numeric_cell_summary, NU.NUMERIC_CELL_SUMMARY_SQL),
+    (jobs.path_numeric_values, NU.PATH_DIFFERENCES_SQL),
 ]
 
 
