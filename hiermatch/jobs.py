@@ -16,10 +16,12 @@ from hiermatch.operators import evaluate as EV
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as LAYOUT
 from hiermatch.operators import search as SEARCH
+from hiermatch.plans import pipelines as PIPE
 from hiermatch.plans import report as REP
 from hiermatch.plans import rules as RULES
 from hiermatch.plans import run as RUN
 from hiermatch.sources.tables import read_table
+from hiermatch.streaming import appended as STREAM
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -382,3 +384,27 @@ def run_context(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _raw(spark, data_dir, "context_docs")
     requests = _raw(spark, data_dir, "retrieval_requests")
     return SEARCH.run_context(SEARCH.topk_filtered(docs, requests), docs, requests)
+
+
+# ---------------------------------------------------------------- jobs with stored outputs
+
+def validate_migration(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
+                       run_date: str = DEFAULT_RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    return PIPE.validate(spark, data_dir, run_id, run_date, out_dir)
+
+
+def report_json_roundtrip(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
+                          folder: str | None = None) -> DataFrame:
+    return PIPE.json_roundtrip(spark, data_dir, run_id, folder)
+
+
+def ingest_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return PIPE.ingest(spark, data_dir, out_dir)
+
+
+def exception_stream_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return STREAM.exception_counts(spark, data_dir, out_dir)
+
+
+def measure_stream_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return STREAM.measure_totals(spark, data_dir, out_dir)
