@@ -7,11 +7,14 @@ tiny planning facts (which dimensions and rules exist).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiermatch.operators import checks as C
 from hiermatch.operators import closure, normalize, numeric, paths
+from hiermatch.operators import context as CTX
 from hiermatch.operators import evaluate as EV
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as LAYOUT
@@ -20,7 +23,9 @@ from hiermatch.plans import pipelines as PIPE
 from hiermatch.plans import report as REP
 from hiermatch.plans import rules as RULES
 from hiermatch.plans import run as RUN
-from hiermatch.sources.tables import read_table
+from hiermatch.session import cut_lineage
+from hiermatch.sources import sinks
+from hiermatch.sources.tables import read_table, table_path
 from hiermatch.streaming import appended as STREAM
 
 
@@ -28,12 +33,39 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+_CANONICAL: dict[tuple, DataFrame] = {}
+
+
+def _signature(data_dir: str, name: str) -> tuple:
+    """Identity of a raw table's files (path, size, modification time) so cached tables follow changes."""
+    path = table_path(data_dir, name)
+    if not os.path.exists(path):
+        return (path,)
+    if os.path.isfile(path):
+        st = os.stat(path)
+        return (path, st.st_size, st.st_mtime_ns)
+    entries = sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in os.scandir(path))
+    return (path, tuple(entries))
+
+
+def _canonical(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A canonical table materialised once per session and input version, then shared by every job.
+
+    This mirrors a load-once, check-many workflow: normalization (with its level loop) runs once
+    per delivery, and each check reads the stored canonical rows.
+    """
+    key = (spark.sparkContext.applicationId, name, _signature(data_dir, name))
+    if key not in _CANONICAL:
+        _CANONICAL[key] = cut_lineage(build(_raw(spark, data_dir, name)))
+    return _CANONICAL[key]
+
+
 def canonical_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.normalize_hierarchy(_raw(spark, data_dir, "hierarchy_rows"))
+    return _canonical(spark, data_dir, "hierarchy_rows", normalize.normalize_hierarchy)
 
 
 def canonical_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.normalize_measures(_raw(spark, data_dir, "measure_rows"))
+    return _canonical(spark, data_dir, "measure_rows", normalize.normalize_measures)
 
 
 def canonical_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +207,11 @@ _RUNS: dict[tuple[str, str], "RUN.RunOutputs"] = {}
 
 def validation_run(spark: SparkSession, data_dir: str) -> "RUN.RunOutputs":
     """Select rules and run every check once; the materialised outputs are reused within a session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId,
+           tuple(_signature(data_dir, t) for t in ("hierarchy_rows", "measure_rows", "member_mappings", "check_rules")))
     if key not in _RUNS:
-        inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(spark, data_dir)
+        inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(
+            spark, data_dir, canonical_hierarchy(spark, data_dir), canonical_measures(spark, data_dir))
         _RUNS[key] = RUN.execute(inputs, hierarchy_rows, measure_rows)
     return _RUNS[key]
 
@@ -390,12 +424,14 @@ def run_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_migration(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
                        run_date: str = DEFAULT_RUN_DATE, out_dir: str | None = None) -> DataFrame:
-    return PIPE.validate(spark, data_dir, run_id, run_date, out_dir)
+    return PIPE.validate(spark, data_dir, run_id, run_date, out_dir, hierarchy=canonical_hierarchy(spark, data_dir),
+                         measures=canonical_measures(spark, data_dir))
 
 
 def report_json_roundtrip(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
                           folder: str | None = None) -> DataFrame:
-    return PIPE.json_roundtrip(spark, data_dir, run_id, folder)
+    return PIPE.json_roundtrip(spark, data_dir, run_id, folder, hierarchy=canonical_hierarchy(spark, data_dir),
+                               measures=canonical_measures(spark, data_dir))
 
 
 def ingest_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -408,3 +444,50 @@ def exception_stream_counts(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def measure_stream_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return STREAM.measure_totals(spark, data_dir, out_dir)
+
+
+# ---------------------------------------------------------------- context collection
+
+def context_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CTX.context_documents(dedupe_hierarchy(spark, data_dir), canonical_mapping(spark, data_dir),
+                                 canonical_rules(spark, data_dir), note_sections(spark, data_dir),
+                                 prior_exceptions(spark, data_dir))
+
+
+def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents embedded as passages and questions embedded as queries, one vector each."""
+    docs = CTX.embed(_raw(spark, data_dir, "context_docs").select(
+        F.lit("document").alias("kind"), F.col("document_id").alias("item_id"), F.col("content").alias("text")),
+        "text", CTX.DOCUMENT_PREFIX)
+    questions = CTX.embed(_raw(spark, data_dir, "retrieval_requests").select(
+        F.lit("question").alias("kind"), F.col("request_id").cast("string").alias("item_id"),
+        F.col("query_text").alias("text")), "text", CTX.QUERY_PREFIX)
+    return docs.unionByName(questions).select("kind", "item_id", "embedding")
+
+
+def index_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build, embed and store the context collection in one overwrite; return the stored collection."""
+    path = os.path.join(sinks.output_root(spark, out_dir), "context_collection")
+    docs = CTX.embed(context_documents(spark, data_dir), "content", CTX.DOCUMENT_PREFIX)
+    sinks.write_table(docs, path)
+    return spark.read.parquet(path)
+
+
+def header_row_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.header_rows(_raw(spark, data_dir, "sheet_cells"))
+
+
+def classify_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.classify_sheets(_raw(spark, data_dir, "sheet_cells"))
+
+
+def dimension_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.dimension_votes(_raw(spark, data_dir, "sheet_cells"))
+
+
+def unrecognised_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.unrecognised_files(_raw(spark, data_dir, "sheet_cells"))
+
+
+def ingest_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LAYOUT.workbook_datasets(_raw(spark, data_dir, "sheet_cells"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hiermatch.functions.text import clean_text, flag_value, strip_ws, truncated_int
 from hiermatch.operators.closure import derive_leaf_flags, derive_levels
 from hiermatch.operators.positions import ordered_position
+from hiermatch.session import cut_lineage
 
 # Default written when a hierarchy row names no source system.
 DEFAULT_SOURCE_SYSTEM = "Oracle Smart View"
@@ -77,7 +78,8 @@ def normalize_hierarchy(raw: DataFrame) -> DataFrame:
     parent"; sort_order: given number truncated, else the 1-based position by (file_name, row_ord)
     within side and dimension; source_system defaults when null.
     """
-    rows = cleaned_hierarchy_rows(raw)
+    # materialised once: levels, leaf flags and positions all read it
+    rows = cut_lineage(cleaned_hierarchy_rows(raw))
     levelled = derive_levels(rows)
     flagged = derive_leaf_flags(levelled)
     positioned = ordered_position(flagged, ["side", "dimension"], ["file_name"], "row_ord", name="_pos")

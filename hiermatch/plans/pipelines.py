@@ -49,14 +49,15 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Da
 
 
 def validate(spark: SparkSession, data_dir: str, run_id: str, run_date: str, out_dir: str | None = None,
-             request_text: str = "Validate the account and entity hierarchies") -> DataFrame:
+             request_text: str = "Validate the account and entity hierarchies",
+             hierarchy: DataFrame | None = None, measures: DataFrame | None = None) -> DataFrame:
     """Run every selected check and store failures, results, reports, exception-log rows and the run record.
 
     All writes replace the run's own partition, so rerunning a run id after a stop or failure
     leaves exactly one copy of each output.
     """
     root = sinks.output_root(spark, out_dir)
-    inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(spark, data_dir)
+    inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(spark, data_dir, hierarchy, measures)
     out = RUN.execute(inputs, hierarchy_rows, measure_rows)
     results = RUN.results(out)
     failures = RUN.all_failures(out)
@@ -100,10 +101,11 @@ def validate(spark: SparkSession, data_dir: str, run_id: str, run_date: str, out
     return stored
 
 
-def json_roundtrip(spark: SparkSession, data_dir: str, run_id: str, folder: str | None = None) -> DataFrame:
+def json_roundtrip(spark: SparkSession, data_dir: str, run_id: str, folder: str | None = None,
+                   hierarchy: DataFrame | None = None, measures: DataFrame | None = None) -> DataFrame:
     """Write a run's results and failures as a JSON report and read the results back with their schema."""
     target = folder or os.path.join(sinks.output_root(spark), "json_reports", f"run_id={run_id}")
-    inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(spark, data_dir)
+    inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(spark, data_dir, hierarchy, measures)
     out = RUN.execute(inputs, hierarchy_rows, measure_rows)
     results = RUN.results(out).withColumn("run_id", F.lit(run_id))
     failures = RUN.all_failures(out).withColumn("run_id", F.lit(run_id))

@@ -25,7 +25,7 @@ FAILURE_COLUMNS = ("dimension", "check_type", "member_name", "issue")
 
 @dataclass
 class RunInputs:
-    """Canonical inputs of a run, materialised once and shared by every check."""
+    """Canonical inputs of a run (materialised tables), shared by every check."""
 
     hierarchy: DataFrame
     measures: DataFrame
@@ -34,7 +34,7 @@ class RunInputs:
 
     @classmethod
     def prepare(cls, hierarchy: DataFrame, measures: DataFrame, mapping: DataFrame, rules: DataFrame) -> "RunInputs":
-        return cls(cut_lineage(hierarchy), cut_lineage(measures), mapping, rules)
+        return cls(hierarchy, measures, mapping, rules)
 
 
 def selected_rules(inputs: RunInputs, hierarchy_rows: DataFrame, measure_rows: DataFrame) -> DataFrame:
@@ -184,13 +184,16 @@ def exception_log_rows(out: RunOutputs, run_date: str) -> DataFrame:
         lookup(LIKELY_CAUSES, F.col("check_type")).alias("root_cause"))
 
 
-def prepare_inputs(spark: SparkSession, data_dir: str) -> tuple[RunInputs, DataFrame, DataFrame]:
+def prepare_inputs(spark: SparkSession, data_dir: str, hierarchy: DataFrame | None = None,
+                   measures: DataFrame | None = None) -> tuple[RunInputs, DataFrame, DataFrame]:
+    """Canonical inputs of a run; already materialised canonical tables may be passed in."""
     from hiermatch.operators import normalize
     from hiermatch.sources.tables import read_table
     hierarchy_rows = read_table(spark, data_dir, "hierarchy_rows")
     measure_rows = read_table(spark, data_dir, "measure_rows")
-    inputs = RunInputs.prepare(normalize.normalize_hierarchy(hierarchy_rows),
-                               normalize.normalize_measures(measure_rows),
+    hierarchy = cut_lineage(normalize.normalize_hierarchy(hierarchy_rows)) if hierarchy is None else hierarchy
+    measures = cut_lineage(normalize.normalize_measures(measure_rows)) if measures is None else measures
+    inputs = RunInputs.prepare(hierarchy, measures,
                                normalize.normalize_mapping(read_table(spark, data_dir, "member_mappings")),
                                normalize.normalize_rules(read_table(spark, data_dir, "check_rules")))
     return inputs, hierarchy_rows, measure_rows
