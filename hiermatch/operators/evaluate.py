@@ -110,3 +110,57 @@ def inject_defects(deduped: DataFrame) -> DataFrame:
         "sort_order", F.when(k == DUPLICATE_AT, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1))).alias("_copies"))
     return rows.select("side", "dimension", "file_name", "row_ord", "member_name", "parent_name", "level",
                        "leaf_flag", "sort_order", F.explode("_copies").alias("_copy")).drop("_copy")
+
+
+# Reference SQL (DuckDB) for the evaluation scores.
+EVAL_F1_SQL = """
+WITH cases AS (SELECT DISTINCT case_id FROM eval_items),
+kinds AS (SELECT * FROM (VALUES ('rule'), ('member')) k(item_kind)),
+e AS (SELECT DISTINCT case_id, item_kind, item FROM eval_items
+      WHERE origin = 'expected' AND item IS NOT NULL AND item_kind IN ('rule', 'member')),
+a AS (SELECT DISTINCT case_id, item_kind, item FROM eval_items
+      WHERE origin = 'actual' AND item IS NOT NULL AND item_kind IN ('rule', 'member')),
+c AS (
+  SELECT c.case_id, k.item_kind,
+    (SELECT count(*) FROM e WHERE e.case_id = c.case_id AND e.item_kind = k.item_kind) AS ne,
+    (SELECT count(*) FROM a WHERE a.case_id = c.case_id AND a.item_kind = k.item_kind) AS na,
+    (SELECT count(*) FROM e JOIN a USING (case_id, item_kind, item)
+     WHERE e.case_id = c.case_id AND e.item_kind = k.item_kind) AS nb
+  FROM cases c, kinds k)
+SELECT case_id, item_kind,
+  CASE WHEN ne = 0 AND na = 0 THEN 1.0 WHEN ne = 0 OR na = 0 OR nb = 0 THEN 0.0
+       ELSE 2.0 * (nb / na) * (nb / ne) / ((nb / na) + (nb / ne)) END AS f1
+FROM c"""
+
+EVAL_SCORES_SQL = f"""
+WITH f AS ({EVAL_F1_SQL}),
+st AS (
+  SELECT case_id,
+    CASE WHEN bool_or(origin = 'expected' AND item_kind = 'status' AND item = 'FAILED') THEN 'FAILED' ELSE 'PASSED' END
+      AS es,
+    CASE WHEN bool_or(origin = 'actual' AND item_kind = 'status' AND item = 'FAILED') THEN 'FAILED' ELSE 'PASSED' END
+      AS acs
+  FROM eval_items GROUP BY case_id),
+ex AS (
+  SELECT s.case_id, bool_or(i.item IS NOT NULL AND trim(i.item) <> '' AND contains(i.item, 'What Was Tested') AND
+    CASE WHEN s.es = 'PASSED' THEN contains(i.item, 'Passed')
+         ELSE contains(i.item, 'What Failed') AND contains(i.item, 'Likely Cause')
+              AND contains(i.item, 'Recommended Action') END) AS ok
+  FROM st s JOIN eval_items i ON i.case_id = s.case_id AND i.origin = 'actual' AND i.item_kind = 'explanation'
+  GROUP BY s.case_id),
+p AS (
+  SELECT s.case_id, CASE WHEN s.es = s.acs THEN 4.0 ELSE 0.0 END AS status_points,
+    round(3.0 * (SELECT f1 FROM f WHERE f.case_id = s.case_id AND f.item_kind = 'rule'), 2) AS rule_points,
+    round(2.0 * (SELECT f1 FROM f WHERE f.case_id = s.case_id AND f.item_kind = 'member'), 2) AS member_points,
+    CASE WHEN coalesce(ex.ok, false) THEN 1.0 ELSE 0.0 END AS explanation_points
+  FROM st s LEFT JOIN ex USING (case_id))
+SELECT case_id, status_points, rule_points, member_points, explanation_points,
+       round(status_points + rule_points + member_points + explanation_points, 2) AS score
+FROM p"""
+
+EVAL_AGGREGATE_SQL = f"""
+WITH s AS ({EVAL_SCORES_SQL})
+SELECT count(*) AS cases_run, CAST(coalesce(sum(score), 0) AS DOUBLE) AS total_score,
+       CAST(10 * count(*) AS DOUBLE) AS max_score,
+       CASE WHEN count(*) > 0 THEN round(sum(score) / (10 * count(*)) * 100, 2) ELSE 0.0 END AS accuracy_percentage
+FROM s"""

@@ -266,3 +266,86 @@ def note_sections(notes: DataFrame) -> DataFrame:
     kept = F.filter(F.transform(pieces, lambda p: strip_ws(p)), lambda p: p != F.lit(""))
     return (notes.select("note_id", F.posexplode(kept).alias("pos", "section"))
             .select("note_id", (F.col("pos") + 1).cast("int").alias("section_no"), "section"))
+
+
+def _clean_sql(expr: str) -> str:
+    t = f"trim({expr}, '{_sql_ws()}')"
+    return f"CASE WHEN lower({t}) IN ('', 'nan', 'none', 'null') THEN NULL ELSE {t} END"
+
+
+def _flag_sql(expr: str) -> str:
+    return f"coalesce(lower(trim({expr}, '{_sql_ws()}')) IN ('1', 'true', 't', 'y', 'yes'), false)"
+
+
+# Reference SQL (DuckDB) for the row-level normalizers.
+CLEAN_STRINGS_SQL = "SELECT side, file_name, row_ord, " + ", ".join(
+    f"{_clean_sql(c)} AS {c}" for c in HIERARCHY_TEXT_COLUMNS) + " FROM hierarchy_rows"
+
+COERCE_FLAGS_SQL = (f"SELECT rule_id, {_flag_sql('enabled')} AS enabled, {_flag_sql('optional')} AS optional "
+                    "FROM check_rules")
+
+UNION_SHEETS_SQL = "SELECT DISTINCT * FROM hierarchy_rows"
+
+DERIVE_LEVELS_SQL = ("WITH " + CANONICAL_HIERARCHY_CTES + " SELECT side, dimension, file_name, row_ord, member_name, "
+                     "parent_name, CAST(derived_level AS INTEGER) AS derived_level FROM h_derived")
+
+DERIVE_LEAF_FLAGS_SQL = ("WITH " + CANONICAL_HIERARCHY_CTES + """,
+cc AS (SELECT side, dimension, parent_name, count(*) AS n FROM h_rows WHERE parent_name IS NOT NULL GROUP BY ALL)
+SELECT r.side, r.dimension, r.file_name, r.row_ord, r.member_name, cc.n IS NULL AS derived_leaf,
+       CAST(coalesce(cc.n, 0) AS BIGINT) AS child_count
+FROM h_rows r LEFT JOIN cc ON cc.side = r.side AND cc.dimension = r.dimension AND cc.parent_name = r.member_name""")
+
+DEDUPE_HIERARCHY_CTES = CANONICAL_HIERARCHY_CTES + """,
+dd_first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY side, dimension, member_name, parent_name, level
+                                 ORDER BY file_name, row_ord) AS rn
+    FROM canonical) WHERE rn = 1),
+deduped AS (
+  SELECT side, dimension, file_name, row_ord, member_code, member_name, parent_name, level, leaf_flag,
+         CAST(row_number() OVER (PARTITION BY side, dimension ORDER BY file_name, row_ord) AS INTEGER) AS sort_order,
+         member_description, source_system
+  FROM dd_first)"""
+
+DEDUPE_HIERARCHY_SQL = "WITH " + DEDUPE_HIERARCHY_CTES + " SELECT * FROM deduped"
+
+NORMALIZE_MAPPING_SQL = f"""
+SELECT mapping_id, lower(trim(dimension, '{_sql_ws()}')) AS dimension,
+       trim(source_member_name, '{_sql_ws()}') AS source_member_name,
+       trim(target_member_name, '{_sql_ws()}') AS target_member_name,
+       coalesce(mapping_status, 'active') AS mapping_status, coalesce(mapping_rule, 'exact_match') AS mapping_rule,
+       {_clean_sql('notes')} AS notes
+FROM member_mappings
+WHERE trim(source_member_name, '{_sql_ws()}') IS NOT NULL AND trim(source_member_name, '{_sql_ws()}') <> ''"""
+
+NORMALIZE_RULES_SQL = f"""
+SELECT rule_id, lower(trim(dimension, '{_sql_ws()}')) AS dimension, rule_name, check_type,
+       coalesce(severity, 'medium') AS severity, {_flag_sql('enabled')} AS enabled,
+       {_flag_sql('optional')} AS optional, description, business_rationale
+FROM check_rules"""
+
+_VALUE = "({c} IS NOT NULL AND NOT isnan({c}))"
+
+MEASURE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT side, dataset_name, '{c}' AS measure_column, count(*) AS non_null FROM measure_rows "
+    f"WHERE {_VALUE.format(c=c) if c != 'headcount' else 'headcount IS NOT NULL'} GROUP BY side, dataset_name"
+    for c in MEASURE_VALUE_COLUMNS)
+
+DATASET_MANIFEST_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM measure_rows)
+SELECT side,
+       coalesce(lower(trim(dimension, '{_sql_ws()}')),
+                CASE WHEN trim(dataset_name, '{_sql_ws()}') = 'gl_balances' THEN 'account' ELSE 'entity' END) AS dimension,
+       trim(dataset_name, '{_sql_ws()}') AS dataset_name, count(*) AS rows,
+       CAST(sum(""" + " + ".join(
+    f"CASE WHEN {_VALUE.format(c=c) if c != 'headcount' else 'headcount IS NOT NULL'} THEN 1 ELSE 0 END"
+    for c in MEASURE_VALUE_COLUMNS) + """) AS BIGINT) AS measure_cells
+FROM d GROUP BY ALL"""
+
+NOTE_SECTIONS_SQL = f"""
+WITH parts AS (
+  SELECT note_id, string_split(replace(text, chr(13) || chr(10), chr(10)), chr(10) || chr(10)) AS p FROM note_files),
+pieces AS (SELECT note_id, unnest(range(1, len(p) + 1)) AS i, unnest(p) AS piece FROM parts),
+kept AS (SELECT note_id, i, trim(piece, '{_sql_ws()}') AS section FROM pieces WHERE trim(piece, '{_sql_ws()}') <> '')
+SELECT note_id, CAST(row_number() OVER (PARTITION BY note_id ORDER BY i) AS INTEGER) AS section_no, section
+FROM kept"""

@@ -4,6 +4,8 @@ import pytest
 
 from hiermatch import jobs
 from hiermatch.operators import checks as C
+from hiermatch.operators import evaluate as E
+from hiermatch.operators import history as H
 from hiermatch.operators import normalize as N
 from hiermatch.operators import numeric as NU
 
@@ -23,6 +25,25 @@ PAIRS = [
     (jobs.check_numeric_values, NU.NUMERIC_DIFFERENCES_SQL),
     (jobs.numeric_cell_summary, NU.NUMERIC_CELL_SUMMARY_SQL),
     (jobs.path_numeric_values, NU.PATH_DIFFERENCES_SQL),
+    (jobs.clean_strings, N.CLEAN_STRINGS_SQL),
+    (jobs.coerce_flags, N.COERCE_FLAGS_SQL),
+    (jobs.union_sheets, N.UNION_SHEETS_SQL),
+    (jobs.derive_levels, N.DERIVE_LEVELS_SQL),
+    (jobs.derive_leaf_flags, N.DERIVE_LEAF_FLAGS_SQL),
+    (jobs.dedupe_hierarchy, N.DEDUPE_HIERARCHY_SQL),
+    (jobs.normalize_mapping, N.NORMALIZE_MAPPING_SQL),
+    (jobs.normalize_rules, N.NORMALIZE_RULES_SQL),
+    (jobs.measure_columns, N.MEASURE_COLUMNS_SQL),
+    (jobs.dataset_manifest, N.DATASET_MANIFEST_SQL),
+    (jobs.note_sections, N.NOTE_SECTIONS_SQL),
+    (jobs.prior_exceptions, H.PRIOR_EXCEPTIONS_SQL),
+    (jobs.recurring_exceptions, H.RECURRING_EXCEPTIONS_SQL),
+    (jobs.exception_trend, H.EXCEPTION_TREND_SQL),
+    (jobs.run_registry_latest, H.REGISTRY_LATEST_SQL),
+    (jobs.run_registry_count, H.REGISTRY_COUNT_SQL),
+    (jobs.eval_f1, E.EVAL_F1_SQL),
+    (jobs.eval_scores, E.EVAL_SCORES_SQL),
+    (jobs.eval_aggregate, E.EVAL_AGGREGATE_SQL),
 ]
 
 
