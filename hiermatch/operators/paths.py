@@ -54,3 +54,42 @@ def path_conflicts(nodes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("placements"),
                  F.array_join(F.array_sort(F.collect_set("parent_name")), ", ").alias("parents"))
             .where(F.col("placements") >= 2))
+
+
+def _sql_ws() -> str:
+    from hiermatch.functions.text import WHITESPACE
+    return WHITESPACE.replace("'", "''")
+
+
+# Reference SQL (DuckDB) for the path melt and the queries built on it.
+PATH_NODES_CTES = f"""
+pr AS (SELECT side, sheet_name, row_ord,
+         list_filter([trim(level_1_entity, '{_sql_ws()}'), trim(level_2_business_unit, '{_sql_ws()}'),
+                      trim(level_3_department, '{_sql_ws()}'), trim(level_4_cost_center, '{_sql_ws()}')],
+                     lambda x: x IS NOT NULL AND x <> '') AS cells
+       FROM path_rows),
+px AS (SELECT side, sheet_name, row_ord, cells, unnest(range(0, len(cells))) AS pos FROM pr),
+pn AS (SELECT side, sheet_name, row_ord, pos, cells[pos + 1] AS member_name,
+              CASE WHEN pos > 0 THEN cells[pos] END AS parent_name FROM px),
+pf AS (SELECT side, member_name, parent_name, pos AS level,
+              min((sheet_name, row_ord, pos)) AS first FROM pn GROUP BY side, member_name, parent_name, pos),
+path_nodes AS (
+  SELECT f.side, 'entity' AS dimension, f.member_name, f.parent_name, CAST(f.level AS INTEGER) AS level,
+         NOT EXISTS (SELECT 1 FROM pf g WHERE g.side = f.side AND g.parent_name = f.member_name) AS leaf_flag,
+         CAST(row_number() OVER (PARTITION BY f.side ORDER BY f.first) AS INTEGER) AS sort_order
+  FROM pf f)"""
+
+PATH_TO_HIERARCHY_SQL = "WITH " + PATH_NODES_CTES + " SELECT * FROM path_nodes"
+
+PATH_HIERARCHY_DIFF_SQL = "WITH " + PATH_NODES_CTES + """,
+s AS (SELECT DISTINCT member_name, parent_name, level, leaf_flag FROM path_nodes WHERE side = 'source'),
+t AS (SELECT DISTINCT member_name, parent_name, level, leaf_flag FROM path_nodes WHERE side = 'target')
+SELECT 'missing_in_target' AS kind, * FROM (SELECT * FROM s EXCEPT SELECT * FROM t)
+UNION ALL
+SELECT 'extra_in_target', * FROM (SELECT * FROM t EXCEPT SELECT * FROM s)"""
+
+PATH_CONFLICTS_SQL = "WITH " + PATH_NODES_CTES + """,
+pl AS (SELECT DISTINCT side, member_name, parent_name, level FROM path_nodes)
+SELECT side, member_name, count(*) AS placements,
+       coalesce(array_to_string(list_sort(list_distinct(list(parent_name))), ', '), '') AS parents
+FROM pl GROUP BY side, member_name HAVING count(*) >= 2"""

@@ -6,6 +6,9 @@ from hiermatch import jobs
 from hiermatch.operators import checks as C
 from hiermatch.operators import evaluate as E
 from hiermatch.operators import history as H
+from hiermatch.operators import layout as L
+from hiermatch.operators import paths as P
+from hiermatch.plans import report as R
 from hiermatch.operators import normalize as N
 from hiermatch.operators import numeric as NU
 
@@ -44,6 +47,16 @@ PAIRS = [
     (jobs.eval_f1, E.EVAL_F1_SQL),
     (jobs.eval_scores, E.EVAL_SCORES_SQL),
     (jobs.eval_aggregate, E.EVAL_AGGREGATE_SQL),
+    (jobs.drop_empty_rows, L.DROP_EMPTY_ROWS_SQL),
+    (jobs.data_like_cells, L.DATA_LIKE_CELLS_SQL),
+    (jobs.primary_header_rows, L.PRIMARY_HEADER_ROWS_SQL),
+    (jobs.snake_case_headers, L.SNAKE_CASE_HEADERS_SQL),
+    (jobs.column_profile, L.COLUMN_PROFILE_SQL),
+    (jobs.path_to_hierarchy, P.PATH_TO_HIERARCHY_SQL),
+    (jobs.path_hierarchy_diff, P.PATH_HIERARCHY_DIFF_SQL),
+    (jobs.path_conflicts, P.PATH_CONFLICTS_SQL),
+    (jobs.hierarchy_stats, R.HIERARCHY_STATS_SQL),
+    (jobs.tree_preview, R.TREE_PREVIEW_SQL),
 ]
 
 
