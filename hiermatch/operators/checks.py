@@ -335,3 +335,21 @@ def explain_numeric_failures(numeric_rows: DataFrame, hierarchy_failures: DataFr
     matched = values.join(failing, on="member_name", how="inner")
     return (matched.groupBy(*keys)
             .agg(F.array_join(F.array_sort(F.collect_set("check_type")), ", ").alias("hierarchy_checks")))
+
+MAPPED_MISSING_MEMBERS_SQL = _canonical_sql(f"""
+tm AS (SELECT DISTINCT dimension, member_name FROM canonical WHERE side = 'target'),
+m AS (SELECT lower(trim(dimension, '{_ws()}')) AS dimension, trim(source_member_name, '{_ws()}') AS src,
+             trim(target_member_name, '{_ws()}') AS tgt, coalesce(mapping_status, 'active') AS status
+      FROM member_mappings
+      WHERE trim(source_member_name, '{_ws()}') IS NOT NULL AND trim(source_member_name, '{_ws()}') <> ''),
+am AS (SELECT * FROM m WHERE lower(status) = 'active' AND dimension IS NOT NULL),
+miss AS (SELECT c.dimension, c.file_name, c.row_ord, c.member_name FROM canonical c
+         WHERE c.side = 'source'
+           AND NOT EXISTS (SELECT 1 FROM tm WHERE tm.dimension = c.dimension AND tm.member_name = c.member_name))
+SELECT miss.dimension, miss.file_name, miss.row_ord, miss.member_name,
+       coalesce((SELECT array_to_string(list_sort(list_distinct(list(am.tgt))), ', ') FROM am
+                 WHERE am.dimension = miss.dimension AND am.src = miss.member_name), '') AS mapped_to
+FROM miss
+WHERE NOT EXISTS (SELECT 1 FROM am JOIN tm ON tm.dimension = am.dimension AND tm.member_name = am.tgt
+                  WHERE am.dimension = miss.dimension AND am.src = miss.member_name)
+""")

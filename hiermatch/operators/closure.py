@@ -198,3 +198,42 @@ def cycle_members(rows: DataFrame, group: Sequence[str] = ("side", "dimension"))
     found = reach(first, core_edges, group, "up")
     return (found.where(F.col("origin") == F.col("node"))
             .select(*group, F.col("origin").alias("member_name"), F.col("depth").cast("int").alias("cycle_size")))
+
+
+def _canonical_sql(body: str) -> str:
+    from hiermatch.operators.normalize import CANONICAL_HIERARCHY_CTES
+    return "WITH " + CANONICAL_HIERARCHY_CTES + ", " + body
+
+
+# Reference SQL (DuckDB): leaf closure and cycles by path-guarded recursive walks.
+LEAF_DESCENDANTS_SQL = _canonical_sql("""
+e AS (SELECT DISTINCT side, dimension, parent_name AS parent, member_name AS child FROM canonical
+      WHERE parent_name IS NOT NULL),
+n AS (SELECT DISTINCT side, dimension, member_name AS node FROM canonical
+      UNION SELECT DISTINCT side, dimension, parent_name FROM canonical WHERE parent_name IS NOT NULL),
+walk AS (
+  WITH RECURSIVE w(side, dimension, ancestor, node, depth, path) AS (
+    SELECT side, dimension, node, node, 0, [node] FROM n
+    UNION ALL
+    SELECT w.side, w.dimension, w.ancestor, e.child, w.depth + 1, list_append(w.path, e.child)
+    FROM w JOIN e ON e.side = w.side AND e.dimension = w.dimension AND e.parent = w.node
+    WHERE NOT list_contains(w.path, e.child))
+  SELECT * FROM w)
+SELECT side, dimension, ancestor, node AS leaf, CAST(min(depth) AS INTEGER) AS depth_min
+FROM walk
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.side = walk.side AND e.dimension = walk.dimension AND e.parent = walk.node)
+GROUP BY side, dimension, ancestor, node""")
+
+HIERARCHY_CYCLES_SQL = _canonical_sql("""
+e AS (SELECT DISTINCT side, dimension, member_name AS src, parent_name AS dst FROM canonical
+      WHERE parent_name IS NOT NULL),
+walk AS (
+  WITH RECURSIVE w(side, dimension, start, node, steps, path) AS (
+    SELECT side, dimension, src, dst, 1, [src, dst] FROM e
+    UNION ALL
+    SELECT w.side, w.dimension, w.start, e.dst, w.steps + 1, list_append(w.path, e.dst)
+    FROM w JOIN e ON e.side = w.side AND e.dimension = w.dimension AND e.src = w.node
+    WHERE w.node <> w.start AND (e.dst = w.start OR NOT list_contains(w.path, e.dst)))
+  SELECT * FROM w)
+SELECT side, dimension, start AS member_name, CAST(min(steps) AS INTEGER) AS cycle_size
+FROM walk WHERE node = start GROUP BY side, dimension, start""")

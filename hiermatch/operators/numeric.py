@@ -299,3 +299,32 @@ UNION ALL
 SELECT row_identifier, 'value_differs', 'total_salary', CAST(s_total_salary AS DOUBLE), CAST(t_total_salary AS DOUBLE)
 FROM g WHERE in_s AND in_t AND abs(s_total_salary - t_total_salary) > 1e-9
 """
+
+
+def _ledger_sql() -> str:
+    from hiermatch.operators.normalize import CANONICAL_HIERARCHY_CTES
+    return ("WITH " + CANONICAL_HIERARCHY_CTES + ", " + _canonical_measures_sql() + """,
+acc AS (SELECT * FROM canonical WHERE dimension = 'account'),
+e AS (SELECT DISTINCT side, member_name AS child, parent_name AS parent FROM acc WHERE parent_name IS NOT NULL),
+amt AS (SELECT side, account_member, sum(CAST(amount AS DECIMAL(38,12))) AS amount FROM m
+        WHERE dataset_name = 'gl_balances' AND amount IS NOT NULL AND account_member IS NOT NULL GROUP BY ALL),
+up AS (
+  WITH RECURSIVE u(side, origin, node, path) AS (
+    SELECT side, account_member, account_member, [account_member] FROM amt
+    UNION ALL
+    SELECT u.side, u.origin, e.parent, list_append(u.path, e.parent)
+    FROM u JOIN e ON e.side = u.side AND e.child = u.node WHERE NOT list_contains(u.path, e.parent))
+  SELECT DISTINCT side, origin, node FROM u),
+tot AS (SELECT up.side, up.node AS member_name, sum(amt.amount) AS total
+        FROM up JOIN amt ON amt.side = up.side AND amt.account_member = up.origin GROUP BY ALL),
+mem AS (SELECT member_name FROM acc UNION SELECT parent_name FROM acc WHERE parent_name IS NOT NULL),
+j AS (SELECT mem.member_name,
+        coalesce((SELECT total FROM tot WHERE tot.side = 'source' AND tot.member_name = mem.member_name), 0) AS s,
+        coalesce((SELECT total FROM tot WHERE tot.side = 'target' AND tot.member_name = mem.member_name), 0) AS t
+      FROM mem)
+SELECT member_name, CAST(s AS DOUBLE) AS source_total, CAST(t AS DOUBLE) AS target_total
+FROM j WHERE abs(s - t) > 1e-9""")
+
+
+# Reference SQL (DuckDB) for the ledger roll-up comparison.
+LEDGER_ROLLUP_SQL = _ledger_sql()

@@ -4,6 +4,8 @@ import pytest
 
 from hiermatch import jobs
 from hiermatch.operators import checks as C
+from hiermatch.operators import closure as CL
+from hiermatch.operators import search as S
 from hiermatch.operators import evaluate as E
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as L
@@ -57,6 +59,14 @@ PAIRS = [
     (jobs.path_conflicts, P.PATH_CONFLICTS_SQL),
     (jobs.hierarchy_stats, R.HIERARCHY_STATS_SQL),
     (jobs.tree_preview, R.TREE_PREVIEW_SQL),
+    (jobs.leaf_descendants, CL.LEAF_DESCENDANTS_SQL),
+    (jobs.hierarchy_cycles, CL.HIERARCHY_CYCLES_SQL),
+    (jobs.mapped_missing_members, C.MAPPED_MISSING_MEMBERS_SQL),
+    (jobs.measure_rollup_compare, NU.LEDGER_ROLLUP_SQL),
+    (jobs.vector_topk, S.VECTOR_TOPK_SQL),
+    (jobs.vector_topk_filtered, S.VECTOR_TOPK_FILTERED_SQL),
+    (jobs.vector_topk_prefiltered, S.VECTOR_TOPK_PREFILTERED_SQL),
+    (jobs.run_context, S.RUN_CONTEXT_SQL),
 ]
 
 
