@@ -19,10 +19,12 @@ from hiermatch.operators import evaluate as EV
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as LAYOUT
 from hiermatch.operators import search as SEARCH
+from hiermatch.plans import narration as NARR
 from hiermatch.plans import pipelines as PIPE
 from hiermatch.plans import report as REP
 from hiermatch.plans import rules as RULES
 from hiermatch.plans import run as RUN
+from hiermatch.plans import scenarios as SCEN
 from hiermatch.session import cut_lineage
 from hiermatch.sources import sinks
 from hiermatch.sources.tables import read_table, table_path
@@ -491,3 +493,19 @@ def unrecognised_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return LAYOUT.workbook_datasets(_raw(spark, data_dir, "sheet_cells"))
+
+
+# ---------------------------------------------------------------- evaluation runs and model fallbacks
+
+def evaluate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SCEN.evaluate(canonical_hierarchy(spark, data_dir))
+
+
+def judge_scores(spark: SparkSession, data_dir: str, judge=None) -> DataFrame:
+    items = _raw(spark, data_dir, "eval_items")
+    return NARR.judge_scores(items, EV.case_scores(items), judge)
+
+
+def llm_narrative(spark: SparkSession, data_dir: str, narrator=None) -> DataFrame:
+    res = _results(spark, data_dir)
+    return NARR.narrate(res, RUN.summary(res), REP.root_causes(res), narrator)

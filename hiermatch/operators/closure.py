@@ -201,7 +201,7 @@ def cycle_members(rows: DataFrame, group: Sequence[str] = ("side", "dimension"))
 
 
 def _canonical_sql(body: str) -> str:
-    from hiermatch.operators.normalize import CANONICAL_HIERARCHY_CTES
+    from hiermatch.operators.canonical_sql import CANONICAL_HIERARCHY_CTES
     return "WITH " + CANONICAL_HIERARCHY_CTES + ", " + body
 
 

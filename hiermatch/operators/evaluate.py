@@ -92,8 +92,12 @@ DROP_AT, REPARENT_AT, GHOST_AT, LEVEL_SHIFT_AT, LEAF_FLIP_AT, DUPLICATE_AT = 7,
 GHOST_PREFIX = "GHOST_"
 
 
-def inject_defects(deduped: DataFrame) -> DataFrame:
-    """A stand-in target hierarchy built from the source rows with defects planted at fixed positions."""
+def inject_defects(deduped: DataFrame, keep_codes: bool = False) -> DataFrame:
+    """A stand-in target hierarchy built from the source rows with defects planted at fixed positions.
+
+    With ``keep_codes`` each row also carries ``defect`` = its position code k (r mod 50), so an
+    evaluation can derive what the checks are expected to find.
+    """
     src = deduped.where(F.col("side") == "source")
     numbered = ordered_position(src, ["dimension"], ["file_name"], "row_ord", name="r")
     following = numbered.select(F.col("dimension").alias("_nd"), (F.col("r") - 1).alias("_nr"),
@@ -107,9 +111,11 @@ def inject_defects(deduped: DataFrame) -> DataFrame:
         F.lit("target").alias("side"), "dimension", "file_name", "row_ord", "member_name", parent.alias("parent_name"),
         F.when(k == LEVEL_SHIFT_AT, F.col("level") + 1).otherwise(F.col("level")).cast("int").alias("level"),
         F.when(k == LEAF_FLIP_AT, ~F.col("leaf_flag")).otherwise(F.col("leaf_flag")).alias("leaf_flag"),
-        "sort_order", F.when(k == DUPLICATE_AT, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1))).alias("_copies"))
-    return rows.select("side", "dimension", "file_name", "row_ord", "member_name", "parent_name", "level",
-                       "leaf_flag", "sort_order", F.explode("_copies").alias("_copy")).drop("_copy")
+        "sort_order", k.cast("int").alias("defect"),
+        F.when(k == DUPLICATE_AT, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1))).alias("_copies"))
+    cols = ["side", "dimension", "file_name", "row_ord", "member_name", "parent_name", "level", "leaf_flag",
+            "sort_order"] + (["defect"] if keep_codes else [])
+    return rows.select(*cols, F.explode("_copies").alias("_copy")).drop("_copy")
 
 
 # Reference SQL (DuckDB) for the evaluation scores.
@@ -164,3 +170,10 @@ SELECT count(*) AS cases_run, CAST(coalesce(sum(score), 0) AS DOUBLE) AS total_s
        CAST(10 * count(*) AS DOUBLE) AS max_score,
        CASE WHEN count(*) > 0 THEN round(sum(score) / (10 * count(*)) * 100, 2) ELSE 0.0 END AS accuracy_percentage
 FROM s"""
+
+
+def defect_positions(deduped: DataFrame) -> DataFrame:
+    """(dimension, member_name, defect code) of every source row, numbered as ``inject_defects`` numbers them."""
+    src = deduped.where(F.col("side") == "source")
+    numbered = ordered_position(src, ["dimension"], ["file_name"], "row_ord", name="r")
+    return numbered.select("dimension", "member_name", (F.col("r") % DEFECT_PERIOD).cast("int").alias("defect"))
