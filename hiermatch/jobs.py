@@ -509,3 +509,7 @@ def judge_scores(spark: SparkSession, data_dir: str, judge=None) -> DataFrame:
 def llm_narrative(spark: SparkSession, data_dir: str, narrator=None) -> DataFrame:
     res = _results(spark, data_dir)
     return NARR.narrate(res, RUN.summary(res), REP.root_causes(res), narrator)
+
+
+def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEARCH.topk_approx(_raw(spark, data_dir, "context_docs"), _raw(spark, data_dir, "retrieval_requests"))
