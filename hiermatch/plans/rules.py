@@ -83,11 +83,11 @@ def select_rules(rules: DataFrame, availability: DataFrame, catalog: DataFrame,
     if candidates.isEmpty():
         candidates = catalog
     enabled = candidates.where(F.col("enabled"))
-    unknown = [r["check_type"] for r in
+    unknown = [f"{r['rule_id']} ({r['check_type']})" for r in
                enabled.where(~F.col("check_type").isin(*KNOWN_CHECKS) | F.col("check_type").isNull())
-               .select("check_type").distinct().limit(20).collect()]
+               .select("rule_id", "check_type").distinct().limit(20).collect()]
     if unknown:
-        raise UnknownCheckTypeError(f"enabled rule with unknown check type: {', '.join(map(str, unknown))}")
+        raise UnknownCheckTypeError(f"enabled rule with unknown check type: {', '.join(unknown)}")
     facts = data_facts(canonical_hierarchy, canonical_measures, mapping)
     joined = enabled.join(F.broadcast(facts), on="dimension", how="left")
 
@@ -128,3 +128,77 @@ def requested_dimensions(registry_latest: DataFrame, availability: DataFrame) ->
     hits = F.array_intersect("requested", avail_arr)
     chosen = F.when(F.size(hits) > 0, hits).otherwise(avail_arr)
     return runs.select("run_id", F.explode(chosen).alias("dimension"))
+
+
+def _sql_ws() -> str:
+    from hiermatch.functions.text import WHITESPACE
+    return WHITESPACE.replace("'", "''")
+
+
+def _canonical_measures_cte() -> str:
+    from hiermatch.operators.numeric import _canonical_measures_sql
+    return _canonical_measures_sql()
+
+
+def _canonical_ctes() -> str:
+    from hiermatch.operators.canonical_sql import CANONICAL_HIERARCHY_CTES
+    return CANONICAL_HIERARCHY_CTES
+
+
+# Reference SQL (DuckDB) for rule planning. The CTEs below are shared by the run-level SQL.
+RAW_DIMENSIONS_CTE = f"""
+raw_dims AS (
+  SELECT dimension FROM (
+    SELECT side, lower(trim(dimension, '{_sql_ws()}')) AS dimension FROM hierarchy_rows
+    UNION ALL SELECT side, lower(trim(dimension, '{_sql_ws()}')) FROM measure_rows) x
+  WHERE dimension IS NOT NULL GROUP BY dimension HAVING bool_or(side = 'source') AND bool_or(side = 'target'))"""
+
+CATALOG_CTE = ("""
+common(n, check_type, rule_name, severity) AS (VALUES """ + ", ".join(
+    f"({n}, '{c}', '{name}', '{sev}')" for n, c, name, sev in COMMON_RULES) + f"""),
+catalog AS (
+  SELECT upper(d.dimension) || '_' || lpad(CAST(c.n AS VARCHAR), 3, '0') AS rule_id, d.dimension, c.check_type,
+         c.rule_name, c.severity, true AS enabled, false AS optional
+  FROM raw_dims d, common c
+  UNION ALL
+  SELECT '{ROLLUP_RULE[0]}', dimension, '{ROLLUP_RULE[1]}', '{ROLLUP_RULE[2]}', '{ROLLUP_RULE[3]}', true, true
+  FROM raw_dims WHERE dimension = 'account')""")
+
+RULE_CATALOG_SQL = "WITH " + RAW_DIMENSIONS_CTE + "," + CATALOG_CTE + " SELECT * FROM catalog"
+
+AVAILABILITY_CTES = _canonical_ctes() + ", " + _canonical_measures_cte() + """,
+availability AS (
+  SELECT dimension, bool_or(side = 'source') AS in_source, bool_or(side = 'target') AS in_target,
+         bool_or(side = 'source') AND bool_or(side = 'target') AS available
+  FROM (SELECT side, dimension FROM canonical UNION ALL SELECT side, dimension FROM m) x
+  WHERE dimension IS NOT NULL GROUP BY dimension)"""
+
+AVAILABLE_DIMENSIONS_SQL = "WITH " + AVAILABILITY_CTES + " SELECT * FROM availability"
+
+SELECTION_CTES = AVAILABILITY_CTES + "," + RAW_DIMENSIONS_CTE + "," + CATALOG_CTE + f""",
+rules_n AS (
+  SELECT rule_id, lower(trim(dimension, '{_sql_ws()}')) AS dimension, rule_name, check_type,
+         coalesce(severity, 'medium') AS severity,
+         coalesce(lower(trim(enabled, '{_sql_ws()}')) IN ('1', 'true', 't', 'y', 'yes'), false) AS enabled
+  FROM check_rules),
+candidates AS (
+  SELECT rule_id, dimension, rule_name, check_type, severity, enabled FROM rules_n
+  WHERE dimension IN (SELECT dimension FROM availability WHERE available)
+  UNION ALL
+  SELECT rule_id, dimension, rule_name, check_type, severity, enabled FROM catalog
+  WHERE NOT EXISTS (SELECT 1 FROM rules_n WHERE dimension IN (SELECT dimension FROM availability WHERE available))),
+mapping_dims AS (
+  SELECT DISTINCT lower(trim(dimension, '{_sql_ws()}')) AS dimension FROM member_mappings
+  WHERE trim(source_member_name, '{_sql_ws()}') IS NOT NULL AND trim(source_member_name, '{_sql_ws()}') <> ''
+    AND dimension IS NOT NULL),
+selected AS (
+  SELECT rule_id, dimension, rule_name, check_type, severity FROM candidates c
+  WHERE enabled AND CASE
+    WHEN check_type IN ({", ".join(f"'{c}'" for c in HIERARCHY_CHECKS)})
+      THEN c.dimension IN (SELECT dimension FROM canonical)
+    WHEN check_type = 'mapping_completeness' THEN c.dimension IN (SELECT dimension FROM mapping_dims)
+    WHEN check_type = 'numeric_value_match' THEN c.dimension IN (SELECT dimension FROM m)
+    WHEN check_type = 'rollup_preservation' THEN c.dimension = 'account' AND 'account' IN (SELECT dimension FROM canonical)
+    ELSE false END)"""
+
+RULE_SELECTION_SQL = "WITH " + SELECTION_CTES + " SELECT * FROM selected"

@@ -197,3 +197,75 @@ def prepare_inputs(spark: SparkSession, data_dir: str, hierarchy: DataFrame | No
                                normalize.normalize_mapping(read_table(spark, data_dir, "member_mappings")),
                                normalize.normalize_rules(read_table(spark, data_dir, "check_rules")))
     return inputs, hierarchy_rows, measure_rows
+
+
+def _run_sql() -> tuple[str, str, str]:
+    """Reference SQL (DuckDB) for the flat failures table, the result rows and the run summary."""
+    from hiermatch.operators import checks as C
+    from hiermatch.operators import numeric as NU
+    from hiermatch.plans.rules import SELECTION_CTES
+
+    def sub(sql: str, member: str, check: str, dim: str = "dimension") -> str:
+        return f"SELECT {dim} AS dimension, '{check}' AS check_type, {member} AS member_name FROM ({sql})"
+
+    failures = " UNION ALL ".join([
+        sub(C.MISSING_MEMBERS_SQL, "member_name", "missing_members_in_target"),
+        sub(C.PARENT_EXISTENCE_SQL, "member_name", "parent_existence"),
+        sub(C.PARENT_MISMATCH_SQL, "member_name", "parent_mismatch"),
+        sub(C.DUPLICATE_MEMBERS_SQL, "member_name", "duplicate_members"),
+        sub(C.LEAF_FLAG_SQL, "member_name", "leaf_flag_consistency"),
+        sub(C.LEVEL_SQL, "member_name", "level_consistency"),
+        sub(C.ROW_LEVEL_SQL, "member_name", "row_level_match"),
+        sub(C.MAPPING_COMPLETENESS_SQL, "member_name", "mapping_completeness"),
+        sub(NU.NUMERIC_DIFFERENCES_SQL, "row_identifier", "numeric_value_match"),
+        f"SELECT DISTINCT 'account' AS dimension, 'rollup_preservation' AS check_type, root AS member_name "
+        f"FROM ({C.ROLLUP_PRESERVATION_SQL})",
+    ])
+    bases = f"""
+bases AS (
+  SELECT dimension, 'missing_members_in_target' AS check_type, count(*) AS base FROM canonical
+    WHERE side = 'source' GROUP BY dimension
+  UNION ALL SELECT dimension, 'mapping_completeness', count(*) FROM canonical WHERE side = 'source' GROUP BY dimension
+  UNION ALL SELECT dimension, 'parent_existence', count(*) FROM canonical WHERE side = 'target' GROUP BY dimension
+  UNION ALL SELECT dimension, ct, count(*) FROM (
+      SELECT DISTINCT dimension, member_name FROM canonical WHERE side = 'source'
+      INTERSECT SELECT DISTINCT dimension, member_name FROM canonical WHERE side = 'target') p,
+      (VALUES ('parent_mismatch'), ('leaf_flag_consistency'), ('level_consistency')) v(ct) GROUP BY dimension, ct
+  UNION ALL SELECT dimension, 'duplicate_members', count(*) FROM (
+      SELECT DISTINCT dimension, member_name, parent_name, level FROM canonical WHERE side = 'target') GROUP BY dimension
+  UNION ALL SELECT dimension, 'row_level_match', count(*) FROM (
+      SELECT dimension, member_name, parent_name, level, leaf_flag FROM canonical WHERE side = 'source'
+      INTERSECT SELECT dimension, member_name, parent_name, level, leaf_flag FROM canonical WHERE side = 'target')
+      GROUP BY dimension
+  UNION ALL SELECT 'account', 'rollup_preservation', count(DISTINCT member_name) FROM canonical
+      WHERE side = 'source' AND dimension = 'account' AND starts_with(member_name, 'Total_')
+  UNION ALL SELECT dimension, 'numeric_value_match', sum(equal_cells) FROM ({NU.NUMERIC_CELL_SUMMARY_SQL})
+      GROUP BY dimension)"""
+    head = "WITH " + SELECTION_CTES + f", fails AS ({failures}), " + bases
+    all_checks = head + """
+SELECT s.rule_id, s.dimension, s.check_type, f.member_name
+FROM selected s JOIN fails f ON f.dimension = s.dimension AND f.check_type = s.check_type"""
+    results_body = """,
+counts AS (SELECT dimension, check_type, count(*) AS n FROM fails GROUP BY ALL),
+res AS (
+  SELECT s.rule_id, s.rule_name, s.dimension, s.check_type, s.severity,
+         CASE WHEN coalesce(c.n, 0) > 0 THEN 'FAILED' ELSE 'PASSED' END AS status,
+         CAST(CASE WHEN s.check_type = 'numeric_value_match' THEN coalesce(b.base, 0)
+                   ELSE greatest(coalesce(b.base, 0) - coalesce(c.n, 0), 0) END AS BIGINT) AS passed_count,
+         CAST(coalesce(c.n, 0) AS BIGINT) AS failed_count
+  FROM selected s LEFT JOIN counts c ON c.dimension = s.dimension AND c.check_type = s.check_type
+  LEFT JOIN bases b ON b.dimension = s.dimension AND b.check_type = s.check_type)"""
+    results = head + results_body + " SELECT * FROM res"
+    summary = head + results_body + """
+SELECT count(*) AS total_checks,
+       CAST(count(*) - coalesce(sum(CASE WHEN failed_count > 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS passed_checks,
+       CAST(coalesce(sum(CASE WHEN failed_count > 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS failed_checks,
+       CAST(coalesce(sum(failed_count), 0) AS BIGINT) AS failed_records,
+       CASE WHEN coalesce(sum(CASE WHEN failed_count > 0 THEN 1 ELSE 0 END), 0) > 0 THEN 'FAILED' ELSE 'PASSED' END
+         AS overall_status
+FROM res"""
+    return all_checks, results, summary
+
+
+# Reference SQL (DuckDB) for run_all_checks, check_results and run_summary.
+RUN_ALL_CHECKS_SQL, CHECK_RESULTS_SQL, RUN_SUMMARY_SQL = _run_sql()

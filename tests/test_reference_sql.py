@@ -11,6 +11,9 @@ from hiermatch.operators import history as H
 from hiermatch.operators import layout as L
 from hiermatch.operators import paths as P
 from hiermatch.plans import report as R
+from hiermatch.plans import rules as RU
+from hiermatch.plans import run as RN
+from hiermatch.plans.rules import UnknownCheckTypeError
 from hiermatch.operators import normalize as N
 from hiermatch.operators import numeric as NU
 
@@ -78,3 +81,24 @@ def test_small_tables(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 def test_odd_tables(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir).toPandas(), run_sql(odd_dir, sql))
+
+
+RUN_PAIRS = [
+    (jobs.rule_catalog, RU.RULE_CATALOG_SQL),
+    (jobs.available_dimensions, RU.AVAILABLE_DIMENSIONS_SQL),
+    (jobs.rule_selection, RU.RULE_SELECTION_SQL),
+    (jobs.run_all_checks, RN.RUN_ALL_CHECKS_SQL),
+    (jobs.check_results, RN.CHECK_RESULTS_SQL),
+    (jobs.run_summary, RN.RUN_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", RUN_PAIRS, ids=[p[0].__name__ for p in RUN_PAIRS])
+def test_run_level_small_tables(spark, small_dir, job, sql):
+    assert_same_rows(job(spark, small_dir).toPandas(), run_sql(small_dir, sql))
+
+
+def test_enabled_rule_without_known_check_type_fails_the_run(spark, odd_dir):
+    # the odd-row rule sheet holds an enabled rule whose check type is missing
+    with pytest.raises(UnknownCheckTypeError, match="ENTITY_001"):
+        jobs.rule_selection(spark, odd_dir)
