@@ -202,7 +202,7 @@ def path_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEFAULT_RUN_ID = "run-0001"
-DEFAULT_RUN_DATE = "2026-01-01"
+DEFAULT_RUN_DATE = RUN.DEFAULT_RUN_DATE
 
 _RUNS: dict[tuple[str, str], "RUN.RunOutputs"] = {}
 

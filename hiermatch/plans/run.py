@@ -199,15 +199,24 @@ def prepare_inputs(spark: SparkSession, data_dir: str, hierarchy: DataFrame | No
     return inputs, hierarchy_rows, measure_rows
 
 
-def _run_sql() -> tuple[str, str, str]:
-    """Reference SQL (DuckDB) for the flat failures table, the result rows and the run summary."""
+def _texts_case(mapping: dict[str, str], key: str) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN '{v.replace(chr(39), chr(39) * 2)}'" for k, v in mapping.items())
+    return f"CASE {key} {whens} END"
+
+
+def _run_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB) for the run: failures, results, summary and the report tables."""
     from hiermatch.operators import checks as C
     from hiermatch.operators import numeric as NU
+    from hiermatch.operators.history import PRIOR_EXCEPTIONS_SQL
     from hiermatch.plans.rules import SELECTION_CTES
+    from hiermatch.plans.texts import RECOMMENDED_ACTIONS
 
-    def sub(sql: str, member: str, check: str, dim: str = "dimension") -> str:
-        return f"SELECT {dim} AS dimension, '{check}' AS check_type, {member} AS member_name FROM ({sql})"
+    def sub(sql: str, member: str, check: str, issue: str = "issue") -> str:
+        return (f"SELECT dimension, '{check}' AS check_type, {member} AS member_name, {issue} AS issue "
+                f"FROM ({sql})")
 
+    row_issue = _texts_case(ROW_LEVEL_ISSUES, "kind")
     failures = " UNION ALL ".join([
         sub(C.MISSING_MEMBERS_SQL, "member_name", "missing_members_in_target"),
         sub(C.PARENT_EXISTENCE_SQL, "member_name", "parent_existence"),
@@ -215,11 +224,11 @@ def _run_sql() -> tuple[str, str, str]:
         sub(C.DUPLICATE_MEMBERS_SQL, "member_name", "duplicate_members"),
         sub(C.LEAF_FLAG_SQL, "member_name", "leaf_flag_consistency"),
         sub(C.LEVEL_SQL, "member_name", "level_consistency"),
-        sub(C.ROW_LEVEL_SQL, "member_name", "row_level_match"),
+        sub(C.ROW_LEVEL_SQL, "member_name", "row_level_match", row_issue),
         sub(C.MAPPING_COMPLETENESS_SQL, "member_name", "mapping_completeness"),
-        sub(NU.NUMERIC_DIFFERENCES_SQL, "row_identifier", "numeric_value_match"),
-        f"SELECT DISTINCT 'account' AS dimension, 'rollup_preservation' AS check_type, root AS member_name "
-        f"FROM ({C.ROLLUP_PRESERVATION_SQL})",
+        sub(NU.NUMERIC_DIFFERENCES_SQL, "row_identifier", "numeric_value_match", "kind"),
+        f"SELECT DISTINCT 'account' AS dimension, 'rollup_preservation' AS check_type, root AS member_name, "
+        f"'{C.ISSUES['rollup_preservation']}' AS issue FROM ({C.ROLLUP_PRESERVATION_SQL})",
     ])
     bases = f"""
 bases AS (
@@ -241,11 +250,9 @@ bases AS (
       WHERE side = 'source' AND dimension = 'account' AND starts_with(member_name, 'Total_')
   UNION ALL SELECT dimension, 'numeric_value_match', sum(equal_cells) FROM ({NU.NUMERIC_CELL_SUMMARY_SQL})
       GROUP BY dimension)"""
-    head = "WITH " + SELECTION_CTES + f", fails AS ({failures}), " + bases
-    all_checks = head + """
-SELECT s.rule_id, s.dimension, s.check_type, f.member_name
-FROM selected s JOIN fails f ON f.dimension = s.dimension AND f.check_type = s.check_type"""
-    results_body = """,
+    head = "WITH " + SELECTION_CTES + f", fails AS ({failures}), " + bases + """,
+flat AS (SELECT s.rule_id, s.dimension, s.check_type, f.member_name, f.issue, s.rule_name
+         FROM selected s JOIN fails f ON f.dimension = s.dimension AND f.check_type = s.check_type),
 counts AS (SELECT dimension, check_type, count(*) AS n FROM fails GROUP BY ALL),
 res AS (
   SELECT s.rule_id, s.rule_name, s.dimension, s.check_type, s.severity,
@@ -255,17 +262,68 @@ res AS (
          CAST(coalesce(c.n, 0) AS BIGINT) AS failed_count
   FROM selected s LEFT JOIN counts c ON c.dimension = s.dimension AND c.check_type = s.check_type
   LEFT JOIN bases b ON b.dimension = s.dimension AND b.check_type = s.check_type)"""
-    results = head + results_body + " SELECT * FROM res"
-    summary = head + results_body + """
+    cause = _texts_case(LIKELY_CAUSES, "check_type")
+    action = _texts_case(RECOMMENDED_ACTIONS, "check_type")
+    log_rows = (f"SELECT '{{run_date}}' AS run_date, dimension, rule_name, member_name, issue, {cause} AS root_cause "
+                "FROM flat")
+    return {
+        "run_all_checks": head + " SELECT rule_id, dimension, check_type, member_name FROM flat",
+        "check_results": head + " SELECT * FROM res",
+        "run_summary": head + """
 SELECT count(*) AS total_checks,
        CAST(count(*) - coalesce(sum(CASE WHEN failed_count > 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS passed_checks,
        CAST(coalesce(sum(CASE WHEN failed_count > 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS failed_checks,
        CAST(coalesce(sum(failed_count), 0) AS BIGINT) AS failed_records,
        CASE WHEN coalesce(sum(CASE WHEN failed_count > 0 THEN 1 ELSE 0 END), 0) > 0 THEN 'FAILED' ELSE 'PASSED' END
          AS overall_status
-FROM res"""
-    return all_checks, results, summary
-
-
-# Reference SQL (DuckDB) for run_all_checks, check_results and run_summary.
-RUN_ALL_CHECKS_SQL, CHECK_RESULTS_SQL, RUN_SUMMARY_SQL = _run_sql()
+FROM res""",
+        "root_causes": head + f""",
+firsts AS (SELECT check_type, min((dimension, rule_id)) AS first FROM res WHERE status = 'FAILED' GROUP BY check_type)
+SELECT CAST(row_number() OVER (ORDER BY first) AS INTEGER) AS rank, check_type, {cause} AS likely_cause,
+       {action} AS recommended_action
+FROM firsts""",
+        "top_failed_checks": head + """
+SELECT CAST(row_number() OVER (ORDER BY dimension, rule_id) AS INTEGER) AS rank, rule_id, dimension, check_type,
+       failed_count
+FROM res WHERE status = 'FAILED' ORDER BY dimension, rule_id LIMIT 4""",
+        "sample_failures": head + """,
+smp AS (SELECT *, row_number() OVER (PARTITION BY rule_id, dimension ORDER BY member_name NULLS LAST) AS sample_no
+        FROM flat)
+SELECT rule_id, dimension, CAST(sample_no AS INTEGER) AS sample_no, check_type, member_name FROM smp
+WHERE sample_no <= 3""",
+        "exception_log_rows": head + " " + log_rows,
+        "new_vs_recurring_failures": head + f""",
+cur AS ({log_rows}),
+prior AS ({PRIOR_EXCEPTIONS_SQL}),
+earlier AS (SELECT dimension, rule_name, member_name, count(DISTINCT run_date) AS n FROM prior
+            WHERE run_date < DATE '{{run_date}}' GROUP BY ALL)
+SELECT c.dimension, c.rule_name, c.member_name,
+       CASE WHEN coalesce(e.n, 0) > 0 THEN 'recurring' ELSE 'new' END AS status, CAST(coalesce(e.n, 0) AS BIGINT)
+         AS prior_runs
+FROM cur c LEFT JOIN earlier e ON e.dimension = c.dimension AND e.rule_name = c.rule_name
+  AND e.member_name = c.member_name""",
+    }
+
+
+# Reference SQL (DuckDB) for the run-level queries; ``{run_date}`` marks the run date parameter.
+RUN_SQL = _run_sql()
+RUN_ALL_CHECKS_SQL = RUN_SQL["run_all_checks"]
+CHECK_RESULTS_SQL = RUN_SQL["check_results"]
+RUN_SUMMARY_SQL = RUN_SQL["run_summary"]
+ROOT_CAUSES_SQL = RUN_SQL["root_causes"]
+TOP_FAILED_CHECKS_SQL = RUN_SQL["top_failed_checks"]
+SAMPLE_FAILURES_SQL = RUN_SQL["sample_failures"]
+
+
+def exception_log_rows_sql(run_date: str) -> str:
+    return RUN_SQL["exception_log_rows"].replace("{run_date}", run_date)
+
+
+def new_vs_recurring_sql(run_date: str) -> str:
+    return RUN_SQL["new_vs_recurring_failures"].replace("{run_date}", run_date)
+
+
+# Run date used when a job is called without one.
+DEFAULT_RUN_DATE = "2026-01-01"
+EXCEPTION_LOG_ROWS_SQL = exception_log_rows_sql(DEFAULT_RUN_DATE)
+NEW_VS_RECURRING_SQL = new_vs_recurring_sql(DEFAULT_RUN_DATE)

@@ -90,6 +90,11 @@ RUN_PAIRS = [
     (jobs.run_all_checks, RN.RUN_ALL_CHECKS_SQL),
     (jobs.check_results, RN.CHECK_RESULTS_SQL),
     (jobs.run_summary, RN.RUN_SUMMARY_SQL),
+    (jobs.root_causes, RN.ROOT_CAUSES_SQL),
+    (jobs.top_failed_checks, RN.TOP_FAILED_CHECKS_SQL),
+    (jobs.sample_failures, RN.SAMPLE_FAILURES_SQL),
+    (jobs.exception_log_rows, RN.EXCEPTION_LOG_ROWS_SQL),
+    (jobs.new_vs_recurring_failures, RN.NEW_VS_RECURRING_SQL),
 ]
 
 
