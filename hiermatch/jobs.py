@@ -172,12 +172,18 @@ def check_rollup_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rollup_differences(canonical_hierarchy(spark, data_dir))
 
 
+def _fresh_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical measure rows as a plan, not a stored table: the dedupe shuffle then also serves
+    the per-key comparison (one shuffle of the largest table instead of two)."""
+    return normalize.normalize_measures(_raw(spark, data_dir, "measure_rows"))
+
+
 def check_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numeric.numeric_differences(canonical_measures(spark, data_dir))
+    return numeric.numeric_differences(_fresh_measures(spark, data_dir))
 
 
 def numeric_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numeric.cell_summary(canonical_measures(spark, data_dir))
+    return numeric.cell_summary(_fresh_measures(spark, data_dir))
 
 
 # ---------------------------------------------------------------- path sheets

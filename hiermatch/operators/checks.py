@@ -71,16 +71,25 @@ def first_rows(canonical: DataFrame) -> DataFrame:
 def member_pairs(canonical: DataFrame) -> DataFrame:
     """Members kept on both sides with their first-row parent, level and leaf flag per side.
 
-    Built once and shared by the parent, leaf flag and level checks (same aggregate, same join).
+    One aggregate per (dimension, member): ``min_by`` ignores rows whose ordering key is null, so
+    a side-conditional ordering key picks each side's first row in the same pass. Built once and
+    shared by the parent, leaf flag and level checks.
     """
-    firsts = first_rows(canonical)
-    src = firsts.where(F.col("side") == "source").select(
-        "dimension", "member_name", F.col("parent_name").alias("source_parent"),
-        F.col("level").alias("source_level"), F.col("leaf_flag").alias("source_leaf"))
-    tgt = firsts.where(F.col("side") == "target").select(
-        "dimension", "member_name", F.col("parent_name").alias("target_parent"),
-        F.col("level").alias("target_level"), F.col("leaf_flag").alias("target_leaf"))
-    return src.join(tgt, on=["dimension", "member_name"], how="inner")
+    order = F.struct("file_name", "row_ord")
+    value = F.struct("parent_name", "level", "leaf_flag")
+
+    def first_of(side: str):
+        return F.min_by(value, F.when(F.col("side") == side, order))
+
+    firsts = (canonical.groupBy("dimension", "member_name")
+              .agg(first_of("source").alias("s"), first_of("target").alias("t"),
+                   F.max(F.col("side") == "source").alias("in_source"),
+                   F.max(F.col("side") == "target").alias("in_target")))
+    return firsts.where(F.col("in_source") & F.col("in_target")).select(
+        "dimension", "member_name", F.col("s.parent_name").alias("source_parent"),
+        F.col("s.level").alias("source_level"), F.col("s.leaf_flag").alias("source_leaf"),
+        F.col("t.parent_name").alias("target_parent"), F.col("t.level").alias("target_level"),
+        F.col("t.leaf_flag").alias("target_leaf"))
 
 
 def _as_root(c: str):

@@ -148,12 +148,30 @@ def _nan_to_null(c: str):
     return F.when(~F.isnan(col), col) if c != "headcount" else col
 
 
+# Canonical measure columns every measure dataset keys on; the canonical rows are hash-partitioned
+# by them so the per-key comparison that follows needs no second shuffle.
+MEASURE_PARTITION_COLUMNS = ("dimension", "dataset_name", "entity", "cost_center", "period_end")
+
+
 def normalize_measures(raw: DataFrame) -> DataFrame:
-    """Canonical measure rows: one per distinct raw row (loaded_at dropped afterwards)."""
-    distinct = raw.distinct()
+    """Canonical measure rows: one per distinct raw row (loaded_at dropped afterwards).
+
+    The exact-row dedupe and the later per-key aggregation share one shuffle: rows are
+    hash-partitioned by canonical key columns that every dataset keys on, and the dedupe keys
+    include those columns (they are functions of the raw row, so the dedupe is unchanged), which
+    lets Spark reuse the partitioning for both steps.
+    """
+    raw_cols = list(raw.columns)
+    canon = {
+        "dimension": measure_dimension(), "dataset_name": strip_ws("dataset_name"),
+        **{c: clean_text(c) for c in MEASURE_KEY_TEXT_COLUMNS},
+    }
+    staged = raw.select(*raw_cols, *[expr.alias(f"_c_{name}") for name, expr in canon.items()])
+    parts = [f"_c_{c}" if c != "period_end" else "period_end" for c in MEASURE_PARTITION_COLUMNS]
+    distinct = staged.repartition(*parts).dropDuplicates(raw_cols + [p for p in parts if p not in raw_cols])
     return distinct.select(
-        "side", measure_dimension().alias("dimension"), strip_ws("dataset_name").alias("dataset_name"),
-        *[clean_text(c).alias(c) for c in MEASURE_KEY_TEXT_COLUMNS], "period_end",
+        "side", F.col("_c_dimension").alias("dimension"), F.col("_c_dataset_name").alias("dataset_name"),
+        *[F.col(f"_c_{c}").alias(c) for c in MEASURE_KEY_TEXT_COLUMNS], "period_end",
         *[_nan_to_null(c).alias(c) for c in MEASURE_VALUE_COLUMNS])
 
 

@@ -75,10 +75,17 @@ def _dataset_cells(dataset_col: str = "dataset_name") -> Column:
 
 
 def _project_keys(rows: DataFrame) -> DataFrame:
-    """Blank out the key columns a dataset does not use, so one grouping serves every dataset."""
+    """Blank out the key columns a dataset does not use, so one grouping serves every dataset.
+
+    Keys that every dataset uses pass through untouched, so a table already partitioned by them
+    (see ``normalize_measures``) feeds the grouping without another shuffle.
+    """
     cols = []
     for k in ALL_KEYS:
         used = [name for name, (keys, _) in DATASET_LAYOUTS.items() if k in keys]
+        if len(used) == len(DATASET_LAYOUTS):
+            cols.append(F.col(k))
+            continue
         known = F.col("dataset_name").isin(*DATASET_LAYOUTS.keys())
         keep = F.col("dataset_name").isin(*used) | ~known
         cols.append(F.when(keep, F.col(k)).alias(k))
