@@ -86,17 +86,7 @@ def validate(spark: SparkSession, data_dir: str, run_id: str, run_date: str, out
         sinks.write_partitioned(log_rows.withColumn("run_id", F.lit(run_id)), os.path.join(root, "exception_log"),
                                 ["run_id"])
 
-    dims = results.agg(F.array_join(F.array_sort(F.collect_set("dimension")), ",").alias("dimensions"))
-    summary_text = F.format_string("{'total_checks': %d, 'passed_checks': %d, 'failed_checks': %d, "
-                                   "'failed_records': %d}", "total_checks", "passed_checks", "failed_checks",
-                                   "failed_records")
-    record = (summary.withColumn("_k", F.lit(1)).join(dims.withColumn("_k", F.lit(1)), "_k")
-              .join(narrative.select("narrative").withColumn("_k", F.lit(1)), "_k")
-              .select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("created_at"),
-                      F.lit(request_text).alias("request_text"), "overall_status", "dimensions",
-                      F.lit(os.path.join(report_dir, "results")).alias("json_report_path"),
-                      F.lit(md_path).alias("markdown_report_path"), summary_text.alias("summary_json"),
-                      F.col("narrative").alias("agent_explanation")))
+    record = REP.run_record(results, run_id, request_text, os.path.join(report_dir, "results"), md_path)
     sinks.write_partitioned(record, os.path.join(root, "run_registry"), ["run_id"])
     return stored
 
