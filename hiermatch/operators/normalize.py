@@ -162,17 +162,17 @@ def normalize_measures(raw: DataFrame) -> DataFrame:
     lets Spark reuse the partitioning for both steps.
     """
     raw_cols = list(raw.columns)
-    canon = {
-        "dimension": measure_dimension(), "dataset_name": strip_ws("dataset_name"),
-        **{c: clean_text(c) for c in MEASURE_KEY_TEXT_COLUMNS},
-    }
-    staged = raw.select(*raw_cols, *[expr.alias(f"_c_{name}") for name, expr in canon.items()])
+    keyed = {"dimension": measure_dimension(), "dataset_name": strip_ws("dataset_name"),
+             "entity": clean_text("entity"), "cost_center": clean_text("cost_center")}
+    staged = raw.select(*raw_cols, *[expr.alias(f"_c_{name}") for name, expr in keyed.items()])
     parts = [f"_c_{c}" if c != "period_end" else "period_end" for c in MEASURE_PARTITION_COLUMNS]
-    distinct = staged.repartition(*parts).dropDuplicates(raw_cols + [p for p in parts if p not in raw_cols])
+    # the partition columns are functions of the raw row, so a distinct over all staged columns is
+    # the exact-row dedupe, and it stays a plain hash distinct on the existing partitioning
+    distinct = staged.repartition(*parts).dropDuplicates(staged.columns)
     return distinct.select(
         "side", F.col("_c_dimension").alias("dimension"), F.col("_c_dataset_name").alias("dataset_name"),
-        *[F.col(f"_c_{c}").alias(c) for c in MEASURE_KEY_TEXT_COLUMNS], "period_end",
-        *[_nan_to_null(c).alias(c) for c in MEASURE_VALUE_COLUMNS])
+        *[F.col(f"_c_{c}").alias(c) if c in keyed else clean_text(c).alias(c) for c in MEASURE_KEY_TEXT_COLUMNS],
+        "period_end", *[_nan_to_null(c).alias(c) for c in MEASURE_VALUE_COLUMNS])
 
 
 CANONICAL_HIERARCHY_SQL = "WITH " + CANONICAL_HIERARCHY_CTES + " SELECT * FROM canonical"

@@ -335,3 +335,6 @@ FROM j WHERE abs(s - t) > 1e-9""")
 
 # Reference SQL (DuckDB) for the ledger roll-up comparison.
 LEDGER_ROLLUP_SQL = _ledger_sql()
+
+# Reference SQL (DuckDB) for the canonical measure rows.
+NORMALIZE_MEASURES_SQL = "WITH " + _canonical_measures_sql() + " SELECT * FROM m"

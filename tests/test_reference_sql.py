@@ -33,6 +33,7 @@ PAIRS = [
     (jobs.check_numeric_values, NU.NUMERIC_DIFFERENCES_SQL),
     (jobs.numeric_cell_summary, NU.NUMERIC_CELL_SUMMARY_SQL),
     (jobs.path_numeric_values, NU.PATH_DIFFERENCES_SQL),
+    (jobs.normalize_measures, NU.NORMALIZE_MEASURES_SQL),
     (jobs.clean_strings, N.CLEAN_STRINGS_SQL),
     (jobs.coerce_flags, N.COERCE_FLAGS_SQL),
     (jobs.union_sheets, N.UNION_SHEETS_SQL),
