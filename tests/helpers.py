@@ -39,6 +39,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -50,6 +52,8 @@ def rows(df: pd.DataFrame) -> list[tuple]:
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert list(actual.columns) == list(expected.columns)
     a, e = rows(actual), rows(expected)
-    missing = [r for r in e if r not in set(a)]
-    extra = [r for r in a if r not in set(e)]
+    from collections import Counter
+    ca, ce = Counter(a), Counter(e)
+    missing = list((ce - ca).elements())
+    extra = list((ca - ce).elements())
     assert len(a) == len(e) and not missing and not extra, (len(a), len(e), missing[:5], extra[:5])
