@@ -17,16 +17,18 @@ OUTPUT_DIR_CONF = "hiermatch.output.dir"
 
 
 def output_root(spark: SparkSession, explicit: str | None = None) -> str:
-    """Where job outputs go: ``explicit``, else the session setting, else under the checkpoint folder."""
+    """Where job outputs go: ``explicit``, else the session setting, else under the checkpoint
+    folder, else under the SQL warehouse folder (both shared folders on a cluster)."""
     if explicit:
         return explicit
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ckpt:
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+              or spark.conf.get("spark.sql.warehouse.dir", None))
+    if not shared:
         raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
-    return os.path.join(ckpt.replace("file:", ""), "hiermatch-output")
+    return os.path.join(shared.replace("file:", ""), "hiermatch-output")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
