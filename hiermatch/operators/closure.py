@@ -18,6 +18,15 @@ from hiermatch.session import RoundState, cut_lineage
 # Safety bound on loop rounds; pointer jumping needs about log2(depth) rounds, breadth-first
 # loops one round per level. Real hierarchies stay far below this.
 MAX_ROUNDS = 512
+# Rounds between two folds of the pieces a breadth-first loop has found.
+FOLD_EVERY = 8
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def first_parents(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -130,17 +139,23 @@ def reach(start: DataFrame, edges: DataFrame, group: Sequence[str], direction: s
     e = edges.select(*[F.col(g).alias(f"_e{g}") for g in group], F.col(src).alias("_from"), F.col(dst).alias("_to"))
     keys = group + ["origin", "node"]
     e = cut_lineage(e)
-    found = cut_lineage(start.select(*keys, F.col("depth").cast("int").alias("depth")).distinct())
-    frontier = found
+    # pairs found so far: a short list of checkpointed pieces (one per round), folded into one
+    # checkpointed table every FOLD_EVERY rounds so the anti-join plan stays small
+    parts = [cut_lineage(start.select(*keys, F.col("depth").cast("int").alias("depth")).distinct())]
+    frontier = parts[0]
     for _ in range(MAX_ROUNDS):
+        found = _union_all(parts)
         step = (frontier.join(e, on=[F.col(g) == F.col(f"_e{g}") for g in group] + [F.col("node") == F.col("_from")])
                 .select(*group, "origin", F.col("_to").alias("node"), (F.col("depth") + 1).alias("depth"))
                 .distinct())
         new = cut_lineage(step.join(found.select(*keys), on=keys, how="left_anti"))
         if new.isEmpty():
             break
-        found = cut_lineage(found.unionByName(new))
+        parts.append(new)
         frontier = new
+        if len(parts) >= FOLD_EVERY:
+            parts = [cut_lineage(_union_all(parts))]
+    found = _union_all(parts)
     return found
 
 
