@@ -177,3 +177,27 @@ def defect_positions(deduped: DataFrame) -> DataFrame:
     src = deduped.where(F.col("side") == "source")
     numbered = ordered_position(src, ["dimension"], ["file_name"], "row_ord", name="r")
     return numbered.select("dimension", "member_name", (F.col("r") % DEFECT_PERIOD).cast("int").alias("defect"))
+
+
+def _inject_sql() -> str:
+    from hiermatch.operators.normalize import DEDUPE_HIERARCHY_CTES
+    return "WITH " + DEDUPE_HIERARCHY_CTES + f""",
+src AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY file_name, row_ord) AS r
+        FROM deduped WHERE side = 'source'),
+nx AS (SELECT s.*, n.parent_name AS next_parent, s.r % {DEFECT_PERIOD} AS k
+       FROM src s LEFT JOIN src n ON n.dimension = s.dimension AND n.r = s.r + 1),
+planted AS (
+  SELECT 'target' AS side, dimension, file_name, row_ord, member_name,
+    CASE WHEN k = {REPARENT_AT} THEN next_parent WHEN k = {GHOST_AT} THEN '{GHOST_PREFIX}' || member_name
+         ELSE parent_name END AS parent_name,
+    CAST(CASE WHEN k = {LEVEL_SHIFT_AT} THEN level + 1 ELSE level END AS INTEGER) AS level,
+    CASE WHEN k = {LEAF_FLIP_AT} THEN NOT leaf_flag ELSE leaf_flag END AS leaf_flag, sort_order, k
+  FROM nx WHERE k <> {DROP_AT})
+SELECT side, dimension, file_name, row_ord, member_name, parent_name, level, leaf_flag, sort_order FROM planted
+UNION ALL
+SELECT side, dimension, file_name, row_ord, member_name, parent_name, level, leaf_flag, sort_order FROM planted
+WHERE k = {DUPLICATE_AT}"""
+
+
+# Reference SQL (DuckDB) for the planted-defect target.
+INJECT_DEFECTS_SQL = _inject_sql()

@@ -202,3 +202,16 @@ selected AS (
     ELSE false END)"""
 
 RULE_SELECTION_SQL = "WITH " + SELECTION_CTES + " SELECT * FROM selected"
+
+REQUESTED_DIMENSIONS_SQL = "WITH " + AVAILABILITY_CTES + """,
+latest AS (SELECT DISTINCT * FROM run_registry QUALIFY created_at = max(created_at) OVER (PARTITION BY run_id)),
+req AS (
+  SELECT run_id, d AS dimension FROM latest,
+    (VALUES ('account'), ('entity')) v(d)
+  WHERE contains(lower(request_text), d)
+     OR (NOT contains(lower(request_text), 'account') AND NOT contains(lower(request_text), 'entity'))),
+avail AS (SELECT dimension FROM availability WHERE available),
+hits AS (SELECT r.run_id, r.dimension FROM req r JOIN avail a USING (dimension))
+SELECT run_id, dimension FROM hits
+UNION ALL
+SELECT l.run_id, a.dimension FROM latest l, avail a WHERE l.run_id NOT IN (SELECT run_id FROM hits)"""

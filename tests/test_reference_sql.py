@@ -5,17 +5,17 @@ import pytest
 from hiermatch import jobs
 from hiermatch.operators import checks as C
 from hiermatch.operators import closure as CL
-from hiermatch.operators import search as S
 from hiermatch.operators import evaluate as E
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as L
+from hiermatch.operators import normalize as N
+from hiermatch.operators import numeric as NU
 from hiermatch.operators import paths as P
+from hiermatch.operators import search as S
 from hiermatch.plans import report as R
 from hiermatch.plans import rules as RU
 from hiermatch.plans import run as RN
 from hiermatch.plans.rules import UnknownCheckTypeError
-from hiermatch.operators import normalize as N
-from hiermatch.operators import numeric as NU
 
 from helpers import assert_same_rows, run_sql
 
@@ -71,6 +71,9 @@ PAIRS = [
     (jobs.vector_topk_filtered, S.VECTOR_TOPK_FILTERED_SQL),
     (jobs.vector_topk_prefiltered, S.VECTOR_TOPK_PREFILTERED_SQL),
     (jobs.run_context, S.RUN_CONTEXT_SQL),
+    (jobs.requested_dimensions, RU.REQUESTED_DIMENSIONS_SQL),
+    (jobs.run_report_lookup, H.RUN_REPORT_LOOKUP_SQL),
+    (jobs.inject_defects, E.INJECT_DEFECTS_SQL),
 ]
 
 

@@ -47,3 +47,23 @@ def test_approximate_recall(spark, small_dir):
         assert got["document_id"].is_unique and len(got) == len(group)
         recalls.append(len(set(group["document_id"]) & set(got["document_id"])) / len(group))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_approximate_distinct_profile_within_bound(spark, small_dir):
+    exact = jobs.column_profile(spark, small_dir).toPandas().set_index(["sheet_id", "col_idx"])
+    approx = jobs.column_profile_approx(spark, small_dir).toPandas().set_index(["sheet_id", "col_idx"])
+    assert set(exact.index) == set(approx.index)
+    for key, row in exact.iterrows():
+        est = approx.loc[key, "distinct_estimate"]
+        if row["distinct"] <= 1:
+            assert est == row["distinct"]
+        else:
+            assert abs(est - row["distinct"]) / row["distinct"] <= 0.05
+        assert approx.loc[key, "filled"] == row["filled"] and approx.loc[key, "numeric"] == row["numeric"]
+
+
+def test_embeddings_have_unit_length(spark, small_dir):
+    import numpy as np
+    vecs = jobs.embed_documents(spark, small_dir).toPandas()["embedding"]
+    norms = [float(np.linalg.norm(np.asarray(v, dtype=np.float64))) for v in vecs]
+    assert norms and all(abs(n - 1.0) < 1e-5 for n in norms)
