@@ -101,3 +101,25 @@ def json_roundtrip(spark: SparkSession, data_dir: str, run_id: str, folder: str
     failures = RUN.all_failures(out).withColumn("run_id", F.lit(run_id))
     sinks.write_json_report(results, failures, target)
     return sinks.read_json_results(spark, target)
+
+
+def _manifest_sql() -> str:
+    from hiermatch.operators.normalize import DEDUPE_HIERARCHY_SQL, NORMALIZE_MAPPING_SQL, NORMALIZE_RULES_SQL
+    from hiermatch.operators.numeric import NORMALIZE_MEASURES_SQL
+    from hiermatch.operators.paths import PATH_TO_HIERARCHY_SQL
+    return f"""
+SELECT side, 'hierarchy' AS dataset_type, dimension, NULL::VARCHAR AS dataset_name, count(*) AS rows
+FROM ({DEDUPE_HIERARCHY_SQL}) GROUP BY side, dimension
+UNION ALL
+SELECT side, 'path_hierarchy', dimension, NULL, count(*) FROM ({PATH_TO_HIERARCHY_SQL}) GROUP BY side, dimension
+UNION ALL
+SELECT side, 'measure', dimension, dataset_name, count(*) FROM ({NORMALIZE_MEASURES_SQL})
+GROUP BY side, dimension, dataset_name
+UNION ALL
+SELECT 'both', 'mapping', dimension, NULL, count(*) FROM ({NORMALIZE_MAPPING_SQL}) GROUP BY dimension
+UNION ALL
+SELECT 'both', 'rules', NULL, NULL, count(*) FROM ({NORMALIZE_RULES_SQL}) HAVING count(*) > 0"""
+
+
+# Reference SQL (DuckDB) for the ingest manifest.
+INGEST_MANIFEST_SQL = _manifest_sql()

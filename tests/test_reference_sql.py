@@ -12,6 +12,7 @@ from hiermatch.operators import normalize as N
 from hiermatch.operators import numeric as NU
 from hiermatch.operators import paths as P
 from hiermatch.operators import search as S
+from hiermatch.plans import pipelines as PI
 from hiermatch.plans import report as R
 from hiermatch.plans import rules as RU
 from hiermatch.plans import run as RN
@@ -74,6 +75,7 @@ PAIRS = [
     (jobs.requested_dimensions, RU.REQUESTED_DIMENSIONS_SQL),
     (jobs.run_report_lookup, H.RUN_REPORT_LOOKUP_SQL),
     (jobs.inject_defects, E.INJECT_DEFECTS_SQL),
+    (jobs.ingest_datasets, PI.INGEST_MANIFEST_SQL),
 ]
 
 
