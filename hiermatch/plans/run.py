@@ -292,6 +292,16 @@ smp AS (SELECT *, row_number() OVER (PARTITION BY rule_id, dimension ORDER BY me
 SELECT rule_id, dimension, CAST(sample_no AS INTEGER) AS sample_no, check_type, member_name FROM smp
 WHERE sample_no <= 3""",
         "exception_log_rows": head + " " + log_rows,
+        "measure_failures_explained": head + f""",
+nums AS ({NU.NUMERIC_DIFFERENCES_SQL}),
+vals AS (SELECT dimension, dataset_name, row_identifier, kind, measure_column,
+                unnest(string_split(row_identifier, ', ')) AS kv FROM nums),
+kvs AS (SELECT *, regexp_extract(kv, '^[^=]*=(.*)$', 1) AS member_name FROM vals WHERE contains(kv, '=')),
+hf AS (SELECT DISTINCT member_name, check_type FROM flat WHERE check_type <> 'numeric_value_match')
+SELECT k.dimension, k.dataset_name, k.row_identifier, k.kind, k.measure_column,
+       array_to_string(list_sort(list_distinct(list(h.check_type))), ', ') AS hierarchy_checks
+FROM kvs k JOIN hf h ON h.member_name = k.member_name
+GROUP BY k.dimension, k.dataset_name, k.row_identifier, k.kind, k.measure_column""",
         "new_vs_recurring_failures": head + f""",
 cur AS ({log_rows}),
 prior AS ({PRIOR_EXCEPTIONS_SQL}),
@@ -313,6 +323,7 @@ RUN_SUMMARY_SQL = RUN_SQL["run_summary"]
 ROOT_CAUSES_SQL = RUN_SQL["root_causes"]
 TOP_FAILED_CHECKS_SQL = RUN_SQL["top_failed_checks"]
 SAMPLE_FAILURES_SQL = RUN_SQL["sample_failures"]
+MEASURE_FAILURES_EXPLAINED_SQL = RUN_SQL["measure_failures_explained"]
 
 
 def exception_log_rows_sql(run_date: str) -> str:

@@ -101,6 +101,7 @@ RUN_PAIRS = [
     (jobs.sample_failures, RN.SAMPLE_FAILURES_SQL),
     (jobs.exception_log_rows, RN.EXCEPTION_LOG_ROWS_SQL),
     (jobs.new_vs_recurring_failures, RN.NEW_VS_RECURRING_SQL),
+    (jobs.measure_failures_explained, RN.MEASURE_FAILURES_EXPLAINED_SQL),
 ]
 
 
