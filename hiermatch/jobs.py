@@ -207,7 +207,7 @@ def path_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rule planning and the run
 
 
-DEFAULT_RUN_ID = "run-0001"
+DEFAULT_RUN_ID = RUN.DEFAULT_RUN_ID
 DEFAULT_RUN_DATE = RUN.DEFAULT_RUN_DATE
 
 _RUNS: dict[tuple[str, str], "RUN.RunOutputs"] = {}

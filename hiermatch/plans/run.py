@@ -326,6 +326,12 @@ SAMPLE_FAILURES_SQL = RUN_SQL["sample_failures"]
 MEASURE_FAILURES_EXPLAINED_SQL = RUN_SQL["measure_failures_explained"]
 
 
+def stored_results_sql(run_id: str) -> str:
+    """The result rows of a run as stored by the validation job and its JSON report."""
+    head, _, _ = RUN_SQL["check_results"].rpartition(" SELECT * FROM res")
+    return head + f" SELECT '{run_id}' AS run_id, * FROM res"
+
+
 def exception_log_rows_sql(run_date: str) -> str:
     return RUN_SQL["exception_log_rows"].replace("{run_date}", run_date)
 
@@ -336,5 +342,7 @@ def new_vs_recurring_sql(run_date: str) -> str:
 
 # Run date used when a job is called without one.
 DEFAULT_RUN_DATE = "2026-01-01"
+DEFAULT_RUN_ID = "run-0001"
+STORED_RESULTS_SQL = stored_results_sql(DEFAULT_RUN_ID)
 EXCEPTION_LOG_ROWS_SQL = exception_log_rows_sql(DEFAULT_RUN_DATE)
 NEW_VS_RECURRING_SQL = new_vs_recurring_sql(DEFAULT_RUN_DATE)

@@ -97,3 +97,18 @@ def measure_totals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                          "salary double, bonus_target double, headcount bigint, fte double, "
                                          "amount double")
     return totals(spark)
+
+
+# Reference SQL (DuckDB) for the final state of both streams (every row arrived).
+EXCEPTION_STREAM_COUNTS_SQL = """
+SELECT dimension, rule_name, count(*) AS rows, count(DISTINCT member_name) AS members
+FROM exception_log GROUP BY dimension, rule_name"""
+
+MEASURE_STREAM_TOTALS_SQL = """
+SELECT side, dataset_name, period_end, count(*) AS rows,
+       sum(CASE WHEN NOT isnan(salary) THEN salary END) AS salary,
+       sum(CASE WHEN NOT isnan(bonus_target) THEN bonus_target END) AS bonus_target,
+       CAST(sum(headcount) AS BIGINT) AS headcount,
+       sum(CASE WHEN NOT isnan(fte) THEN fte END) AS fte,
+       sum(CASE WHEN NOT isnan(amount) THEN amount END) AS amount
+FROM measure_rows GROUP BY side, dataset_name, period_end"""

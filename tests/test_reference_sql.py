@@ -17,6 +17,7 @@ from hiermatch.plans import report as R
 from hiermatch.plans import rules as RU
 from hiermatch.plans import run as RN
 from hiermatch.plans.rules import UnknownCheckTypeError
+from hiermatch.streaming import appended as ST
 
 from helpers import assert_same_rows, run_sql
 
@@ -76,6 +77,8 @@ PAIRS = [
     (jobs.run_report_lookup, H.RUN_REPORT_LOOKUP_SQL),
     (jobs.inject_defects, E.INJECT_DEFECTS_SQL),
     (jobs.ingest_datasets, PI.INGEST_MANIFEST_SQL),
+    (jobs.exception_stream_counts, ST.EXCEPTION_STREAM_COUNTS_SQL),
+    (jobs.measure_stream_totals, ST.MEASURE_STREAM_TOTALS_SQL),
 ]
 
 
@@ -102,6 +105,8 @@ RUN_PAIRS = [
     (jobs.exception_log_rows, RN.EXCEPTION_LOG_ROWS_SQL),
     (jobs.new_vs_recurring_failures, RN.NEW_VS_RECURRING_SQL),
     (jobs.measure_failures_explained, RN.MEASURE_FAILURES_EXPLAINED_SQL),
+    (jobs.validate_migration, RN.STORED_RESULTS_SQL),
+    (jobs.report_json_roundtrip, RN.STORED_RESULTS_SQL),
 ]
 
 
