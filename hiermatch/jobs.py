@@ -226,7 +226,7 @@ def validation_run(spark: SparkSession, data_dir: str) -> "RUN.RunOutputs":
 
 def rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = RULES.raw_available_dimensions(_raw(spark, data_dir, "hierarchy_rows"), _raw(spark, data_dir, "measure_rows"))
-    return RULES.rule_catalog(dims)
+    return RULES.rule_catalog(dims).select("rule_id", "dimension", "check_type", "severity", "enabled", "optional")
 
 
 def available_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,7 +164,8 @@ catalog AS (
   SELECT '{ROLLUP_RULE[0]}', dimension, '{ROLLUP_RULE[1]}', '{ROLLUP_RULE[2]}', '{ROLLUP_RULE[3]}', true, true
   FROM raw_dims WHERE dimension = 'account')""")
 
-RULE_CATALOG_SQL = "WITH " + RAW_DIMENSIONS_CTE + "," + CATALOG_CTE + " SELECT * FROM catalog"
+RULE_CATALOG_SQL = ("WITH " + RAW_DIMENSIONS_CTE + "," + CATALOG_CTE
+                    + " SELECT rule_id, dimension, check_type, severity, enabled, optional FROM catalog")
 
 AVAILABILITY_CTES = _canonical_ctes() + ", " + _canonical_measures_cte() + """,
 availability AS (
