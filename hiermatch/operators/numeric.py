@@ -105,9 +105,12 @@ def _row_identifier(dtypes: dict[str, str]) -> Column:
     return expr.otherwise(identifier(ALL_KEYS, dtypes, F.col("dataset_name")))
 
 
-def numeric_differences(measures: DataFrame) -> DataFrame:
-    """Missing key rows, extra key rows and measure sums that differ by more than the tolerance."""
-    sums = measure_key_sums(measures)
+def numeric_differences(measures: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+    """Missing key rows, extra key rows and measure sums that differ by more than the tolerance.
+
+    ``sums`` may pass in already computed ``measure_key_sums(measures)`` (shared with the cell summary).
+    """
+    sums = measure_key_sums(measures) if sums is None else sums
     dtypes = dict(measures.dtypes)
     with_id = sums.withColumn("row_identifier", _row_identifier(dtypes))
     return differences(with_id, ["dimension", "dataset_name"], _dataset_cells())
@@ -131,9 +134,9 @@ def differences(sums: DataFrame, scope: Sequence[str], cells: Column) -> DataFra
     return one_sided.unionByName(matched)
 
 
-def cell_summary(measures: DataFrame) -> DataFrame:
+def cell_summary(measures: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Per (dimension, dataset_name): equal and differing measure cells, one-sided key rows."""
-    sums = measure_key_sums(measures)
+    sums = measure_key_sums(measures) if sums is None else sums
     cells = _dataset_cells()
     per_key = sums.select(
         "dimension", "dataset_name", "in_source", "in_target",

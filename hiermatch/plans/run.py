@@ -8,7 +8,7 @@ a small fixed table, so that join broadcasts a bounded side.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ class RunInputs:
     measures: DataFrame
     mapping: DataFrame
     rules: DataFrame
+    sums: dict = field(default_factory=dict)
 
     @classmethod
     def prepare(cls, hierarchy: DataFrame, measures: DataFrame, mapping: DataFrame, rules: DataFrame) -> "RunInputs":
@@ -48,6 +49,16 @@ def _tag(df: DataFrame, check_type: str, member: str, issue) -> DataFrame:
                      (F.lit(issue) if isinstance(issue, str) else issue).alias("issue"))
 
 
+def _measure_sums(inputs: RunInputs, dims: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Measure rows of the wanted dimensions and their per-key side sums, materialised once so the
+    numeric failures and the numeric passed counts read the same aggregate."""
+    m = inputs.measures.where(F.col("dimension").isin(*dims))
+    key = tuple(sorted(dims))
+    if key not in inputs.sums:
+        inputs.sums[key] = cut_lineage(numeric.measure_key_sums(m))
+    return m, inputs.sums[key]
+
+
 def failures_for(inputs: RunInputs, wanted: dict[str, list[str]]) -> DataFrame:
     """Failure rows of every wanted check type, each restricted to the dimensions that need it."""
     canon, parts = inputs.hierarchy, []
@@ -75,8 +86,8 @@ def failures_for(inputs: RunInputs, wanted: dict[str, list[str]]) -> DataFrame:
         elif check_type == "mapping_completeness":
             parts.append(_tag(C.mapping_gaps(h, inputs.mapping), check_type, "member_name", F.col("issue")))
         elif check_type == "numeric_value_match":
-            m = inputs.measures.where(F.col("dimension").isin(*dims))
-            parts.append(_tag(numeric.numeric_differences(m), check_type, "row_identifier", F.col("kind")))
+            m, sums = _measure_sums(inputs, dims)
+            parts.append(_tag(numeric.numeric_differences(m, sums), check_type, "row_identifier", F.col("kind")))
         elif check_type == "rollup_preservation":
             roots = C.rollup_differences(canon).select("root").distinct().withColumn("dimension", F.lit("account"))
             parts.append(_tag(roots.where(F.col("dimension").isin(*dims)), check_type, "root",
@@ -111,8 +122,8 @@ def check_bases(inputs: RunInputs, wanted: dict[str, list[str]]) -> DataFrame:
         elif check_type == "rollup_preservation":
             parts.append(counted(C.rollup_roots(canon).withColumn("dimension", F.lit("account")), check_type))
         elif check_type == "numeric_value_match":
-            m = inputs.measures.where(F.col("dimension").isin(*dims))
-            parts.append(numeric.cell_summary(m).groupBy("dimension")
+            m, sums = _measure_sums(inputs, dims)
+            parts.append(numeric.cell_summary(m, sums).groupBy("dimension")
                          .agg(F.sum("equal_cells").cast("long").alias("base"))
                          .select("dimension", F.lit(check_type).alias("check_type"), "base"))
     if not parts:
