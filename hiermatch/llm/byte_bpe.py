@@ -25,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PIECE = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 #: ... unless other white space touches it.
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 500_000
 LONG_WORD = 100
 WORDS_PER_QUERY = 50_000
 
@@ -93,24 +93,34 @@ class BytePairs:
         # merged tokens that a token of lower rank begins or ends with
         alone = {self.ranks[x] for _, rank, a, b in splits for x in (a, b) if self.ranks.get(x, -1) > rank}
         first, second, merged = (np.array(c, np.int32) for c in zip(*pairs))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         self._table("merges", first=first, second=second, merged=merged, alone=np.isin(merged, list(alone)))
         self._table("vocabulary", token=np.array(list(self.tokens), np.int32),
                     letters=[t.decode("latin-1") for t in self.tokens.values()])
         self.pattern = regex.compile(PATTERN)
-        self.cache: dict[str, np.ndarray] = {}
+        self.single = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
+        self.cache: dict[str, bytes] = {}
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("rows", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM rows")
         self.db.unregister("rows")
 
-    def words(self, words: list[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct word."""
+    def split(self, piece: str) -> list[str]:
+        """The words of a piece; plain letters, perhaps with one sign behind them, need no pattern search."""
+        letters = piece[1:] if piece[0] == " " else piece
+        if letters.isalpha():
+            return [piece]
+        if letters[-1:] in (".", ",") and letters[:-1].isalpha():
+            return [piece[:-1], piece[-1]]
+        return self.pattern.findall(piece)
+
+    def words(self, words: set[str]) -> dict[str, bytes]:
+        """Token ids of each distinct word, as 32-bit integers in a row."""
         coded = {w: w.encode("utf-8", "surrogatepass") for w in words}
-        ids = {w: [self.ranks[b]] for w, b in coded.items() if b in self.ranks}
+        ids = {w: self.single[b] for w, b in coded.items() if b in self.single}
         rest = sorted((w for w in coded if w not in ids), key=lambda w: len(coded[w]))
-        singles = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        letters = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         for sql, some in ((MERGE_ONE, [w for w in rest if len(coded[w]) <= LONG_WORD]),
                           (MERGE_ALL, [w for w in rest if len(coded[w]) > LONG_WORD])):
             for k in range(0, len(some), WORDS_PER_QUERY):
@@ -119,26 +129,27 @@ class BytePairs:
                 starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
                 self._table("start", word=np.repeat(np.arange(len(part), dtype=np.int32), sizes),
                             pos=(np.arange(sizes.sum()) - starts).astype(np.int32),
-                            token=singles[np.frombuffer(b"".join(coded[w] for w in part), np.uint8)])
+                            token=letters[np.frombuffer(b"".join(coded[w] for w in part), np.uint8)])
                 found = self.db.sql(sql).to_arrow_table()
                 word, pos, token = (found.column(c).to_numpy() for c in ("word", "pos", "token"))
                 order = np.lexsort((pos, word))
-                cuts = np.searchsorted(word[order], np.arange(len(part) + 1)).tolist()
-                token = token[order].tolist()
+                cuts = (np.searchsorted(word[order], np.arange(len(part) + 1)) * 4).tolist()
+                token = token[order].astype(np.int32).tobytes()
                 ids.update((w, token[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
         return ids
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
+    def encode(self, texts: list[str]) -> pa.Array:
+        """Lists of token ids, one for each text."""
         split = [[t] if OTHER_SPACE.search(t) else PIECE.findall(t) for t in texts]
         fresh = {p for pieces in split for p in pieces if p not in self.cache}
         if len(self.cache) + len(fresh) > CACHED_PIECES:
             self.cache, fresh = {}, {p for pieces in split for p in pieces}
-        parts = {p: self.pattern.findall(p) for p in fresh}
-        ids = self.words(list({w for words in parts.values() for w in words}))
-        self.cache.update((p, np.array([i for w in words for i in ids[w]], np.int32)) for p, words in parts.items())
-        none = np.zeros(0, np.int32)
-        return [np.concatenate([self.cache[p] for p in pieces]) if pieces else none for pieces in split]
+        parts = {p: self.split(p) if p else [] for p in fresh}
+        ids = self.words({w for words in parts.values() for w in words})
+        self.cache.update((p, b"".join([ids[w] for w in words])) for p, words in parts.items())
+        coded = [b"".join([self.cache[p] for p in pieces]) for pieces in split]
+        ends = np.cumsum([0, *map(len, coded)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
     def decode(self, ids: pa.Array) -> list[bytes]:
         """Bytes of each list of token ids."""
@@ -182,8 +193,7 @@ def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col:
         pairs = _loaded(shipped.value)
         for batch in batches:
             for part in _slices(batch, "text"):
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(
-                    pairs.encode(part.column("text").to_pylist()), pa.list_(pa.int32()))})
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pairs.encode(part.column("text").to_pylist())})
 
     return rows.mapInArrow(coded, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>")
 

@@ -29,8 +29,8 @@ from hiermatch.llm.tables import stored, texts
 
 BITS = 64
 SEED = 42
-VARIANTS_PER_BUCKET = 1_500_000
-FINGERPRINTS_PER_BATCH = 1_000
+VARIANTS_PER_BUCKET = 500_000
+FINGERPRINTS_PER_BATCH = 500
 SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd: multiplying by it permutes the 64-bit numbers
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from hiermatch.session import ensure_checkpoint_dir
 
 
+TEXTS_PER_BATCH = 1_000
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
@@ -36,7 +39,11 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns ``doc_id`` and ``text`` of ``docs``; null texts become empty."""
+    """Columns ``doc_id`` and ``text`` of ``docs``; null texts become empty.
+
+    Long texts make large Arrow batches, so the session is told to hand them over in smaller ones.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from hiermatch.llm.tables import texts
 
-MAX_CONFIRMED = 4_000
-MAX_UNLABELLED = 8_000
+MAX_CONFIRMED = 2_000
+MAX_UNLABELLED = 4_000
 MAX_FEATURES = 1_024
 MIN_TEXTS = 3
 PUNCTUATION = ".,;:!?\"'()[]{}|*#"
