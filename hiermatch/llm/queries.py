@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiermatch.llm import byte_bpe, chat, decontamination, exact_dedup, secrets, simhash, token_files, toxicity
+from hiermatch.llm import byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, secrets, simhash, token_files, toxicity, word_paths
 from hiermatch.llm.tables import new_folder, table
 
 BYTE_BPE, WORD_BPE, CHAT_BPE = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -41,6 +41,18 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"), keep="largest")
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of 200-byte strings that occur more than once."""
+    return byte_suffixes.without_repeats(table(spark, data_dir, "documents"), 200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words of 20-word passages that have occurred before."""
+    return word_paths.without_repeats(table(spark, data_dir, "documents"), 20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash over three-word shingles differs in at most three bits."""
     return simhash.simhash_groups(table(spark, data_dir, "documents"), shingle_words=3, max_distance=3).select(
