@@ -21,6 +21,7 @@ from hiermatch.llm.tables import stored
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among the 64-bit numbers
 INVERSE = pow(BASE, -1, 1 << 64)
 ITEMS_PER_BUCKET = 1_500_000
+BROADCAST_BYTES = 100_000_000
 PACKED = "bucket int, doc_ids binary, tags binary, owner binary, place binary, hash binary"
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -127,11 +128,17 @@ def repeated_anchors(rows: DataFrame, symbols: Callable[[str], np.ndarray], leng
 
 
 def with_marks(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    """``rows`` joined with ``marks`` by document; a small table of marks is broadcast, after a check of its size."""
-    from hiermatch.llm.decontamination import broadcast_if_small
+    """``rows`` joined with ``marks`` (stored, one row per document) by document.
 
+    Marks of up to ``BROADCAST_BYTES`` are broadcast, so that the texts stay where they are; larger ones are shuffled.
+    """
     named = marks.withColumnsRenamed({"doc_id": "__id", "tag": "__tag"})
-    return rows.join(broadcast_if_small(named), (rows["doc_id"] == named["__id"]) & (rows["tag"] == named["__tag"]),
+    column = F.col(marks.columns[-1])
+    item = 8 if "struct" in dict(marks.dtypes)[marks.columns[-1]] else None
+    size = F.size(column) * item if item else F.aggregate(column, F.lit(0), lambda n, b: n + F.length(b))
+    if (marks.agg(F.sum(size + 32)).first()[0] or 0) <= BROADCAST_BYTES:
+        named = F.broadcast(named)
+    return rows.join(named, (rows["doc_id"] == named["__id"]) & (rows["tag"] == named["__tag"]),
                      how).drop("__id", "__tag")
 
 

@@ -25,9 +25,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PIECE = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 #: ... unless other white space touches it.
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 LONG_WORD = 100
-WORDS_PER_QUERY = 50_000
+WORDS_PER_QUERY = 25_000
 
 # one merge a round for each word: the leftmost pair of lowest rank. Positions in short words are below 256,
 # so rank, position and the position swallowed fit one number, whose minimum is the pair to merge.
@@ -93,7 +93,7 @@ class BytePairs:
         # merged tokens that a token of lower rank begins or ends with
         alone = {self.ranks[x] for _, rank, a, b in splits for x in (a, b) if self.ranks.get(x, -1) > rank}
         first, second, merged = (np.array(c, np.int32) for c in zip(*pairs))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         self._table("merges", first=first, second=second, merged=merged, alone=np.isin(merged, list(alone)))
         self._table("vocabulary", token=np.array(list(self.tokens), np.int32),
                     letters=[t.decode("latin-1") for t in self.tokens.values()])
@@ -173,7 +173,7 @@ def _loaded(rank_file: bytes) -> BytePairs:
     return _LOADED[key]
 
 
-def _slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: str, most_bytes: int = 3_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of about ``most_bytes`` (a longer row by itself), so that memory doesn't grow with text length."""
     sizes = batch.column(column).nbytes / max(1, len(batch))
     step = max(1, int(most_bytes / max(1, sizes)))
