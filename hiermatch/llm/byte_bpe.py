@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import base64
 import re
+import tempfile
+from array import array
 from collections.abc import Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hiermatch.llm.tables import texts
 
@@ -88,12 +89,16 @@ class BytePairs:
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        splits = [(token, rank, token[:i], token[i:]) for token, rank in self.ranks.items() for i in range(1, len(token))]
-        pairs = [(self.ranks[a], self.ranks[b], rank) for _, rank, a, b in splits if a in self.ranks and b in self.ranks]
-        # merged tokens that a token of lower rank begins or ends with
-        alone = {self.ranks[x] for _, rank, a, b in splits for x in (a, b) if self.ranks.get(x, -1) > rank}
-        first, second, merged = (np.array(c, np.int32) for c in zip(*pairs))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
+        pairs, alone = array("i"), set()
+        for token, rank in self.ranks.items():
+            for i in range(1, len(token)):
+                first, second = self.ranks.get(token[:i], -1), self.ranks.get(token[i:], -1)
+                if first >= 0 and second >= 0:
+                    pairs.extend((first, second, rank))
+                # merged tokens that a token of lower rank begins or ends with
+                alone.update(r for r in (first, second) if r > rank)
+        first, second, merged = np.frombuffer(pairs, np.int32).reshape(-1, 3).T.copy()
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": tempfile.gettempdir()})
         self._table("merges", first=first, second=second, merged=merged, alone=np.isin(merged, list(alone)))
         self._table("vocabulary", token=np.array(list(self.tokens), np.int32),
                     letters=[t.decode("latin-1") for t in self.tokens.values()])
@@ -181,9 +186,11 @@ def _slices(batch: pa.RecordBatch, column: str, most_bytes: int = 3_000_000) ->
         yield batch.slice(at, step)
 
 
-def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: the token ids of every whole text, without special tokens.
 
+    With ``decoded``, a column of that name holds the bytes that the ids stand for, decoded in the same task.
     Null and empty texts have no tokens; repeated rows are encoded each. An empty table gives no rows.
     """
     rows = texts(docs, id_col, text_col)
@@ -193,9 +200,10 @@ def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col:
         pairs = _loaded(shipped.value)
         for batch in batches:
             for part in _slices(batch, "text"):
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pairs.encode(part.column("text").to_pylist())})
+                out = {"doc_id": part.column("doc_id"), "ids": pairs.encode(part.column("text").to_pylist())}
+                yield pa.record_batch(out | ({"decoded": pa.array(pairs.decode(out["ids"]), pa.binary())} if decoded else {}))
 
-    return rows.mapInArrow(coded, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>")
+    return rows.mapInArrow(coded, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>" + ", decoded binary" * decoded)
 
 
 def decode(coded: DataFrame, rank_file: bytes) -> DataFrame:

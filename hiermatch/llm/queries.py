@@ -82,8 +82,7 @@ def training_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(docs: DataFrame) -> DataFrame:
     """Encode every text to byte-level BPE, decode it again, and report digests of both."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_BPE))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+    return byte_bpe.encode(docs, ranks, decoded=True).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
