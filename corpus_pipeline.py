@@ -20,7 +20,7 @@ from hiermatch.llm.toxicity import mark_toxic
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier does not call toxic."""
-    return mark_toxic(docs, table(spark, data_dir, "labels")).where("not toxic").select(*docs.columns)
+    return mark_toxic(docs, table(spark, data_dir, "labels"), "__toxic").where("not __toxic").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

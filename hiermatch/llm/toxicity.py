@@ -55,7 +55,7 @@ def _sample(docs: DataFrame, ids: DataFrame, most: int) -> pa.Table:
             yield pa.record_batch({"features": pa.array([sorted(features(t.as_py())) for t in batch.column("text")],
                                                      pa.list_(pa.string()))})
 
-    rows = docs.join(F.broadcast(some), "doc_id", "left_semi").select("text")
+    rows = docs.join(F.broadcast(some), "doc_id", "left_semi").select("text").distinct()  # copies would make any word look telling
     return rows.mapInArrow(split, "features array<string>").toArrow()
 
 
@@ -84,7 +84,7 @@ def train(docs: DataFrame, confirmed: DataFrame, unlabelled: DataFrame, prior: f
     usable = (in_toxic + in_rest >= MIN_TEXTS) & (p >= 2 * u)  # at least twice as common in toxic texts
     rank = np.where(usable, (p - u) / spread, 0)
     chosen = np.argsort(-rank, kind="stable")[:max_features]
-    chosen = chosen[rank[chosen] > 2.5]  # standard errors apart
+    chosen = chosen[rank[chosen] > 3]  # standard errors apart
     names = words.dictionary.take(pa.array(chosen)).to_pylist()
     column = np.full(size, -1)
     column[chosen] = np.arange(len(chosen))
@@ -152,12 +152,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", "text_sha256", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def mark_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with all its rows and columns and a column ``toxic``: whether the score is 0.5 or more."""
+def mark_toxic(docs: DataFrame, labels: DataFrame, name: str = "toxic") -> DataFrame:
+    """``docs`` with all its rows and columns and a column ``name``: whether the score is 0.5 or more."""
     shipped = docs.sparkSession.sparkContext.broadcast(toxicity_model(docs, labels))
 
     @F.pandas_udf("boolean")
     def toxic(text: pd.Series) -> pd.Series:
         return text.fillna("").map(lambda t: shipped.value.score(t) >= 0.5).astype(bool)
 
-    return docs.withColumn("toxic", toxic("text"))
+    return docs.withColumn(name, toxic("text"))
