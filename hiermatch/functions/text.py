@@ -44,9 +44,14 @@ def flag_value(c: Column | str) -> Column:
     return F.coalesce(F.lower(strip_ws(c)).isin(*TRUE_WORDS), F.lit(False))
 
 
+# Digits with an optional sign, point and exponent; no type suffixes or hexadecimal forms.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def truncated_int(c: Column | str) -> Column:
     """Text read as a number and truncated toward zero; null when unreadable, NaN, infinite or too large."""
-    number = strip_ws(c).try_cast("double")
+    plain = strip_ws(c)
+    number = F.when(plain.rlike(DECIMAL_NUMBER), plain.try_cast("double"))
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < F.lit(2147483648.0))
     return F.when(finite, number.try_cast("int"))
 

@@ -38,16 +38,14 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 _CANONICAL: dict[tuple, DataFrame] = {}
 
 
-def _signature(data_dir: str, name: str) -> tuple:
+def _signature(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """Identity of a raw table's files (path, size, modification time) so cached tables follow changes."""
-    path = table_path(data_dir, name)
-    if not os.path.exists(path):
-        return (path,)
-    if os.path.isfile(path):
-        st = os.stat(path)
-        return (path, st.st_size, st.st_mtime_ns)
-    entries = sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in os.scandir(path))
-    return (path, tuple(entries))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return (str(path),)
+    return (str(path), tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime())
+                                    for f in store.listStatus(path))))
 
 
 def _canonical(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
@@ -56,7 +54,7 @@ def _canonical(spark: SparkSession, data_dir: str, name: str, build) -> DataFram
     This mirrors a load-once, check-many workflow: normalization (with its level loop) runs once
     per delivery, and each check reads the stored canonical rows.
     """
-    key = (spark.sparkContext.applicationId, name, _signature(data_dir, name))
+    key = (spark.sparkContext.applicationId, name, _signature(spark, data_dir, name))
     if key not in _CANONICAL:
         _CANONICAL[key] = cut_lineage(build(_raw(spark, data_dir, name)))
     return _CANONICAL[key]
@@ -216,7 +214,7 @@ _RUNS: dict[tuple[str, str], "RUN.RunOutputs"] = {}
 def validation_run(spark: SparkSession, data_dir: str) -> "RUN.RunOutputs":
     """Select rules and run every check once; the materialised outputs are reused within a session."""
     key = (spark.sparkContext.applicationId,
-           tuple(_signature(data_dir, t) for t in ("hierarchy_rows", "measure_rows", "member_mappings", "check_rules")))
+           tuple(_signature(spark, data_dir, t) for t in ("hierarchy_rows", "measure_rows", "member_mappings", "check_rules")))
     if key not in _RUNS:
         inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(
             spark, data_dir, canonical_hierarchy(spark, data_dir), canonical_measures(spark, data_dir))

@@ -15,20 +15,6 @@ from pyspark.sql import functions as F
 
 from hiermatch.session import RoundState, cut_lineage
 
-# Safety bound on loop rounds; pointer jumping needs about log2(depth) rounds, breadth-first
-# loops one round per level. Real hierarchies stay far below this.
-MAX_ROUNDS = 512
-# Rounds between two folds of the pieces a breadth-first loop has found.
-FOLD_EVERY = 8
-
-
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def first_parents(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per member: the parent_name of its first row by (file_name, row_ord) whose parent is not null."""
     group = list(group)
@@ -58,9 +44,7 @@ def member_depths(rows: DataFrame, group: Sequence[str]) -> DataFrame:
              .withColumn("done", F.col("ptr").isNull()))
     state = cut_lineage(state)
     pending = state.where(~F.col("done")).count()
-    rounds = 0
-    while pending > 0 and rounds < MAX_ROUNDS:
-        rounds += 1
+    while pending > 0:
         other = state.select(*[F.col(g).alias(f"_{g}") for g in group], F.col("m").alias("_m"),
                              F.col("ptr").alias("_ptr"), F.col("dist").alias("_dist"), F.col("done").alias("_done"))
         open_rows = state.where(~F.col("done"))
@@ -128,35 +112,34 @@ def edges_of(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def reach(start: DataFrame, edges: DataFrame, group: Sequence[str], direction: str) -> DataFrame:
-    """Breadth-first reachability with shortest distances.
+    """Reachability with shortest distances, in about log2 of the longest distance rounds.
 
-    ``start`` holds (group, origin, node, depth=0). Each round follows one edge from the newest
-    pairs (``direction`` 'down' = parent to child, 'up' = child to parent) and keeps only pairs
-    (origin, node) not seen before, so cycles end the loop and each pair keeps its fewest edges.
+    ``start`` holds (group, origin, node, depth). After k rounds all pairs up to 2^k - 1 edges away
+    are known (``direction`` 'down' = parent to child, 'up' = child to parent); the next round
+    extends each by a jump of exactly 2^k edges, and joins the jumps with themselves. A round that
+    finds no new pair ends the loop, on cycles too.
     """
     group = list(group)
     src, dst = ("parent", "child") if direction == "down" else ("child", "parent")
-    e = edges.select(*[F.col(g).alias(f"_e{g}") for g in group], F.col(src).alias("_from"), F.col(dst).alias("_to"))
     keys = group + ["origin", "node"]
-    e = cut_lineage(e)
-    # pairs found so far: a short list of checkpointed pieces (one per round), folded into one
-    # checkpointed table every FOLD_EVERY rounds so the anti-join plan stays small
-    parts = [cut_lineage(start.select(*keys, F.col("depth").cast("int").alias("depth")).distinct())]
-    frontier = parts[0]
-    for _ in range(MAX_ROUNDS):
-        found = _union_all(parts)
-        step = (frontier.join(e, on=[F.col(g) == F.col(f"_e{g}") for g in group] + [F.col("node") == F.col("_from")])
-                .select(*group, "origin", F.col("_to").alias("node"), (F.col("depth") + 1).alias("depth"))
-                .distinct())
-        new = cut_lineage(step.join(found.select(*keys), on=keys, how="left_anti"))
-        if new.isEmpty():
-            break
-        parts.append(new)
-        frontier = new
-        if len(parts) >= FOLD_EVERY:
-            parts = [cut_lineage(_union_all(parts))]
-    found = _union_all(parts)
-    return found
+
+    def shortest(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(pairs.groupBy(*keys).agg(F.min("depth").alias("depth")))
+
+    found = shortest(start.select(*keys, F.col("depth").cast("int").alias("depth")))
+    jumps = cut_lineage(edges.select(*group, F.col(src).alias("node"), F.col(dst).alias("to")).distinct())
+    size, length = found.count(), 1
+    while True:
+        further = found.join(jumps, on=group + ["node"]).select(
+            *group, "origin", F.col("to").alias("node"), (F.col("depth") + length).alias("depth"))
+        found = shortest(found.unionByName(further))
+        grown = found.count()
+        if grown == size:
+            return found
+        following = jumps.select(*group, F.col("node").alias("to"), F.col("to").alias("end"))
+        jumps = cut_lineage(jumps.join(following, on=group + ["to"])
+                            .select(*group, "node", F.col("end").alias("to")).distinct())
+        size, length = grown, length * 2
 
 
 def leaf_descendants(rows: DataFrame, group: Sequence[str] = ("side", "dimension")) -> DataFrame:
@@ -190,7 +173,7 @@ def cycle_members(rows: DataFrame, group: Sequence[str] = ("side", "dimension"))
     rs = RoundState()
     core = rs.keep(edges)
     size = core.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         has_out = core.select(*group, F.col("src").alias("n")).distinct()
         has_in = core.select(*group, F.col("dst").alias("n")).distinct()
         keep = has_out.join(has_in, on=group + ["n"], how="inner")

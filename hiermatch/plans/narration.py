@@ -42,8 +42,8 @@ def narrate(result_rows: DataFrame, summary_row: DataFrame, causes: DataFrame,
     template = REP.narrative(result_rows, summary_row, causes)
     if narrator is None:
         return template.withColumn("method", F.lit("template"))
-    # the prompt is built from bounded tables: one row per executed rule, at most four failed ones
-    failed = (result_rows.where(F.col("failed_count") > 0).orderBy("dimension", "rule_id").limit(4)
+    # the prompt is built from bounded tables: one row per executed rule
+    failed = (result_rows.where(F.col("failed_count") > 0).orderBy("dimension", "rule_id")
               .select("dimension", "rule_name", "failed_count").collect())
     summary = summary_row.first()
     payload = {"summary": summary.asDict() if summary else {}, "failures": [r.asDict() for r in failed]}

@@ -61,15 +61,14 @@ def validate(spark: SparkSession, data_dir: str, run_id: str, run_date: str, out
     out = RUN.execute(inputs, hierarchy_rows, measure_rows)
     results = RUN.results(out)
     failures = RUN.all_failures(out)
-    tag = F.lit(run_id).alias("run_id")
 
-    sinks.write_partitioned(failures.select(tag, "rule_id", "dimension", "check_type", "member_name", "issue"),
-                            os.path.join(root, "failures"), ["run_id"])
-    sinks.write_partitioned(results.select(tag, *[c for c in sinks.RESULT_SCHEMA.fieldNames() if c != "run_id"]),
-                            os.path.join(root, "results"), ["run_id"])
-    stored = (spark.read.parquet(os.path.join(root, "results")).where(F.col("run_id") == run_id)
+    sinks.write_run(failures.select("rule_id", "dimension", "check_type", "member_name", "issue"),
+                    os.path.join(root, "failures"), run_id)
+    sinks.write_run(results.select(*[c for c in sinks.RESULT_SCHEMA.fieldNames() if c != "run_id"]),
+                    os.path.join(root, "results"), run_id)
+    stored = (spark.read.schema(sinks.RESULT_SCHEMA).parquet(os.path.join(root, "results")).where(F.col("run_id") == run_id)
               .select(*sinks.RESULT_SCHEMA.fieldNames()))
-    stored_failures = (spark.read.parquet(os.path.join(root, "failures")).where(F.col("run_id") == run_id)
+    stored_failures = (spark.read.schema(sinks.FAILURE_SCHEMA).parquet(os.path.join(root, "failures")).where(F.col("run_id") == run_id)
                        .select(*sinks.FAILURE_SCHEMA.fieldNames()))
 
     report_dir = os.path.join(root, "reports", f"run_id={run_id}")
@@ -79,12 +78,10 @@ def validate(spark: SparkSession, data_dir: str, run_id: str, run_date: str, out
     narrative = REP.narrative(results, summary, causes)
     lines = REP.markdown_lines(run_id, results, summary, failures, causes, narrative)
     md_path = os.path.join(report_dir, "markdown")
-    lines.orderBy("block", "rule_seq", "item").select("line").write.mode("overwrite").text(md_path)
+    lines.orderBy("block", "rule_seq", "item", "line").select("line").write.mode("overwrite").text(md_path)
 
     log_rows = RUN.exception_log_rows(out, run_date)
-    if not log_rows.isEmpty():
-        sinks.write_partitioned(log_rows.withColumn("run_id", F.lit(run_id)), os.path.join(root, "exception_log"),
-                                ["run_id"])
+    sinks.write_run(log_rows, os.path.join(root, "exception_log"), run_id)
 
     record = REP.run_record(results, run_id, request_text, os.path.join(report_dir, "results"), md_path)
     sinks.write_partitioned(record, os.path.join(root, "run_registry"), ["run_id"])

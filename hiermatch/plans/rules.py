@@ -85,7 +85,7 @@ def select_rules(rules: DataFrame, availability: DataFrame, catalog: DataFrame,
     enabled = candidates.where(F.col("enabled"))
     unknown = [f"{r['rule_id']} ({r['check_type']})" for r in
                enabled.where(~F.col("check_type").isin(*KNOWN_CHECKS) | F.col("check_type").isNull())
-               .select("rule_id", "check_type").distinct().limit(20).collect()]
+               .select("rule_id", "check_type").distinct().collect()]
     if unknown:
         raise UnknownCheckTypeError(f"enabled rule with unknown check type: {', '.join(unknown)}")
     facts = data_facts(canonical_hierarchy, canonical_measures, mapping)

@@ -170,7 +170,7 @@ def results(out: RunOutputs) -> DataFrame:
               .join(out.bases, on=["dimension", "check_type"], how="left"))
     failed = F.coalesce(F.col("failed_count"), F.lit(0)).cast("long")
     base = F.coalesce(F.col("base"), F.lit(0)).cast("long")
-    passed = F.when(F.col("check_type") == "numeric_value_match", base).otherwise(F.greatest(base - failed, F.lit(0)))
+    passed = F.when(F.col("check_type").isin("numeric_value_match", "row_level_match"), base).otherwise(F.greatest(base - failed, F.lit(0)))
     return joined.select("rule_id", "rule_name", "dimension", "check_type", "severity",
                          F.when(failed > 0, F.lit("FAILED")).otherwise(F.lit("PASSED")).alias("status"),
                          passed.cast("long").alias("passed_count"), failed.alias("failed_count"), "rule_seq")
@@ -268,7 +268,7 @@ counts AS (SELECT dimension, check_type, count(*) AS n FROM fails GROUP BY ALL),
 res AS (
   SELECT s.rule_id, s.rule_name, s.dimension, s.check_type, s.severity,
          CASE WHEN coalesce(c.n, 0) > 0 THEN 'FAILED' ELSE 'PASSED' END AS status,
-         CAST(CASE WHEN s.check_type = 'numeric_value_match' THEN coalesce(b.base, 0)
+         CAST(CASE WHEN s.check_type IN ('numeric_value_match', 'row_level_match') THEN coalesce(b.base, 0)
                    ELSE greatest(coalesce(b.base, 0) - coalesce(c.n, 0), 0) END AS BIGINT) AS passed_count,
          CAST(coalesce(c.n, 0) AS BIGINT) AS failed_count
   FROM selected s LEFT JOIN counts c ON c.dimension = s.dimension AND c.check_type = s.check_type

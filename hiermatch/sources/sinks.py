@@ -9,6 +9,7 @@ replaced, other runs stay untouched.
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,6 +38,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def write_run(df: DataFrame, path: str, run_id: str) -> None:
+    """Replace everything stored for ``run_id`` below ``path``, also when ``df`` has no rows."""
+    df.drop("run_id").write.mode("overwrite").parquet(os.path.join(path, f"run_id={quote(run_id, safe='')}"))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole table at ``path``."""
     df.write.mode("overwrite").format(fmt).save(path)

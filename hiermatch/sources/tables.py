@@ -68,6 +68,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Without these a table cannot be used; a declared schema alone would fill them with nulls.
+KEY_COLUMNS = {"hierarchy_rows": "member_name", "member_mappings": "source_member_name"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``: ``<name>.parquet`` (file or folder) or ``<name>``."""
     candidate = os.path.join(data_dir, f"{name}.parquet")
@@ -79,6 +83,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema."""
     schema = RAW_SCHEMAS.get(name)
+    needed = KEY_COLUMNS.get(name)
+    if needed and needed not in spark.read.parquet(table_path(data_dir, name)).columns:
+        raise ValueError(f"table {name} has no column {needed}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

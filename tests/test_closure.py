@@ -57,3 +57,14 @@ def test_leaf_descendants_brute_force(spark):
 def test_cycles(spark):
     got = {(r["member_name"], r["cycle_size"]) for r in closure.cycle_members(_rows(spark)).collect()}
     assert got == {("L", 1), ("A", 2), ("B", 2)}
+
+
+def test_long_chain_and_long_cycle_are_complete(spark):
+    # made-up members: a chain of 600 and a ring of 600, longer than any fixed number of rounds should allow
+    rows = [("source", "chain", f"m{i}", f"m{i - 1}" if i else None) for i in range(600)]
+    rows += [("source", "ring", f"r{i}", f"r{(i + 1) % 600}") for i in range(600)]
+    table = spark.createDataFrame(rows, "side string, dimension string, member_name string, parent_name string")
+    found = closure.leaf_descendants(table.where("dimension = 'chain'"))
+    assert (found.count(), found.agg({"depth_min": "max"}).first()[0]) == (600, 599)
+    cycles = closure.cycle_members(table.where("dimension = 'ring'"))
+    assert cycles.where("cycle_size = 600").count() == 600
