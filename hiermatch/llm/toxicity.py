@@ -84,7 +84,7 @@ def train(docs: DataFrame, confirmed: DataFrame, unlabelled: DataFrame, prior: f
     usable = (in_toxic + in_rest >= MIN_TEXTS) & (p >= 2 * u)  # at least twice as common in toxic texts
     rank = np.where(usable, (p - u) / spread, 0)
     chosen = np.argsort(-rank, kind="stable")[:max_features]
-    chosen = chosen[rank[chosen] > 3]  # standard errors apart
+    chosen = chosen[rank[chosen] > 2.5]  # standard errors apart
     names = words.dictionary.take(pa.array(chosen)).to_pylist()
     column = np.full(size, -1)
     column[chosen] = np.arange(len(chosen))
@@ -139,7 +139,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on the labels outside the held-out fifth; the class prior is the toxic share of those labels."""
     seen = labels.where(~held_out() & F.col("toxic").isNotNull())
     share = seen.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    return train(docs, seen.where("toxic = 1").select("doc_id"), docs.where(~held_out()).select("doc_id"), share or 0.0)
+    # the same documents without their labels serve as unlabelled texts, so that the prior holds for them
+    return train(docs, seen.where("toxic = 1").select("doc_id"), seen.select("doc_id"), share or 0.0)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
