@@ -12,6 +12,7 @@ import re
 import tempfile
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -166,16 +167,16 @@ class BytePairs:
         return out
 
 
-_LOADED: dict[int, BytePairs] = {}
-
-
-def _loaded(rank_file: bytes) -> BytePairs:
-    """The process's own database; worker processes serve many tasks."""
-    key = hash(rank_file)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = BytePairs(rank_file)
-    return _LOADED[key]
+@contextmanager
+def _loaded(rank_file: bytes) -> Iterator[BytePairs]:
+    """A database for one task. Worker processes live on, so it is closed when the task ends."""
+    pairs = BytePairs(rank_file)
+    try:
+        yield pairs
+    finally:
+        pairs.db.close()
+        pairs.cache.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def _slices(batch: pa.RecordBatch, column: str, most_bytes: int = 3_000_000) -> Iterator[pa.RecordBatch]:
@@ -197,11 +198,11 @@ def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col:
     shipped = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _loaded(shipped.value)
-        for batch in batches:
-            for part in _slices(batch, "text"):
-                out = {"doc_id": part.column("doc_id"), "ids": pairs.encode(part.column("text").to_pylist())}
-                yield pa.record_batch(out | ({"decoded": pa.array(pairs.decode(out["ids"]), pa.binary())} if decoded else {}))
+        with _loaded(shipped.value) as pairs:
+            for batch in batches:
+                for part in _slices(batch, "text"):
+                    out = {"doc_id": part.column("doc_id"), "ids": pairs.encode(part.column("text").to_pylist())}
+                    yield pa.record_batch(out | ({"decoded": pa.array(pairs.decode(out["ids"]), pa.binary())} if decoded else {}))
 
     return rows.mapInArrow(coded, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>" + ", decoded binary" * decoded)
 
@@ -211,10 +212,10 @@ def decode(coded: DataFrame, rank_file: bytes) -> DataFrame:
     shipped = coded.sparkSession.sparkContext.broadcast(rank_file)
 
     def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _loaded(shipped.value)
-        for batch in batches:
-            for part in _slices(batch, "ids"):
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"),
-                                       "decoded": pa.array(pairs.decode(part.column("ids")), pa.binary())})
+        with _loaded(shipped.value) as pairs:
+            for batch in batches:
+                for part in _slices(batch, "ids"):
+                    yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"),
+                                           "decoded": pa.array(pairs.decode(part.column("ids")), pa.binary())})
 
     return coded.select("doc_id", "ids").mapInArrow(plain, f"doc_id {dict(coded.dtypes)['doc_id']}, ids array<int>, decoded binary")
