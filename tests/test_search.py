@@ -36,6 +36,15 @@ def test_small_request_blocks_give_the_same_answer(spark, small_dir, monkeypatch
     assert whole[["request_id", "rank", "document_id"]].equals(blocked[["request_id", "rank", "document_id"]])
 
 
+def test_zero_vectors_and_missing_ones(spark):
+    docs = spark.createDataFrame([("a", "all", [1.0, 0.0]), ("b", "all", [0.0, 0.0]), ("c", "account", [-1.0, 0.0]),
+                                  ("d", "all", None)], "document_id string, dimension string, embedding array<float>")
+    reqs = spark.createDataFrame([(1, "entity", 2, [2.0, 0.0]), (2, "account", 9, [0.0, 0.0]), (3, "entity", 1, None)],
+                                 "request_id bigint, dimension string, n_results int, embedding array<float>")
+    got = [(r.request_id, r.rank, r.document_id, r.score) for r in search.topk(docs, reqs).collect()]
+    assert sorted(got) == [(1, 1, "a", 1.0), (1, 2, "b", 0.0), (2, 1, "a", 0.0), (2, 2, "b", 0.0), (2, 3, "c", 0.0)]
+
+
 def test_approximate_recall(spark, small_dir):
     docs = jobs._raw(spark, small_dir, "context_docs")
     reqs = jobs._raw(spark, small_dir, "retrieval_requests")
