@@ -171,8 +171,7 @@ def check_rollup_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical measure rows as a plan, not a stored table: the dedupe shuffle then also serves
-    the per-key comparison (one shuffle of the largest table instead of two)."""
+    """Canonical measure rows as a plan, not a stored table: sums are taken as the rows leave the dedupe."""
     return normalize.normalize_measures(_raw(spark, data_dir, "measure_rows"))
 
 

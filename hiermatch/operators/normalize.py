@@ -148,30 +148,15 @@ def _nan_to_null(c: str):
     return F.when(~F.isnan(col), col) if c != "headcount" else col
 
 
-# Canonical measure columns every measure dataset keys on; the canonical rows are hash-partitioned
-# by them so the per-key comparison that follows needs no second shuffle.
-MEASURE_PARTITION_COLUMNS = ("dimension", "dataset_name", "entity", "cost_center", "period_end")
-
-
 def normalize_measures(raw: DataFrame) -> DataFrame:
     """Canonical measure rows: one per distinct raw row (loaded_at dropped afterwards).
 
-    The exact-row dedupe and the later per-key aggregation share one shuffle: rows are
-    hash-partitioned by canonical key columns that every dataset keys on, and the dedupe keys
-    include those columns (they are functions of the raw row, so the dedupe is unchanged), which
-    lets Spark reuse the partitioning for both steps.
+    The dedupe deals rows out by a hash of the whole row, so a cost centre that holds a large share of
+    all rows is spread over all tasks. Groupings by key that follow add up within each task first.
     """
-    raw_cols = list(raw.columns)
-    keyed = {"dimension": measure_dimension(), "dataset_name": strip_ws("dataset_name"),
-             "entity": clean_text("entity"), "cost_center": clean_text("cost_center")}
-    staged = raw.select(*raw_cols, *[expr.alias(f"_c_{name}") for name, expr in keyed.items()])
-    parts = [f"_c_{c}" if c != "period_end" else "period_end" for c in MEASURE_PARTITION_COLUMNS]
-    # the partition columns are functions of the raw row, so a distinct over all staged columns is
-    # the exact-row dedupe, and it stays a plain hash distinct on the existing partitioning
-    distinct = staged.repartition(*parts).dropDuplicates(staged.columns)
-    return distinct.select(
-        "side", F.col("_c_dimension").alias("dimension"), F.col("_c_dataset_name").alias("dataset_name"),
-        *[F.col(f"_c_{c}").alias(c) if c in keyed else clean_text(c).alias(c) for c in MEASURE_KEY_TEXT_COLUMNS],
+    return raw.distinct().select(
+        "side", measure_dimension().alias("dimension"), strip_ws("dataset_name").alias("dataset_name"),
+        *[clean_text(c).alias(c) for c in MEASURE_KEY_TEXT_COLUMNS],
         "period_end", *[_nan_to_null(c).alias(c) for c in MEASURE_VALUE_COLUMNS])
 
 

@@ -1,4 +1,4 @@
-"""Physical-plan properties that matter at scale: no all-pairs joins, one shuffle for measures."""
+"""Physical-plan properties that matter at scale: no all-pairs joins, measures summed before they shuffle."""
 
 import pytest
 
@@ -22,7 +22,8 @@ def test_no_all_pairs_join(spark, small_dir, name):
     assert not any(p in plan for p in ALL_PAIRS), plan
 
 
-def test_measure_dedupe_and_comparison_share_one_shuffle(spark, small_dir):
+def test_measures_are_spread_by_whole_rows_and_summed_before_the_shuffle(spark, small_dir):
     sums = NU.measure_key_sums(N.normalize_measures(read_table(spark, small_dir, "measure_rows")))
     plan = sums._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1, plan
+    assert "REPARTITION" not in plan, plan
+    assert plan.count("Exchange") == 2 and "partial_sum" in plan, plan
