@@ -29,25 +29,24 @@ TOKEN_PATTERN = r"[a-z0-9_]+"
 DOCUMENT_COLUMNS = ("document_id", "doc_type", "dimension", "content")
 
 
-def _bool_text(c: str) -> Column:
-    return F.when(F.col(c), F.lit("True")).otherwise(F.lit("False"))
+def _or_none(c: str) -> Column:
+    return F.coalesce(F.col(c).cast("string"), F.lit("none"))
 
 
 def hierarchy_documents(deduped: DataFrame) -> DataFrame:
     """One summary per (side, dimension) and one text per canonical member row."""
-    origin = F.initcap(F.col("side"))
     summary = (deduped.groupBy("side", "dimension").agg(F.count(F.lit(1)).alias("n"))
                .select(F.concat(F.col("side"), F.lit("-summary-"), F.col("dimension")).alias("document_id"),
                        F.lit("hierarchy_summary").alias("doc_type"), "dimension",
-                       F.concat(F.initcap(F.col("side")), F.lit(" "), F.col("dimension"),
-                                F.lit(" hierarchy contains "), F.col("n").cast("string"),
-                                F.lit(" normalized members.")).alias("content")))
+                       F.concat(F.lit("The "), F.col("dimension"), F.lit(" hierarchy of the "), F.col("side"),
+                                F.lit(" system has "), F.col("n").cast("string"), F.lit(" rows.")).alias("content")))
     members = deduped.select(
         F.concat_ws("-", F.col("side"), F.col("dimension"), F.col("sort_order").cast("string")).alias("document_id"),
         F.lit("hierarchy_member").alias("doc_type"), "dimension",
-        F.concat(origin, F.lit(" "), F.col("dimension"), F.lit(" hierarchy member "), F.col("member_name"),
-                 F.lit(" has parent "), F.coalesce(F.col("parent_name"), F.lit("ROOT")), F.lit(", level "),
-                 F.col("level").cast("string"), F.lit(", leaf flag "), _bool_text("leaf_flag"), F.lit(".")).alias("content"))
+        F.concat(F.col("member_name"), F.when(F.col("leaf_flag"), F.lit(" is a leaf ")).otherwise(F.lit(" is a group ")),
+                 F.coalesce(F.concat(F.lit("under "), F.col("parent_name")), F.lit("at the top")), F.lit(" of the "),
+                 F.col("side"), F.lit(" "), F.col("dimension"), F.lit(" hierarchy (level "),
+                 F.coalesce(F.col("level").cast("string"), F.lit("unknown")), F.lit(").")).alias("content"))
     return summary.unionByName(members)
 
 
@@ -55,10 +54,9 @@ def mapping_documents(mapping: DataFrame) -> DataFrame:
     return mapping.select(
         F.concat(F.lit("mapping-"), F.col("mapping_id").cast("string")).alias("document_id"),
         F.lit("mapping").alias("doc_type"), F.coalesce(F.col("dimension"), F.lit("all")).alias("dimension"),
-        F.concat(F.lit("Mapping record for "), F.coalesce(F.col("dimension"), F.lit("all")), F.lit(" member "),
-                 F.col("source_member_name"), F.lit(": target member "),
-                 F.coalesce(F.col("target_member_name"), F.lit("None")), F.lit(", status "), F.col("mapping_status"),
-                 F.lit(", rule "), F.col("mapping_rule"), F.lit(". Notes: "), F.coalesce(F.col("notes"), F.lit("None")))
+        F.concat(F.col("source_member_name"), F.lit(" becomes "), _or_none("target_member_name"), F.lit(" in the target ("),
+                 F.coalesce(F.col("dimension"), F.lit("all")), F.lit(" mapping, "), F.col("mapping_status"), F.lit(", by "),
+                 F.col("mapping_rule"), F.lit(")."), F.coalesce(F.concat(F.lit(" "), F.col("notes")), F.lit("")))
         .alias("content"))
 
 
@@ -67,11 +65,9 @@ def rule_documents(rules: DataFrame) -> DataFrame:
     return rules.select(
         F.concat(F.lit("rule-"), F.col("rule_id"), F.lit("-"), F.hex(row_hash)).alias("document_id"),
         F.lit("rule").alias("doc_type"), F.coalesce(F.col("dimension"), F.lit("all")).alias("dimension"),
-        F.concat(F.lit("Validation rule for "), F.coalesce(F.col("dimension"), F.lit("all")), F.lit(": "),
-                 F.coalesce(F.col("rule_name"), F.lit("None")), F.lit(". Check type "),
-                 F.coalesce(F.col("check_type"), F.lit("None")), F.lit(". Description: "),
-                 F.coalesce(F.col("description"), F.lit("None")), F.lit(". Business rationale: "),
-                 F.coalesce(F.col("business_rationale"), F.lit("None")), F.lit(".")).alias("content"))
+        F.concat_ws(" ", F.concat(F.lit("The rule "), _or_none("rule_name"), F.lit(" runs "), _or_none("check_type"),
+                                  F.lit(" on "), F.coalesce(F.col("dimension"), F.lit("all")), F.lit(" data.")),
+                    "description", "business_rationale").alias("content"))
 
 
 def note_documents(sections: DataFrame) -> DataFrame:
@@ -86,10 +82,9 @@ def exception_documents(prior: DataFrame) -> DataFrame:
     return prior.select(
         F.concat(F.lit("history-"), F.hex(row_hash)).alias("document_id"), F.lit("prior_exception").alias("doc_type"),
         "dimension",
-        F.concat(F.lit("Prior exception on "), F.coalesce(F.col("run_date").cast("string"), F.lit("None")),
-                 F.lit(" for "), F.col("dimension"), F.lit(": rule "), F.col("rule_name"), F.lit(", member "),
-                 F.col("member_name"), F.lit(", issue "), F.col("issue"), F.lit(". Likely root cause: "),
-                 F.coalesce(F.col("root_cause"), F.lit("None")), F.lit(".")).alias("content"))
+        F.concat(F.col("rule_name"), F.lit(" reported "), F.col("member_name"), F.lit(" ("), F.col("dimension"),
+                 F.lit(") on "), _or_none("run_date"), F.lit(": "), F.col("issue"), F.lit(". Cause: "),
+                 _or_none("root_cause"), F.lit(".")).alias("content"))
 
 
 def context_documents(deduped: DataFrame, mapping: DataFrame, rules: DataFrame, sections: DataFrame,

@@ -72,3 +72,16 @@ def test_narrative_uses_model_text_when_it_answers(spark, small_dir):
     assert template["method"] == "template" and "What Was Tested" in template["narrative"]
     modelled = jobs.llm_narrative(spark, small_dir, narrator=lambda prompt: "made-up model text").first()
     assert modelled["method"] == "model" and modelled["narrative"] == "made-up model text"
+
+
+def test_report_has_one_section_for_each_selected_rule(spark):
+    from hiermatch.plans import report
+
+    # made up for the test: one rule selected twice
+    rows = spark.createDataFrame([(n, "R1", "Parents", "account", "parent_existence", "high", "PASSED", 3, 0) for n in (1, 2)],
+                                 "rule_seq bigint, rule_id string, rule_name string, dimension string, check_type string, "
+                                 "severity string, status string, passed_count bigint, failed_count bigint")
+    summary = spark.sql("select 'PASSED' overall_status, 2 total_checks, 0 failed_checks, 0 failed_records")
+    none = spark.sql("select 1L rule_seq, '' member_name, '' issue").where("false")
+    lines = report.markdown_lines("r", rows, summary, none, report.root_causes(rows), report.narrative(rows)).toPandas()
+    assert (lines["line"] == "### Account - Parents").sum() == 2
