@@ -311,7 +311,7 @@ def measure_rollup_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_failures_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     out = validation_run(spark, data_dir)
-    numeric_rows = numeric.numeric_differences(canonical_measures(spark, data_dir))
+    numeric_rows = numeric.numeric_differences(canonical_measures(spark, data_dir), key_values=True)
     hierarchy_failures = RUN.all_failures(out).where(F.col("check_type") != "numeric_value_match")
     return C.explain_numeric_failures(numeric_rows, hierarchy_failures)
 

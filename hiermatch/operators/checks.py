@@ -332,19 +332,17 @@ def mapped_missing_members(canonical: DataFrame, mapping: DataFrame) -> DataFram
 def explain_numeric_failures(numeric_rows: DataFrame, hierarchy_failures: DataFrame) -> DataFrame:
     """Numeric difference rows whose key values name members with hierarchy failures.
 
-    Key values are read back from the row identifier ('key=value, ...'); each numeric row is
-    exploded into its values and equi-joined with the distinct failing (member, check type) pairs.
+    Each numeric row is exploded into its ``key_values`` and equi-joined with the distinct failing
+    (member, check type) pairs.
     """
     keys = ["dimension", "dataset_name", "row_identifier", "kind", "measure_column"]
-    values = (numeric_rows.select(*keys, F.explode(F.split("row_identifier", ", ")).alias("kv"))
-              .select(*keys, F.regexp_extract("kv", r"^[^=]*=(.*)$", 1).alias("member_name"),
-                      F.col("kv").contains("=").alias("is_kv"))
-              .where("is_kv").drop("is_kv"))
+    values = numeric_rows.select(*keys, F.explode("key_values").alias("member_name"))
     failing = hierarchy_failures.select("member_name", "check_type").distinct()
     matched = values.join(failing, on="member_name", how="inner")
     return (matched.groupBy(*keys)
             .agg(F.array_join(F.array_sort(F.collect_set("check_type")), ", ").alias("hierarchy_checks")))
 
+
 MAPPED_MISSING_MEMBERS_SQL = _canonical_sql(f"""
 tm AS (SELECT DISTINCT dimension, member_name FROM canonical WHERE side = 'target'),
 m AS (SELECT lower(trim(dimension, '{_ws()}')) AS dimension, trim(source_member_name, '{_ws()}') AS src,

@@ -83,8 +83,8 @@ def exception_documents(prior: DataFrame) -> DataFrame:
         F.concat(F.lit("history-"), F.hex(row_hash)).alias("document_id"), F.lit("prior_exception").alias("doc_type"),
         "dimension",
         F.concat(F.col("rule_name"), F.lit(" reported "), F.col("member_name"), F.lit(" ("), F.col("dimension"),
-                 F.lit(") on "), _or_none("run_date"), F.lit(": "), F.col("issue"), F.lit(". Cause: "),
-                 _or_none("root_cause"), F.lit(".")).alias("content"))
+                 F.lit(") on "), _or_none("run_date"), F.lit(": "), F.col("issue"), F.lit(" (cause: "),
+                 _or_none("root_cause"), F.lit(")")).alias("content"))
 
 
 def context_documents(deduped: DataFrame, mapping: DataFrame, rules: DataFrame, sections: DataFrame,

@@ -101,15 +101,20 @@ def _row_identifier(dtypes: dict[str, str]) -> Column:
     return expr.otherwise(identifier(ALL_KEYS, dtypes, F.col("dataset_name")))
 
 
-def numeric_differences(measures: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+def numeric_differences(measures: DataFrame, sums: DataFrame | None = None, key_values: bool = False) -> DataFrame:
     """Missing key rows, extra key rows and measure sums that differ by more than the tolerance.
 
     ``sums`` may pass in already computed ``measure_key_sums(measures)`` (shared with the cell summary).
+    With ``key_values``, a column of that name lists the key values that the row identifier is made of.
     """
     sums = measure_key_sums(measures) if sums is None else sums
     dtypes = dict(measures.dtypes)
     with_id = sums.withColumn("row_identifier", _row_identifier(dtypes))
-    return differences(with_id, ["dimension", "dataset_name"], _dataset_cells())
+    scope = ["dimension", "dataset_name"]
+    if key_values:
+        with_id = with_id.withColumn("key_values", F.array_compact(F.array(*[_key_text(k, dtypes[k]) for k in ALL_KEYS])))
+        scope.append("key_values")
+    return differences(with_id, scope, _dataset_cells())
 
 
 def differences(sums: DataFrame, scope: Sequence[str], cells: Column) -> DataFrame:

@@ -85,3 +85,18 @@ def test_report_has_one_section_for_each_selected_rule(spark):
     none = spark.sql("select 1L rule_seq, '' member_name, '' issue").where("false")
     lines = report.markdown_lines("r", rows, summary, none, report.root_causes(rows), report.narrative(rows)).toPandas()
     assert (lines["line"] == "### Account - Parents").sum() == 2
+
+
+def test_key_values_with_commas_are_matched_whole(spark):
+    from hiermatch.operators import checks, numeric
+
+    # made up for the test: an account name that contains the separator of row identifiers
+    measures = spark.sql("""
+        select side, 'account' dimension, 'gl_balances' dataset_name, 'E1' entity, null business_unit, null department,
+               'C1' cost_center, null employee_id, 'Rent, net' account_member, date'2025-01-31' period_end,
+               0L headcount, 0D fte, 0D salary, 0D bonus_target, amount
+        from values ('source', 5D), ('target', 6D) as t(side, amount)""")
+    failures = spark.createDataFrame([("Rent, net", "parent_mismatch"), ("net", "leaf_flag_consistency")],
+                                     "member_name string, check_type string")
+    found = checks.explain_numeric_failures(numeric.numeric_differences(measures, key_values=True), failures).collect()
+    assert [(r.measure_column, r.hierarchy_checks) for r in found] == [("amount", "parent_mismatch")]
