@@ -2,17 +2,21 @@
 
 The patterns label credentials. From a bounded sample of them a probabilistic automaton is inferred for
 every kind: a prefix tree of character classes, whose states are merged while their outgoing frequencies
-are statistically compatible. A second automaton is inferred from ordinary long words. Every other long
-word of every text is then scored, and reported where a credential format explains it much better.
+are statistically compatible. A second automaton is inferred from ordinary words: those that several
+different texts share, which credentials don't, however many there are. Every other word with letters and digits
+is then scored, and reported where a credential format explains it much better.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +28,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
+ASSIGNED = ("passw", "secret", "token", "apikey", "api_key")  # one of them is in every assignment
 SAMPLE = 300
+ORDINARY_TEXTS = 3  # different texts that share an ordinary word
 CONFIDENCE = 0.05
 MIN_MARGIN = 0.5  # natural logarithm of the likelihood ratio, per character
 
@@ -34,25 +41,25 @@ _SPAN = "struct<kind:int,start:int,stop:int,value:string>"
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
     """``kind, start, stop, value`` of the fixed patterns; offsets in code points, the stop is exclusive."""
-    spans = [(0, m.start(), m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    low = text.lower()
+    spans = [(0, m.start(), m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6] if any(a in low for a in ASSIGNED) else []
     spans += [(1, m.start(), m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(2, m.start(), m.end(), m[0]) for m in HEX.finditer(text)]
     return sorted(spans, key=lambda s: (s[1], s[0], s[2]))
 
 
-def other_spans(text: str, found: list[tuple]) -> list[tuple[int, int, int, str]]:
-    """Long words that no pattern has found."""
-    out = []
-    for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < stop for _, start, stop, _ in found):
-            out.append((3, m.start(), m.end(), m[0]))
-    return out
+_CLASSES = str.maketrans({c: "0" if c.isdigit() else "a" if c in "abcdef" else "z" if c.islower() else
+                          "A" if c in "ABCDEF" else "Z" for c in string.digits + string.ascii_letters})
+
+
+def mixed_words(text: str) -> set[str]:
+    """Words with letters and digits: letters alone are prose, digits alone are numbers as those of phones."""
+    return {w for w in CANDIDATE.findall(text) if not w.isalpha() and DIGIT.search(w) and LETTER.search(w)}
 
 
 def classes(value: str) -> str:
     """Character classes: digits, letters that hex numbers use, other letters (by case), signs as they are."""
-    return "".join("0" if c.isdigit() else "a" if c in "abcdef" else "z" if c.islower() else
-                   "A" if c in "ABCDEF" else "Z" if c.isupper() else c for c in value)
+    return value.translate(_CLASSES)
 
 
 class Automaton:
@@ -119,24 +126,87 @@ class Automaton:
                 self.next[parent][symbol] = match
                 self._fold(match, child)
         self.total = [sum(c.values()) for c in self.count]
+        # rows of the tables are states, the last one stands for none; columns are symbols
+        at = {state: k for k, state in enumerate(kept)}
+        self.step = np.full((len(kept) + 1, 128), len(kept), np.int32)
+        self.log = np.full((len(kept) + 1, 128), math.log(0.1 / 7.0))
+        for state, k in at.items():
+            total = self.total[state]
+            self.log[k] = math.log(0.1 / (total + 7.0))
+            for symbol, n in self.count[state].items():
+                self.log[k, ord(symbol)] = math.log((n + 0.1) / (total + 7.0))
+            for symbol, following in self.next[state].items():
+                self.step[k, ord(symbol)] = at[following]
+        del self.next, self.count
 
     def log_likelihood(self, sample: str) -> float:
-        """Natural logarithm of the probability of ``sample``, smoothed for symbols not seen in a state."""
-        state, total = 0, 0.0
-        for symbol in sample + "\n":
-            n = self.total[state] if state is not None else 0
-            seen = self.count[state].get(symbol, 0) if n else 0
-            total += math.log((seen + 0.1) / (n + 7.0))
-            state = self.next[state].get(symbol) if n else None
-        return total
-
-
-def _is_secret(value: str, formats: list[Automaton], plain: Automaton | None) -> bool:
-    form = classes(value)
-    if not formats or not any(c.isdigit() for c in value) or not any(c.isalpha() for c in value):
-        return False
-    other = plain.log_likelihood(form) if plain else -2.0 * len(form)
-    return (max(f.log_likelihood(form) for f in formats) - other) / len(form) >= MIN_MARGIN
+        return float(self.log_likelihoods([sample])[0])
+
+    def log_likelihoods(self, samples: list[str]) -> np.ndarray:
+        """Natural logarithm of the probability of each sample, smoothed for symbols not seen in a state."""
+        data = np.frombuffer("".join(s + "\n" for s in samples).encode("ascii"), np.uint8)
+        size = np.array([len(s) + 1 for s in samples], np.int64)
+        order = np.argsort(-size, kind="stable")
+        start, size = (np.cumsum(size) - size)[order], size[order]
+        state, total = np.zeros(len(size), np.int32), np.zeros(len(size))
+        n = len(size)
+        for k in range(size[0] if n else 0):  # the k-th symbol of all samples that have one
+            while size[n - 1] <= k:
+                n = int(np.searchsorted(-size, -k, side="left"))
+            symbol = data[start[:n] + k]
+            total[:n] += self.log[state[:n], symbol]
+            state[:n] = self.step[state[:n], symbol]
+        out = np.empty(len(total))
+        out[order] = total
+        return out
+
+
+def secret_words(words: set[str], formats: list[Automaton], plain: Automaton | None) -> set[str]:
+    """The words that a credential format explains much better than ordinary words do."""
+    if not formats or not words:
+        return set()
+    words = list(words)
+    forms = [classes(w) for w in words]
+    size = np.array([len(f) for f in forms])
+    other = plain.log_likelihoods(forms) if plain else -2.0 * size
+    best = np.max([f.log_likelihoods(forms) for f in formats], axis=0)
+    return {words[k] for k in np.flatnonzero((best - other) / size >= MIN_MARGIN)}
+
+
+def other_spans(text: str, found: list[tuple], words: set[str]) -> list[tuple[int, int, int, str]]:
+    """Where ``words`` stand and no pattern has found anything."""
+    return [(3, m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
+            if m[0] in words and not any(start < m.end() and m.start() < stop for _, start, stop, _ in found)]
+
+
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: what the patterns find and the other mixed words (kind 3), with a bit for each text that holds them.
+
+    Equal texts have the same bit; different ones share one of 63 now and then, so bits count too few texts.
+    """
+    for batch in batches:
+        seen: list[dict[str, int]] = [{} for _ in KINDS]
+        for text in (t.as_py() for t in batch.column("text")):
+            bit, words = 1 << zlib.crc32(text.encode("utf-8", "surrogatepass")) % 63, seen[3]
+            found, mixed = pattern_spans(text), mixed_words(text)
+            for _, _, _, word in other_spans(text, found, mixed) if mixed else []:
+                words[word] = words.get(word, 0) | bit
+            for kind, _, _, value in found:
+                seen[kind][value] = 0
+        for kind, values in enumerate(seen):
+            yield pa.record_batch({"kind": pa.array([kind] * len(values), pa.int32()), "value": pa.array(values, pa.string()),
+                                   "texts": pa.array(values.values(), pa.int64())})
+
+
+def learn(rows: DataFrame, sample: int) -> tuple[list[Automaton], Automaton | None]:
+    """Automata of the credential formats and of ordinary words in ``rows`` (doc_id, text)."""
+    values = stored(rows.mapInArrow(_values, "kind int, value string, texts bigint").where("length(value) <= 200").groupBy("kind", "value")
+                    .agg(F.bit_or("texts").alias("texts")).where((F.col("kind") < 3) | (F.bit_count("texts") >= ORDINARY_TEXTS)))
+    learned: list[list[str]] = []
+    for kind in range(4):
+        some = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample)
+        learned.append([classes(r.value) for r in some.collect()])
+    return [Automaton(x) for x in learned[:3] if len(x) >= 10], Automaton(learned[3]) if len(learned[3]) >= 10 else None
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
@@ -147,30 +217,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     words. Null texts count as empty; documents without a secret have no spans. An empty table gives no rows.
     """
     rows = texts(docs, id_col, text_col)
-    id_type = dict(rows.dtypes)["doc_id"]
+    shipped = docs.sparkSession.sparkContext.broadcast(learn(rows, sample))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct({"kind": pa.int32(), "start": pa.int32(), "stop": pa.int32(), "value": pa.string()}))
         as_rows = lambda spans: [dict(zip(("kind", "start", "stop", "value"), s)) for s in spans]
         for batch in batches:
-            found = [(text, pattern_spans(text)) for text in (t.as_py() for t in batch.column("text"))]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.array([as_rows(s + other_spans(t, s)) for t, s in found], kind)})
-
-    found = stored(rows.mapInArrow(scan, f"doc_id {id_type}, spans array<{_SPAN}>"))
-    values = found.select(F.explode("spans").alias("s")).select("s.kind", "s.value").where("length(value) <= 200").distinct()
-    learned: list[list[str]] = []
-    for kind in range(4):
-        some = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample)
-        learned.append([classes(r.value) for r in some.collect()])
-    formats = [Automaton(x) for x in learned[:3] if len(x) >= 10]
-    plain = Automaton(learned[3]) if len(learned[3]) >= 10 else None
-    shipped = docs.sparkSession.sparkContext.broadcast((formats, plain))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        formats, plain = shipped.value
-        for batch in batches:
-            kept = [sorted((s for s in spans if s["kind"] < 3 or _is_secret(s["value"], formats, plain)),
-                           key=lambda s: (s["start"], s["kind"])) for spans in batch.column("spans").to_pylist()]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.array(kept, batch.column("spans").type)})
+            found = [(text, pattern_spans(text), mixed_words(text)) for text in (t.as_py() for t in batch.column("text"))]
+            secret = secret_words(set().union(*(words for _, _, words in found)), *shipped.value)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.array(
+                [as_rows(s if secret.isdisjoint(w) else sorted(s + other_spans(t, s, secret), key=lambda x: (x[1], x[0])))
+                 for t, s, w in found], kind)})
 
-    return found.mapInArrow(judge, f"doc_id {id_type}, spans array<{_SPAN}>")
+    return rows.mapInArrow(scan, f"doc_id {dict(rows.dtypes)['doc_id']}, spans array<{_SPAN}>")

@@ -163,6 +163,16 @@ def test_secrets(spark):
     assert found[103] == [(2, "ab12" * 6)] and [k for k, _ in found[0]] == [0, 2]
 
 
+@pytest.mark.parametrize("size", [9, 24])
+def test_many_unlabelled_keys_of_one_format(spark, size):
+    # made-up credentials: a few stand behind a name, most don't
+    keys = ["k9" + "".join(random.choices("0123456789bcdfghjkmnpqrstvwxyz", k=size)) for _ in range(640)]
+    rows = [(k, f"{'api_key=' if k < 40 else 'with '}{key} for release{k % 20:02d} and utf-8-{'text' * 4}") for k, key in enumerate(keys)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    right = sum([(s.kind, s.value) for s in r.spans] == [(0 if r.doc_id < 40 else 3, keys[r.doc_id])] for r in found)
+    assert len(found) == len(keys) and right >= 0.95 * len(keys)
+
+
 def test_automaton_prefers_its_own_format():
     own = secrets.Automaton([secrets.classes(f"key-{random.randrange(10**12):012d}") for _ in range(200)])
     score = lambda v: own.log_likelihood(secrets.classes(v))
