@@ -38,7 +38,8 @@ def read_tokenizer(path: str) -> str:
 class WordEncoder:
     """A tokenizer that drops white space and lowers case, asked once for each distinct word.
 
-    No token of such a tokenizer crosses white space, so a text's ids are those of its words in a row.
+    No token of such a tokenizer crosses white space, so a text's ids are those of its words in a row. Words
+    reach it as they are: it composes characters before it lowers case, and J with a caron has no composed form.
     """
 
     def __init__(self, definition: str):
@@ -49,7 +50,7 @@ class WordEncoder:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``width`` bytes."""
-        split = [t.encode().lower().split() for t in texts]  # on bytes: A-Z and ASCII white space only
+        split = [t.encode().split() for t in texts]  # on bytes: ASCII white space only
         fresh = list({w for words in split for w in words if w not in self.known})
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known, fresh = {}, list({w for words in split for w in words})

@@ -21,7 +21,8 @@ SENTENCE = " ".join(random.choices(WORDS, k=60))
 LONG = " ".join(random.choices(WORDS, k=5000))
 # empty and null texts, copies, one repeated row, shared passages, a very long text, other white space
 TEXTS = [None, "", "one two", "one two", SENTENCE, SENTENCE + " end", "start\n" + SENTENCE, LONG, LONG + " x",
-         LONG[3000:6000], "ab" * 300, "a b 　 c\x1cd  e", "Größe é 日本語" * 20]
+         LONG[3000:6000], "ab" * 300, "a b 　 c\x1cd  e", "Größe é 日本語" * 20,
+         "J\u030cH\u0331 j\u030c ONE One"]
 ROWS = [(i, t) for i, t in enumerate(TEXTS)] + [(4, SENTENCE)]
 
 
