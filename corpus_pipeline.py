@@ -31,7 +31,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     groups = simhash_groups(docs, shingle_words=3, max_distance=3)
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_sha256")).alias("first"))
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_sha256")).alias("first"))
     return rows_to_keep(docs, first.select("first.*"))
 
 

@@ -165,12 +165,13 @@ def near_links(bits: DataFrame, max_distance: int) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, text_sha256, fingerprint, component_id``.
+    """One row per document: ``doc_id, text_sha256, fingerprint, component_id, root``.
 
     ``component_id`` is the smallest id among all documents that can be reached over links of at most
-    ``max_distance`` (0 to 4) bits. Texts with fewer words than a shingle are one shingle; texts without
-    words, null ones included, have fingerprint zero and are linked like any other. Repeated rows give
-    repeated rows. An empty table gives no rows.
+    ``max_distance`` (0 to 4) bits. Where ids are null or given twice, groups can share it; ``root``, one of
+    the group's fingerprints as a signed number, is its own. Texts with fewer words than a shingle are one
+    shingle; texts without words, null ones included, have fingerprint zero and are linked like any other.
+    Repeated rows give repeated rows. An empty table gives no rows.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance is 0 to 4")
@@ -180,6 +181,6 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     rooted = classes.join(reached.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    final = rooted.join(named, "root").select("bits", "component_id")
+    final = rooted.join(named, "root").select("bits", "component_id", "root")
     return marked.join(final, "bits").select(
-        "doc_id", "text_sha256", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "text_sha256", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "root")

@@ -188,6 +188,13 @@ def test_toxicity_on_held_out_labels(spark, small_dir):
     assert found[found.predicted == 1].toxic.mean() > 0.9
 
 
+def test_different_texts_stay_where_ids_are_null_or_given_twice(spark, small_dir):
+    texts = [" ".join(random.choices(WORDS, k=50)) for _ in range(5)]
+    rows = spark.createDataFrame(list(zip([None, None, None, 7, 7], texts)) + [(8, texts[4])], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, rows, small_dir).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_pipeline_stages_keep_columns(spark, docs, small_dir):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
