@@ -1,10 +1,10 @@
-"""Repeated byte strings, by sorting sampled suffixes and merging the others into them.
+"""Repeated byte strings, by comparing hashes of the windows around sampled places.
 
-A difference cover samples text positions so that any two suffixes meet a sample at the same distance.
-Here content chooses the samples (see ``anchors``): equal strings of the full length hold a sample at the
-same distance from their start. That leaves a few samples per hundred bytes, of which only those that
-occur twice go on. Equal surroundings of samples are counted once, before they are shuffled; then the
-suffixes between samples are ordered, for one distance to the sample at a time, and neighbours compared.
+Content chooses the samples (see ``anchors``): equal strings of the full length hold a sample at the same
+distance from their start. That leaves a few samples per hundred bytes, of which only those that occur
+twice go on. Equal surroundings of samples are counted once, before they are shuffled. Then, for one
+distance to the sample at a time, the windows that start there are hashed to 64 bits and the hashes sorted;
+equal neighbours are repeats. All surroundings of one sampled run of bytes are compared in one task.
 """
 
 from __future__ import annotations
