@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiermatch.llm import byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, secrets, simhash, token_files, toxicity, word_paths
+from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, secrets, simhash, token_files, toxicity,
+                           whitening, word_paths)
 from hiermatch.llm.tables import new_folder, table
 
 BYTE_BPE, WORD_BPE, CHAT_BPE = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -112,3 +113,12 @@ def chat_digests(spark: SparkSession, conversations: DataFrame) -> DataFrame:
 
     return formatted.mapInArrow(read, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
                                       "loss_sha256 string, formatted_chars bigint")
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every usable embedding, one row for each component."""
+    found = whitening.whitened_embeddings(table(spark, data_dir, "embeddings"), components=4)
+    return found.select("vec_id", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "explained", "identity_error",
+                        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")
