@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, secrets, simhash, token_files, toxicity,
-                           whitening, word_paths)
+from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, secrets, sharding, simhash, token_files,
+                           toxicity, whitening, word_paths)
 from hiermatch.llm.tables import new_folder, table
 
 BYTE_BPE, WORD_BPE, CHAT_BPE = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -122,3 +122,11 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
         F.get("explained", F.col("at")).alias("explained"), "identity_error")
+
+
+def rebalanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal size in bytes, grown from 12 with the fewest bytes moved."""
+    old = sharding.deal_out(table(spark, data_dir, "documents"), new_folder(spark, "shards"), 12)
+    found = sharding.reshard(old, new_folder(spark, "moved-shards"), [1] * 16)
+    return found.select("document.doc_id", "size", F.crc32(F.coalesce("document.text", F.lit(""))).alias("text_crc32"),
+                        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
