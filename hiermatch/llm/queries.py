@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, secrets, sharding, simhash, token_files,
-                           toxicity, whitening, word_paths)
+from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, prefix_trie, secrets, sharding, simhash,
+                           token_files, toxicity, whitening, word_paths)
 from hiermatch.llm.tables import new_folder, table
 
 BYTE_BPE, WORD_BPE, CHAT_BPE = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -130,3 +131,46 @@ def rebalanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     found = sharding.reshard(old, new_folder(spark, "moved-shards"), [1] * 16)
     return found.select("document.doc_id", "size", F.crc32(F.coalesce("document.text", F.lit(""))).alias("text_crc32"),
                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _id_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        runs = [(*node, [r[2] for r in run]) for node, run in groupby(rows, key=lambda r: r[:2])]
+        yield pa.RecordBatch.from_pylist(
+            [{"conv_id": c, "depth": d, "first": ids[0], "ids": ",".join(map(str, ids))} for c, d, ids in runs],
+            schema=pa.schema({"conv_id": pa.int64(), "depth": pa.int64(), "first": pa.int64(), "ids": pa.string()}))
+
+
+def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    node, state = None, None
+    digest = lambda: pa.record_batch({"conv_id": [node[0]], "depth": [node[1]], "ends_sha256": [state.hexdigest()]})
+    for batch in batches:
+        done = []
+        for row in batch.to_pylist():
+            if node == (row["conv_id"], row["depth"]):
+                state.update(b",")
+            else:
+                done += [digest()] if node else []
+                node, state = (row["conv_id"], row["depth"]), hashlib.sha256()
+            state.update(row["ids"].encode())
+        if done:
+            yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+    if node:
+        yield digest()
+
+
+def trie_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """The nodes of a prefix tree, each with a digest of the ids that end there, in ascending order.
+
+    Ids are sorted and joined to texts over all partitions; only those texts, not rows, pass through one task for a
+    node, one batch at a time.
+    """
+    key = ["conv_id", "depth"]
+    parts = int(ends.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = (ends.select(*key, "member").repartitionByRange(parts, *key, "member").sortWithinPartitions(*key, "member")
+             .mapInArrow(_id_lists, "conv_id bigint, depth bigint, first bigint, ids string"))
+    digests = lists.repartition(*key).sortWithinPartitions(*key, "first").mapInArrow(
+        _list_digests, "conv_id bigint, depth bigint, ends_sha256 string")
+    return nodes.withColumnRenamed("saved", "saved_tokens").join(digests, key, "left").na.fill(
+        {"ends_sha256": hashlib.sha256().hexdigest()})
