@@ -33,7 +33,7 @@ def deal_out(docs: DataFrame, folder: str, shards: int, id_col: str = "doc_id",
     order = Window.partitionBy("shard", "block").orderBy("mixed")
     dealt = docs.select(F.struct("*").alias("document")).withColumn("mixed", mixed).withColumns({
         "shard": F.pmod("mixed", F.lit(shards)).cast("int"),
-        "block": F.pmod(F.floor(F.col("mixed") / shards), F.lit(blocks)).cast("int"),
+        "block": F.pmod(F.shiftright("mixed", 32), F.lit(blocks)).cast("int"),
         "size": F.coalesce(F.octet_length(f"document.{text_col}"), F.lit(0)).cast("bigint") + 1})
     dealt = dealt.withColumn("pos", F.row_number().over(order) - 1).drop("mixed")
     dealt.write.partitionBy("shard", "block").parquet(folder)

@@ -32,7 +32,11 @@ def test_resharding(spark, shares, near):
     rows = [(k if k % 9 else None, t, "s", k, "y") for k, t in enumerate(texts)] + [(1, "", "s", 1, "y")] * 3
     docs = spark.createDataFrame(rows, SCHEMA)
     old = deal_out(docs, new_folder(spark, "shards"), 4)
-    found = reshard(old, new_folder(spark, "moved"), shares).cache()
+    assert old.select("shard", "block").distinct().count() == 4 * 8  # several files to a shard, most of them never rewritten
+    moved_folder = new_folder(spark, "moved")
+    found = reshard(old, moved_folder, shares).cache()
+    if len(shares) == 6:
+        assert spark.read.parquet(moved_folder).count() < 0.6 * len(rows)
     assert found.select("document.*").exceptAll(docs).isEmpty() and found.count() == len(rows)
 
     shards = defaultdict(list)
