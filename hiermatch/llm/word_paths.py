@@ -31,8 +31,9 @@ def word_hashes(text: str) -> np.ndarray:
     if len(_HASHES) > 500_000:
         _HASHES.clear()
     words = text.encode("utf-8", "surrogatepass").split()  # bytes split at ASCII white space only
-    for word in set(words) - _HASHES.keys():
-        _HASHES[word] = xxhash.xxh3_64_intdigest(word)
+    for word in set(words):
+        if word not in _HASHES:
+            _HASHES[word] = xxhash.xxh3_64_intdigest(word)
     return np.array([_HASHES[w] for w in words], np.uint64)
 
 
