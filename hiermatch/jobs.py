@@ -19,6 +19,7 @@ from hiermatch.operators import evaluate as EV
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as LAYOUT
 from hiermatch.operators import search as SEARCH
+from hiermatch.plans import delivery as DELIVERY
 from hiermatch.plans import narration as NARR
 from hiermatch.plans import pipelines as PIPE
 from hiermatch.plans import report as REP
@@ -27,6 +28,7 @@ from hiermatch.plans import run as RUN
 from hiermatch.plans import scenarios as SCEN
 from hiermatch.session import cut_lineage
 from hiermatch.sources import sinks
+from hiermatch.sources.files import delivered_lines
 from hiermatch.sources.tables import read_table, table_path
 from hiermatch.streaming import appended as STREAM
 
@@ -250,8 +252,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return RUN.summary(_results(spark, data_dir))
 
 
-def exception_log_rows(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return RUN.exception_log_rows(validation_run(spark, data_dir), run_date)
+def exception_log_rows(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE, run_id: str = DEFAULT_RUN_ID,
+                       out_dir: str | None = None) -> DataFrame:
+    """Append the run's failures to the exception log and return them; a rerun replaces the rows of its run id."""
+    rows = RUN.exception_log_rows(validation_run(spark, data_dir), run_date)
+    if not rows.isEmpty():
+        sinks.write_run(rows, os.path.join(sinks.output_root(spark, out_dir), "exception_log"), run_id)
+    return rows
 
 
 def root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,21 +338,27 @@ def exception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_recurring_failures(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    current = exception_log_rows(spark, data_dir, run_date)
+    current = RUN.exception_log_rows(validation_run(spark, data_dir), run_date)
     return H.new_vs_recurring(current, prior_exceptions(spark, data_dir), run_date)
 
 
-def run_registry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.registry_latest(_raw(spark, data_dir, "run_registry"))
 
 
+def run_registry_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge every saved run record into the registry of this data folder, the latest save of each run id, and return it."""
+    path = sinks.folder_for(spark, data_dir, "registry", out_dir)
+    return sinks.merge_into(_latest_runs(spark, data_dir), path, H.registry_latest)
+
+
 def run_registry_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.registry_count(run_registry_latest(spark, data_dir))
+    return H.registry_count(_latest_runs(spark, data_dir))
 
 
 def run_report_lookup(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Report paths of ``run_id``; without one, of the registry's smallest run_id."""
-    latest = run_registry_latest(spark, data_dir)
+    latest = _latest_runs(spark, data_dir)
     if run_id is None:
         first = latest.agg(F.min("run_id").alias("_rid"))
         return (latest.join(first, latest["run_id"] == first["_rid"], "inner")
@@ -354,7 +367,7 @@ def run_report_lookup(spark: SparkSession, data_dir: str, run_id: str | None = N
 
 
 def requested_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RULES.requested_dimensions(run_registry_latest(spark, data_dir), available_dimensions(spark, data_dir))
+    return RULES.requested_dimensions(_latest_runs(spark, data_dir), available_dimensions(spark, data_dir))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -516,3 +529,29 @@ def llm_narrative(spark: SparkSession, data_dir: str, narrator=None) -> DataFram
 
 def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return SEARCH.topk_approx(_raw(spark, data_dir, "context_docs"), _raw(spark, data_dir, "retrieval_requests"))
+
+
+# ---------------------------------------------------------------- delivery folders
+
+def _delivered_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _canonical(spark, data_dir, "delivered_rows", DELIVERY.hierarchy_of)
+
+
+def scan_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every delivered workbook, routed to a dataset type by its file name."""
+    return delivered_lines(_raw(spark, data_dir, "delivered_rows"))
+
+
+def ingest_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Canonical hierarchies of all delivered workbooks, stored and read back."""
+    return DELIVERY.ingest_hierarchy(_raw(spark, data_dir, "delivered_rows"), _delivered_hierarchy(spark, data_dir), out_dir)
+
+
+def ingest_mappings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Canonical mappings of all delivered workbooks, stored and read back."""
+    return DELIVERY.ingest_mappings(_raw(spark, data_dir, "delivered_rows"), _delivered_hierarchy(spark, data_dir), out_dir)
+
+
+def validate_delivery(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, out_dir: str | None = None) -> DataFrame:
+    """Ingest a delivery and report the result of each rule on it."""
+    return DELIVERY.validate(_raw(spark, data_dir, "delivered_rows"), _delivered_hierarchy(spark, data_dir), run_id, out_dir)

@@ -8,7 +8,9 @@ replaced, other runs stay untouched.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,12 @@ def output_root(spark: SparkSession, explicit: str | None = None) -> str:
     return os.path.join(shared.replace("file:", ""), "hiermatch-output")
 
 
+def folder_for(spark: SparkSession, data_dir: str, purpose: str, out_dir: str | None = None) -> str:
+    """A folder below the outputs that belongs to ``data_dir``, for tables that are carried on from run to run."""
+    key = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark, out_dir), purpose, key)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -48,6 +56,36 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def _versions(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The newest complete version below ``path`` and the newest of all; 0 when there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath() for f in store.listStatus(folder)] if store.exists(folder) else []
+    numbers = {int(n.getName()[1:]): n for n in names if n.getName()[:1] == "v" and n.getName()[1:].isdigit()}
+    # Spark adds this file last, when all others are in place
+    complete = [k for k, n in numbers.items() if store.exists(spark._jvm.org.apache.hadoop.fs.Path(n, "_SUCCESS"))]
+    return max(complete, default=0), max(numbers, default=0)
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that ``merge_into`` keeps at ``path``; empty before the first merge."""
+    current, _ = _versions(spark, path)
+    return spark.read.schema(schema).parquet(os.path.join(path, f"v{current}")) if current else spark.createDataFrame([], schema)
+
+
+def merge_into(rows: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``rows`` into the table at ``path`` and return the new table.
+
+    ``merge`` says which of the old and new rows together stay, such as the latest of each key; merging the same rows
+    again then changes nothing. Each merge writes a version of its own, which counts once it is complete: readers see
+    the old table until then, also after a stop midway. Older versions are left for the owner of the folder to remove.
+    """
+    spark = rows.sparkSession
+    _, newest = _versions(spark, path)
+    merge(read_merged(spark, path, rows.schema).unionByName(rows)).write.parquet(os.path.join(path, f"v{newest + 1}"))
+    return read_merged(spark, path, rows.schema)
+
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("rule_id", T.StringType()),
     T.StructField("rule_name", T.StringType()), T.StructField("dimension", T.StringType()),

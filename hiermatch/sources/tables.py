@@ -65,6 +65,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("run_id", S), ("dimension", S), ("query_text", S), ("n_results", I),
         ("embedding", T.ArrayType(T.FloatType()))),
     "eval_items": _schema(("case_id", S), ("origin", S), ("item_kind", S), ("item", S)),
+    # every line of every delivered workbook, cells from left to right
+    "delivered_rows": _schema(
+        ("side", S), ("file_path", S), ("sheet_idx", I), ("sheet_name", S), ("row_idx", L),
+        ("cells", T.ArrayType(S)), ("delivered_at", TS)),
 }
 
 

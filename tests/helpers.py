@@ -7,10 +7,11 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 RAW_TABLES = ("hierarchy_rows", "path_rows", "measure_rows", "member_mappings", "check_rules", "exception_log",
-              "run_registry", "note_files", "sheet_cells", "context_docs", "retrieval_requests", "eval_items")
+              "run_registry", "note_files", "sheet_cells", "context_docs", "retrieval_requests", "eval_items", "delivered_rows")
 
 
 def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
@@ -37,10 +38,10 @@ def _norm(v):
         return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -5,6 +5,7 @@ import pytest
 from hiermatch import jobs
 from hiermatch.operators import checks as C
 from hiermatch.operators import closure as CL
+from hiermatch.operators import delivery as D
 from hiermatch.operators import evaluate as E
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as L
@@ -17,6 +18,7 @@ from hiermatch.plans import report as R
 from hiermatch.plans import rules as RU
 from hiermatch.plans import run as RN
 from hiermatch.plans.rules import UnknownCheckTypeError
+from hiermatch.sources import files as SF
 from hiermatch.streaming import appended as ST
 
 from helpers import assert_same_rows, run_sql
@@ -79,6 +81,9 @@ PAIRS = [
     (jobs.ingest_datasets, PI.INGEST_MANIFEST_SQL),
     (jobs.exception_stream_counts, ST.EXCEPTION_STREAM_COUNTS_SQL),
     (jobs.measure_stream_totals, ST.MEASURE_STREAM_TOTALS_SQL),
+    (jobs.scan_datasets, SF.DELIVERED_LINES_SQL),
+    (jobs.ingest_delivery, D.DELIVERED_HIERARCHY_SQL),
+    (jobs.ingest_mappings, D.DELIVERED_MAPPINGS_SQL),
 ]
 
 
