@@ -7,6 +7,7 @@ tiny planning facts (which dimensions and rules exist).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from hiermatch.operators import evaluate as EV
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as LAYOUT
 from hiermatch.operators import search as SEARCH
+from hiermatch.operators import vector_index as INDEX
 from hiermatch.plans import delivery as DELIVERY
 from hiermatch.plans import narration as NARR
 from hiermatch.plans import pipelines as PIPE
@@ -527,8 +529,13 @@ def llm_narrative(spark: SparkSession, data_dir: str, narrator=None) -> DataFram
     return NARR.narrate(res, RUN.summary(res), REP.root_causes(res), narrator)
 
 
-def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SEARCH.topk_approx(_raw(spark, data_dir, "context_docs"), _raw(spark, data_dir, "retrieval_requests"))
+def vector_topk_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Nearest documents from the stored index of the collection; it is built when the collection has none or has changed."""
+    version = hashlib.sha1(repr(_signature(spark, data_dir, "context_docs")).encode()).hexdigest()[:12]
+    folder = os.path.join(sinks.folder_for(spark, data_dir, "vector_index", out_dir), version)
+    if not sinks.is_complete(spark, os.path.join(folder, "centres")):
+        INDEX.build_index(_raw(spark, data_dir, "context_docs"), folder)
+    return INDEX.search_index(spark, folder, _raw(spark, data_dir, "retrieval_requests"))
 
 
 # ---------------------------------------------------------------- delivery folders

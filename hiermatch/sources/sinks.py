@@ -56,14 +56,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing the table at ``path``: it adds the file ``_SUCCESS`` last."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def _versions(spark: SparkSession, path: str) -> tuple[int, int]:
     """The newest complete version below ``path`` and the newest of all; 0 when there is none."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     names = [f.getPath() for f in store.listStatus(folder)] if store.exists(folder) else []
     numbers = {int(n.getName()[1:]): n for n in names if n.getName()[:1] == "v" and n.getName()[1:].isdigit()}
-    # Spark adds this file last, when all others are in place
-    complete = [k for k, n in numbers.items() if store.exists(spark._jvm.org.apache.hadoop.fs.Path(n, "_SUCCESS"))]
+    complete = [k for k, n in numbers.items() if is_complete(spark, n.toString())]
     return max(complete, default=0), max(numbers, default=0)
 
 

@@ -1,9 +1,12 @@
 """Vector search against a brute-force numpy ranking, and the approximate index's recall."""
 
+import tempfile
+
 import numpy as np
+import pytest
 
 from hiermatch import jobs
-from hiermatch.operators import search
+from hiermatch.operators import search, vector_index
 
 
 def _brute(docs, reqs):
@@ -45,17 +48,31 @@ def test_zero_vectors_and_missing_ones(spark):
     assert sorted(got) == [(1, 1, "a", 1.0), (1, 2, "b", 0.0), (2, 1, "a", 0.0), (2, 2, "b", 0.0), (2, 3, "c", 0.0)]
 
 
-def test_approximate_recall(spark, small_dir):
-    docs = jobs._raw(spark, small_dir, "context_docs")
-    reqs = jobs._raw(spark, small_dir, "retrieval_requests")
-    exact = search.topk(docs, reqs).toPandas()
-    approx = search.topk_approx(docs, reqs).toPandas()
-    recalls = []
-    for rid, group in exact.groupby("request_id"):
-        got = approx[approx["request_id"] == rid]
-        assert got["document_id"].is_unique and len(got) == len(group)
-        recalls.append(len(set(group["document_id"]) & set(got["document_id"])) / len(group))
-    assert sum(recalls) / len(recalls) >= 0.9
+def test_recall_of_the_stored_index(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="index-")
+    for data in (small_dir, small_dir.replace("sf0.001", "sf0.01")):
+        docs, reqs = jobs._raw(spark, data, "context_docs"), jobs._raw(spark, data, "retrieval_requests")
+        exact = search.topk(docs, reqs).toPandas()
+        approx = jobs.vector_topk_approx(spark, data, out).toPandas()
+        recalls = []
+        for rid, group in exact.groupby("request_id"):
+            got = approx[approx["request_id"] == rid]
+            assert got["document_id"].is_unique and len(got) == len(group)
+            recalls.append(len(set(group["document_id"]) & set(got["document_id"])) / len(group))
+        assert sum(recalls) / len(recalls) >= 0.9
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5])
+def test_index_of_few_documents_finds_all(spark, size):
+    folder = tempfile.mkdtemp(prefix="index-")
+    vectors = [[1.0, 0.0], [0.0, 0.0], [-1.0, 0.5], [1.0, 0.0], [0.5, 0.5]][:size]
+    docs = spark.createDataFrame([(f"d{k}", "all", v) for k, v in enumerate(vectors)] + [("none", "all", None)],
+                                 "document_id string, dimension string, embedding array<float>")
+    vector_index.build_index(docs, folder)
+    reqs = spark.createDataFrame([(1, "account", 9, [1.0, 0.0]), (2, "account", 9, [0.0, 0.0]), (3, "account", 9, None)],
+                                 "request_id bigint, dimension string, n_results int, embedding array<float>")
+    order = lambda df: sorted((r.request_id, r.rank, r.document_id, r.score) for r in df.collect())
+    assert order(vector_index.search_index(spark, folder, reqs)) == order(search.topk(docs, reqs))
 
 
 def test_approximate_distinct_profile_within_bound(spark, small_dir):
