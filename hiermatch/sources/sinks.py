@@ -72,8 +72,8 @@ def _versions(spark: SparkSession, path: str) -> tuple[int, int]:
     return max(complete, default=0), max(numbers, default=0)
 
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table that ``merge_into`` keeps at ``path``; empty before the first merge."""
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of the table at ``path``; empty when there is none."""
     current, _ = _versions(spark, path)
     return spark.read.schema(schema).parquet(os.path.join(path, f"v{current}")) if current else spark.createDataFrame([], schema)
 
@@ -87,8 +87,8 @@ def merge_into(rows: DataFrame, path: str, merge: Callable[[DataFrame], DataFram
     """
     spark = rows.sparkSession
     _, newest = _versions(spark, path)
-    merge(read_merged(spark, path, rows.schema).unionByName(rows)).write.parquet(os.path.join(path, f"v{newest + 1}"))
-    return read_merged(spark, path, rows.schema)
+    merge(read_current(spark, path, rows.schema).unionByName(rows)).write.parquet(os.path.join(path, f"v{newest + 1}"))
+    return read_current(spark, path, rows.schema)
 
 
 RESULT_SCHEMA = T.StructType([

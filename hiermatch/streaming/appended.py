@@ -1,16 +1,12 @@
 """Structured Streaming over append-only tables: exception-log counts and running measure totals.
 
-Both jobs read the table as a file stream. Each micro-batch is pre-aggregated and written to a
-partial table partitioned by batch id with dynamic overwrite, so a micro-batch replayed after a
-restart replaces its own partial instead of adding it twice; the stream checkpoint records which
-files were consumed, so nothing is skipped either. Late rows need no watermark: partials are
-summed, never windowed, so a late row simply lands in a later batch. After each batch the current
-totals are rewritten from the partials (small: one row per group per batch).
+Both jobs read the table as a file stream and keep their groups in Spark's state store, so a batch costs what its own
+rows cost, however many came before. The stream's checkpoint records which files were consumed, together with the
+state: after a restart no row is skipped or counted twice. There is no watermark, so late rows count like others.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,38 +27,38 @@ def _stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int)
     return reader.parquet(path)
 
 
-def _state_root(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(sinks.output_root(spark, out_dir), "streams", job, key)
+def _totals(groups: DataFrame, state: str) -> DataFrame:
+    """Run a streaming aggregate over all files that have arrived, and return its groups as last stored.
 
+    Each batch stores all groups as a version of its own, named by the batch, so a batch that is repeated after a stop
+    replaces what it left behind and readers never see a half-written table.
+    """
+    current = os.path.join(state, "current")
 
-def _run(stream: DataFrame, state: str, on_batch) -> None:
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", os.path.join(state, "checkpoint"))
-             .trigger(availableNow=True).start())
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(current, f"v{batch_id + 1}"))
+
+    query = (groups.writeStream.outputMode("complete").foreachBatch(store)
+             .option("checkpointLocation", os.path.join(state, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
+    return sinks.read_current(groups.sparkSession, current, groups.schema)
 
 
 def exception_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      files_per_batch: int = 1) -> DataFrame:
-    """Failure rows and distinct members per (dimension, rule_name) over the log read as a stream."""
-    state = _state_root(spark, data_dir, "exception_counts", out_dir)
-    partials, counts = os.path.join(state, "partials"), os.path.join(state, "counts")
-
-    def totals(session: SparkSession) -> DataFrame:
-        return (session.read.parquet(partials).groupBy("dimension", "rule_name")
-                .agg(F.sum("n").cast("long").alias("rows"), F.count_distinct("member_name").alias("members")))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = (batch.groupBy("dimension", "rule_name", "member_name").agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("batch_id", F.lit(batch_id)))
-        sinks.write_partitioned(part, partials, ["batch_id"])
-        sinks.write_table(totals(batch.sparkSession), counts)
+    """Failure rows and distinct members per (dimension, rule_name) over the log read as a stream.
 
-    _run(_stream(spark, data_dir, "exception_log", files_per_batch), state, on_batch)
-    if not os.path.exists(partials.replace("file:", "")) and "://" not in partials:
-        return spark.createDataFrame([], "dimension string, rule_name string, rows bigint, members bigint")
-    return totals(spark)
+    Rows and members are two streams: the second lets only the first row of each member through.
+    """
+    state = sinks.folder_for(spark, data_dir, "streams/exception_log", out_dir)
+    keys = ["dimension", "rule_name"]
+    log = _stream(spark, data_dir, "exception_log", files_per_batch)
+    rows = _totals(log.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), f"{state}/rows")
+    firsts = log.where("member_name is not null").dropDuplicates([*keys, "member_name"])
+    members = _totals(firsts.groupBy(*keys).agg(F.count(F.lit(1)).alias("members")), f"{state}/members")
+    counted = members.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [rows[k].eqNullSafe(counted[f"_{k}"]) for k in keys]
+    return rows.join(counted, same, "left").select(*keys, "rows", F.coalesce("members", F.lit(0)).alias("members"))
 
 
 MEASURES = ("salary", "bonus_target", "headcount", "fte", "amount")
@@ -71,32 +67,11 @@ MEASURES = ("salary", "bonus_target", "headcount", "fte", "amount")
 def measure_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    files_per_batch: int = 1) -> DataFrame:
     """Running totals per (side, dataset_name, period_end) over measure rows read as a stream."""
-    state = _state_root(spark, data_dir, "measure_totals", out_dir)
-    partials, current = os.path.join(state, "partials"), os.path.join(state, "totals")
-    keys = ["side", "dataset_name", "period_end"]
-
-    def totals(session: SparkSession) -> DataFrame:
-        agg = [F.sum("rows").cast("long").alias("rows")]
-        for m in MEASURES:
-            out_type = "long" if m == "headcount" else "double"
-            agg.append(F.sum(m).cast(out_type).alias(m))
-        return session.read.parquet(partials).groupBy(*keys).agg(*agg)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        agg = [F.count(F.lit(1)).alias("rows")]
-        for m in MEASURES:
-            value = F.col(m) if m == "headcount" else F.when(~F.isnan(m), F.col(m)).cast(SUM_TYPE)
-            agg.append(F.sum(value).alias(m))
-        part = batch.groupBy(*keys).agg(*agg).withColumn("batch_id", F.lit(batch_id))
-        sinks.write_partitioned(part, partials, ["batch_id"])
-        sinks.write_table(totals(batch.sparkSession), current)
-
-    _run(_stream(spark, data_dir, "measure_rows", files_per_batch), state, on_batch)
-    if not os.path.exists(partials.replace("file:", "")) and "://" not in partials:
-        return spark.createDataFrame([], "side string, dataset_name string, period_end date, rows bigint, "
-                                         "salary double, bonus_target double, headcount bigint, fte double, "
-                                         "amount double")
-    return totals(spark)
+    state = sinks.folder_for(spark, data_dir, "streams/measure_rows", out_dir)
+    value = lambda m: F.col(m) if m == "headcount" else F.when(~F.isnan(m), F.col(m)).cast(SUM_TYPE)
+    sums = _stream(spark, data_dir, "measure_rows", files_per_batch).groupBy("side", "dataset_name", "period_end").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.sum(value(m)).alias(m) for m in MEASURES])
+    return _totals(sums, state).withColumns({m: F.col(m).cast("double") for m in MEASURES if m != "headcount"})
 
 
 # Reference SQL (DuckDB) for the final state of both streams (every row arrived).

@@ -21,10 +21,10 @@ def test_merge_keeps_the_latest_save_and_survives_a_stop(spark):
     first = _record(spark, "a", 5, "FAILED").unionByName(_record(spark, "b", 1, "PASSED"))
     for _ in range(2):
         assert status(sinks.merge_into(first, path, H.registry_latest)) == {"a": "FAILED", "b": "PASSED"}
-    assert sinks.read_merged(spark, path, first.schema).count() == 2
+    assert sinks.read_current(spark, path, first.schema).count() == 2
     # a version that was begun and never finished
     os.makedirs(os.path.join(path, "v3"))
-    assert status(sinks.read_merged(spark, path, first.schema)) == {"a": "FAILED", "b": "PASSED"}
+    assert status(sinks.read_current(spark, path, first.schema)) == {"a": "FAILED", "b": "PASSED"}
     late = _record(spark, "a", 4, "PASSED").unionByName(_record(spark, "b", 9, "FAILED"))
     assert status(sinks.merge_into(late, path, H.registry_latest)) == {"a": "FAILED", "b": "FAILED"}
 
