@@ -11,6 +11,8 @@ and a breadth-first walk for roll-up leaf sets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +63,11 @@ def parent_existence(canonical: DataFrame) -> DataFrame:
                     F.lit(ISSUES["parent_existence"]).alias("issue")))
 
 
-def first_rows(canonical: DataFrame) -> DataFrame:
+def first_rows(canonical: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each member's first row per side and dimension, by (file_name, row_ord)."""
-    return (canonical.groupBy("side", "dimension", "member_name")
+    return (canonical.groupBy("side", *by, "dimension", "member_name")
             .agg(F.min_by(F.struct("parent_name", "level", "leaf_flag"), F.struct("file_name", "row_ord")).alias("f"))
-            .select("side", "dimension", "member_name", "f.parent_name", "f.level", "f.leaf_flag"))
+            .select("side", *by, "dimension", "member_name", "f.parent_name", "f.level", "f.leaf_flag"))
 
 
 def member_pairs(canonical: DataFrame) -> DataFrame:
@@ -156,40 +158,43 @@ def row_level_differences(canonical: DataFrame) -> DataFrame:
                          signature.alias("signature"))
 
 
-def rollup_roots(canonical: DataFrame) -> DataFrame:
+def rollup_roots(canonical: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct source account members named like a total."""
     return (canonical.where((F.col("side") == "source") & (F.col("dimension") == "account")
                             & F.col("member_name").startswith(TOTAL_PREFIX))
-            .select(F.col("member_name").alias("root")).distinct())
+            .select(*by, F.col("member_name").alias("root")).distinct())
 
 
-def rollup_leaf_sets(canonical: DataFrame) -> DataFrame:
+def rollup_leaf_sets(canonical: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(side, root, leaf): leaves under each total in the source tree (all rows) and target tree (first rows)."""
     account = canonical.where(F.col("dimension") == "account")
     src_edges = (account.where((F.col("side") == "source") & F.col("parent_name").isNotNull())
-                 .select("side", F.col("parent_name").alias("parent"), F.col("member_name").alias("child")))
-    tgt_edges = (first_rows(account.where(F.col("side") == "target"))
+                 .select("side", *by, F.col("parent_name").alias("parent"), F.col("member_name").alias("child")))
+    tgt_edges = (first_rows(account.where(F.col("side") == "target"), by)
                  .where(F.col("parent_name").isNotNull())
-                 .select("side", F.col("parent_name").alias("parent"), F.col("member_name").alias("child")))
+                 .select("side", *by, F.col("parent_name").alias("parent"), F.col("member_name").alias("child")))
     edges = src_edges.unionByName(tgt_edges).distinct()
-    roots = rollup_roots(canonical)
-    start = roots.select(F.explode(F.array(F.lit("source"), F.lit("target"))).alias("side"),
+    roots = rollup_roots(canonical, by)
+    start = roots.select(F.explode(F.array(F.lit("source"), F.lit("target"))).alias("side"), *by,
                          F.col("root").alias("origin"), F.col("root").alias("node"), F.lit(0).alias("depth"))
-    reached = reach(start, edges, ["side"], "down")
-    has_children = edges.select("side", F.col("parent").alias("node")).distinct()
-    leaves = reached.join(has_children, on=["side", "node"], how="left_anti")
-    return leaves.select("side", F.col("origin").alias("root"), F.col("node").alias("leaf"))
+    reached = reach(start, edges, ["side", *by], "down")
+    has_children = edges.select("side", *by, F.col("parent").alias("node")).distinct()
+    leaves = reached.join(has_children, on=["side", *by, "node"], how="left_anti")
+    return leaves.select("side", *by, F.col("origin").alias("root"), F.col("node").alias("leaf"))
+
 
+def rollup_differences(canonical: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per total: leaves lost ('missing_descendant') or gained ('extra_descendant') in the target tree.
 
-def rollup_differences(canonical: DataFrame) -> DataFrame:
-    """Per total: leaves lost ('missing_descendant') or gained ('extra_descendant') in the target tree."""
-    sets = rollup_leaf_sets(canonical)
-    both = (sets.groupBy("root", "leaf")
+    ``by`` names columns of ``canonical`` that keep several hierarchies apart, each with its own totals.
+    """
+    sets = rollup_leaf_sets(canonical, by)
+    both = (sets.groupBy(*by, "root", "leaf")
             .agg(F.max(F.col("side") == "source").alias("in_source"),
                  F.max(F.col("side") == "target").alias("in_target"))
             .where(F.col("in_source") != F.col("in_target")))
     kind = F.when(F.col("in_source"), F.lit("missing_descendant")).otherwise(F.lit("extra_descendant"))
-    return both.select("root", kind.alias("kind"), F.col("leaf").alias("member_name"))
+    return both.select(*by, "root", kind.alias("kind"), F.col("leaf").alias("member_name"))
 
 
 def _ws() -> str:

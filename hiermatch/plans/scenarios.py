@@ -1,95 +1,145 @@
-"""End-to-end evaluation: planted-defect scenarios, validated and scored against expectations.
+"""End-to-end evaluation: scenarios with planted defects, checked like a delivery and compared with what was planted.
 
-Each scenario pairs the delivered source hierarchy with a target built from it: an exact copy
-(expected to pass) and a copy with defects planted at fixed positions (expected to fail on the
-checks those defects trigger). Every scenario goes through the same validation run as a real
-delivery; expected and reported outcomes become evaluation items and are scored with the
-ten-point rubric.
+All scenarios share one plan. Checks work per dimension, so each scenario gets dimensions of its own
+(``case:dimension``), and one pass of every check covers them all.
 """
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiermatch.operators import checks as C
 from hiermatch.operators import evaluate as EV
 from hiermatch.operators import normalize as N
-from hiermatch.plans import report as REP
+from hiermatch.operators import numeric
 from hiermatch.plans import run as RUN
+from hiermatch.plans.rules import KNOWN_CHECKS
+from hiermatch.plans.texts import LIKELY_CAUSES, RECOMMENDED_ACTIONS, lookup
 from hiermatch.session import cut_lineage
-from hiermatch.sources.tables import empty_frame
-
-# Which check a planted defect code should trigger.
-DEFECT_CHECKS = {
-    EV.DROP_AT: "missing_members_in_target",
-    EV.REPARENT_AT: "parent_mismatch",
-    EV.GHOST_AT: "parent_existence",
-    EV.LEVEL_SHIFT_AT: "level_consistency",
-    EV.LEAF_FLIP_AT: "leaf_flag_consistency",
-    EV.DUPLICATE_AT: "duplicate_members",
-}
-
-
-def _as_canonical(rows: DataFrame) -> DataFrame:
-    present = set(rows.columns)
-    return rows.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c)
-                         for c in N.CANONICAL_HIERARCHY_COLUMNS])
-
-
-def _outcome_items(case_id: str, canonical: DataFrame) -> DataFrame:
-    """Reported items of one scenario: status, failing rules, failing members, explanation."""
-    spark = canonical.sparkSession
-    measures = N.normalize_measures(empty_frame(spark, "measure_rows"))
-    mapping = N.normalize_mapping(empty_frame(spark, "member_mappings"))
-    rules = N.normalize_rules(empty_frame(spark, "check_rules"))
-    inputs = RUN.RunInputs(cut_lineage(canonical), measures, mapping, rules)
-    out = RUN.execute(inputs, canonical, measures)
-    results = RUN.results(out)
-    summary = RUN.summary(results)
-    narrative = REP.narrative(results, summary, REP.root_causes(results))
-    fails = RUN.all_failures(out)
-    status = summary.select(F.lit("status").alias("item_kind"), F.col("overall_status").alias("item"))
-    rules_failed = (results.where(F.col("failed_count") > 0)
-                    .select(F.lit("rule").alias("item_kind"),
-                            F.concat(F.col("dimension"), F.lit(":"), F.col("check_type")).alias("item")))
-    members = fails.select(F.lit("member").alias("item_kind"), F.col("member_name").alias("item")).distinct()
-    explanation = narrative.select(F.lit("explanation").alias("item_kind"), F.col("narrative").alias("item"))
-    return (reduce(DataFrame.unionByName, [status, rules_failed, members, explanation])
-            .select(F.lit(case_id).alias("case_id"), F.lit("actual").alias("origin"), "item_kind", "item"))
-
-
-def scenario_items(canonical: DataFrame) -> DataFrame:
-    """Expected and reported evaluation items of the clean-copy and planted-defect scenarios."""
-    source = canonical.where(F.col("side") == "source")
-    deduped = N.dedupe_hierarchy(source)
-
-    clean_target = deduped.withColumn("side", F.lit("target"))
-    clean = _as_canonical(deduped.unionByName(clean_target))
-    clean_expected = source.sparkSession.createDataFrame(
-        [("clean_copy", "expected", "status", "PASSED")], "case_id string, origin string, item_kind string, item string")
-
-    planted_rows = cut_lineage(EV.inject_defects(deduped))
-    planted = _as_canonical(deduped.unionByName(planted_rows, allowMissingColumns=True))
-    checks = F.create_map(*[x for k, v in DEFECT_CHECKS.items() for x in (F.lit(k), F.lit(v))])
-    hits = (EV.defect_positions(deduped)
-            .select("dimension", "member_name", checks[F.col("defect")].alias("check_type"))
-            .where(F.col("check_type").isNotNull()))
-    planted_expected = reduce(DataFrame.unionByName, [
-        source.sparkSession.createDataFrame([("planted_defects", "expected", "status", "FAILED")],
-                                            "case_id string, origin string, item_kind string, item string"),
-        hits.select(F.lit("planted_defects").alias("case_id"), F.lit("expected").alias("origin"),
-                    F.lit("rule").alias("item_kind"),
-                    F.concat(F.col("dimension"), F.lit(":"), F.col("check_type")).alias("item")).distinct(),
-        hits.select(F.lit("planted_defects").alias("case_id"), F.lit("expected").alias("origin"),
-                    F.lit("member").alias("item_kind"), F.col("member_name").alias("item")).distinct(),
-    ])
-    return reduce(DataFrame.unionByName, [clean_expected, _outcome_items("clean_copy", clean),
-                                          planted_expected, _outcome_items("planted_defects", planted)])
-
-
-def evaluate(canonical: DataFrame) -> DataFrame:
+from hiermatch.sources import sinks
+
+CASES = ("happy_path", "structural_defects", "numeric_mismatch", "mapping_gap")
+ITEM = "case_id string, origin string, item_kind string, item string"
+HEADCOUNT_LOST = 3
+
+
+def scenario_source(deduped: DataFrame) -> DataFrame:
+    """The source rows that every scenario starts from: each member once, under an existing parent or none."""
+    keys = ["dimension", "member_name"]
+    rest = [c for c in N.CANONICAL_HIERARCHY_COLUMNS if c not in keys]
+    firsts = (deduped.where(F.col("side") == "source").groupBy(*keys)
+              .agg(F.min_by(F.struct(*rest), F.struct("file_name", "row_ord")).alias("first")).select(*keys, "first.*"))
+    members = firsts.select("dimension", F.col("member_name").alias("parent_name"), F.lit(True).alias("known"))
+    return firsts.join(members, ["dimension", "parent_name"], "left").withColumn(
+        "parent_name", F.when(F.col("known"), F.col("parent_name"))).select(*N.CANONICAL_HIERARCHY_COLUMNS)
+
+
+def _structural_changes(source: DataFrame, planted: DataFrame) -> DataFrame:
+    """``dimension, member_name, checks``: members that the planted defects really changed, and the checks they concern."""
+    old = source.select("dimension", "member_name", F.col("parent_name").alias("old_parent"))
+    new = planted.select("dimension", "member_name", F.col("parent_name").alias("new_parent")).distinct()
+    moved = ~F.col("old_parent").eqNullSafe(F.col("new_parent"))
+    concerned = {EV.DROP_AT: ["missing_members_in_target"], EV.GHOST_AT: ["parent_mismatch", "parent_existence"],
+                 EV.LEVEL_SHIFT_AT: ["level_consistency"], EV.LEAF_FLIP_AT: ["leaf_flag_consistency"],
+                 EV.DUPLICATE_AT: ["duplicate_members"]}
+    checks = F.when((F.col("defect") == EV.REPARENT_AT) & moved, F.array(F.lit("parent_mismatch")))
+    for defect, names in concerned.items():
+        checks = checks.when(F.col("defect") == defect, F.array(*map(F.lit, names)))
+    return (EV.defect_positions(source).join(old, ["dimension", "member_name"]).join(new, ["dimension", "member_name"], "left")
+            .select("dimension", "member_name", checks.alias("checks")).where("checks is not null"))
+
+
+def _in_cases(rows: DataFrame, cases) -> DataFrame:
+    """A copy of ``rows`` for each case, in dimensions of its own; ``plain`` keeps the dimension's name."""
+    return rows.withColumn("case_id", F.explode(F.array(*map(F.lit, cases)))).withColumns(
+        {"plain": F.col("dimension"), "dimension": F.concat_ws(":", "case_id", "dimension")})
+
+
+def scenario_items(deduped: DataFrame, measures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Expected and reported items of all scenarios, and an explanation of each scenario's outcome.
+
+    ``deduped`` are canonical hierarchy rows, ``measures`` canonical measure rows; only their source sides count.
+    """
+    spark = deduped.sparkSession
+    source = cut_lineage(scenario_source(deduped))
+    planted = cut_lineage(EV.inject_defects(source))
+    others = [c for c in CASES if c != "structural_defects"]
+    as_target = lambda rows: rows.withColumn("side", F.lit("target"))
+    hierarchy = cut_lineage(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        _in_cases(source, CASES), _in_cases(as_target(source), others), _in_cases(planted, ["structural_defects"])]))
+
+    given = measures.where(F.col("side") == "source")
+    last = given.where("dataset_name = 'headcount_summary'").agg(F.max("period_end")).first()[0]
+    lowered = (F.col("dataset_name") == "headcount_summary") & (F.col("period_end") == F.lit(last)) & F.col("headcount").isNotNull()
+    wrong = as_target(given).withColumn("headcount", F.when(lowered, F.col("headcount") - HEADCOUNT_LOST).otherwise(F.col("headcount")))
+    case_measures = _in_cases(given, CASES).unionByName(_in_cases(as_target(given), [c for c in CASES if c != "numeric_mismatch"])
+                                                        ).unionByName(_in_cases(wrong, ["numeric_mismatch"]))
+    unmapped = EV.defect_positions(source).where(F.col("defect") == EV.DROP_AT).select("dimension", "member_name")
+    mapped = _in_cases(source, [c for c in CASES if c != "mapping_gap"]).unionByName(
+        _in_cases(source.join(unmapped, ["dimension", "member_name"], "left_anti"), ["mapping_gap"]), allowMissingColumns=True)
+    mapping = mapped.select("dimension", F.col("member_name").alias("source_member_name"), F.lit("active").alias("mapping_status"))
+
+    # a handful of names: the checks are planned for them
+    dims = [r["dimension"] for r in hierarchy.select("dimension").union(case_measures.select("dimension")).distinct().collect()]
+    inputs = RUN.RunInputs(hierarchy, case_measures, mapping, None)
+    failures = RUN.failures_for(inputs, {c: dims for c in KNOWN_CHECKS if c != "rollup_preservation"})
+    totals = C.rollup_differences(hierarchy.withColumn("dimension", F.col("plain")), ["case_id"]).select(
+        F.concat("case_id", F.lit(":account")).alias("dimension"), F.lit("rollup_preservation").alias("check_type"),
+        F.col("root").alias("member_name")).distinct()
+    case = lambda column: F.substring_index(column, ":", 1)
+    found = cut_lineage(failures.select("dimension", "check_type", "member_name").unionByName(totals).select(
+        case("dimension").alias("case_id"), F.substring_index("dimension", ":", -1).alias("dimension"), "check_type", "member_name"))
+
+    changes = _structural_changes(source, planted)
+    whole = F.when(F.col("dimension") == "account", F.array(F.lit("row_level_match"), F.lit("rollup_preservation"))).otherwise(
+        F.array(F.lit("row_level_match")))
+    lost_keys = numeric.numeric_differences(given.where(lowered)).select(
+        F.lit("numeric_mismatch").alias("case_id"), "dimension", F.lit("numeric_value_match").alias("check_type"),
+        F.col("row_identifier").alias("member_name"))
+    wanted = (changes.select(F.lit("structural_defects").alias("case_id"), "dimension",
+                             F.explode(F.concat("checks", whole)).alias("check_type"), "member_name")
+              .unionByName(lost_keys)
+              .unionByName(unmapped.select(F.lit("mapping_gap").alias("case_id"), "dimension",
+                                           F.lit("mapping_completeness").alias("check_type"), "member_name")))
+
+    def listed(rows: DataFrame, origin: str) -> DataFrame:
+        pairs = F.array(F.struct(F.lit("rule").alias("item_kind"), F.concat_ws(":", "dimension", "check_type").alias("item")),
+                        F.struct(F.lit("member").alias("item_kind"), F.col("member_name").alias("item")))
+        return rows.select("case_id", F.lit(origin).alias("origin"), F.explode(pairs).alias("x")).select("case_id", "origin", "x.*").distinct()
+
+    cases = spark.createDataFrame([(c,) for c in CASES], "case_id string")
+    summary = found.groupBy("case_id").agg(F.sort_array(F.collect_set("check_type")).alias("checks"), F.count("*").alias("n"))
+    outcome = cases.join(summary, "case_id", "left")
+    status = outcome.select("case_id", F.lit("actual").alias("origin"), F.lit("status").alias("item_kind"),
+                            F.when(F.col("n") > 0, F.lit("FAILED")).otherwise(F.lit("PASSED")).alias("item"))
+    planned = cases.select("case_id", F.lit("expected").alias("origin"), F.lit("status").alias("item_kind"),
+                           F.when(F.col("case_id") == CASES[0], F.lit("PASSED")).otherwise(F.lit("FAILED")).alias("item"))
+    sentences = lambda texts: F.array_join(F.transform("checks", lambda c: lookup(texts, c)), " ")
+    explained = outcome.select("case_id", F.when(F.col("n") > 0, F.concat(
+        F.lit("What Was Tested: every check on a copy of the source with planted changes.\nWhat Failed: "), F.array_join("checks", ", "),
+        F.lit(" ("), F.col("n").cast("string"), F.lit(" findings).\nLikely Cause: "), sentences(LIKELY_CAUSES),
+        F.lit("\nRecommended Action: "), sentences(RECOMMENDED_ACTIONS)))
+        .otherwise(F.lit("What Was Tested: every check on an exact copy of the source.\nPassed: all of them.")).alias("explanation"))
+    return reduce(DataFrame.unionByName, [planned, status, listed(wanted, "expected"), listed(found, "actual")]), explained
+
+
+def store_outcomes(deduped: DataFrame, measures: DataFrame, run_id: str, out_dir: str | None = None) -> DataFrame:
+    """Store the items of all scenarios by ``run_id``, their explanations beside them, and return the items of this run."""
+    spark = deduped.sparkSession
+    items, explained = scenario_items(deduped, measures)
+    root = os.path.join(sinks.output_root(spark, out_dir), "scenarios")
+    sinks.write_run(explained, os.path.join(root, "explanations"), run_id)
+    sinks.write_run(items, os.path.join(root, "items"), run_id)
+    stored = spark.read.schema("run_id string, " + ITEM).parquet(os.path.join(root, "items"))
+    return stored.where(F.col("run_id") == run_id).select("run_id", "case_id", "origin", "item_kind", "item")
+
+
+def evaluate(deduped: DataFrame, measures: DataFrame) -> DataFrame:
     """Rubric scores of the scenarios, one row per scenario."""
-    items = cut_lineage(scenario_items(canonical))
-    return EV.case_scores(items)
+    items, explained = scenario_items(deduped, measures)
+    texts = explained.select("case_id", F.lit("actual").alias("origin"), F.lit("explanation").alias("item_kind"), F.col("explanation").alias("item"))
+    return EV.case_scores(cut_lineage(items.unionByName(texts)))
