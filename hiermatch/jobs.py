@@ -20,8 +20,10 @@ from hiermatch.operators import evaluate as EV
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as LAYOUT
 from hiermatch.operators import search as SEARCH
+from hiermatch.operators import target as TARGET
 from hiermatch.operators import vector_index as INDEX
 from hiermatch.plans import delivery as DELIVERY
+from hiermatch.plans import failures as FAIL
 from hiermatch.plans import narration as NARR
 from hiermatch.plans import pipelines as PIPE
 from hiermatch.plans import report as REP
@@ -289,7 +291,30 @@ def markdown_lines(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN
     res = RUN.results(out)
     summ = RUN.summary(res)
     causes = REP.root_causes(res)
-    return REP.markdown_lines(run_id, res, summ, RUN.all_failures(out), causes, REP.narrative(res, summ, causes))
+    # values that differ in a measure are numbers of their own
+    shown = {f"{side}_value": F.coalesce(f"{side}_value", F.col(f"{side}_number").cast("string")) for side in ("source", "target")}
+    return REP.markdown_lines(run_id, res, summ, _failure_report(spark, data_dir).withColumns(shown), causes, REP.narrative(res, summ, causes))
+
+
+def _failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    details = FAIL.failure_details(canonical_hierarchy(spark, data_dir), canonical_measures(spark, data_dir), canonical_mapping(spark, data_dir))
+    return FAIL.failure_report(validation_run(spark, data_dir).selected, details)
+
+
+def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failure of the run with its rule, its issue and the values that disagree."""
+    return _failure_report(spark, data_dir).drop("rule_seq")
+
+
+def revalidate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered request answered again on the current data."""
+    return FAIL.revalidated_requests(_latest_runs(spark, data_dir), requested_dimensions(spark, data_dir), _results(spark, data_dir))
+
+
+def diagnose_failures(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The likely root cause of each failure, from the causes logged for it before ``run_date``."""
+    current = RUN.exception_log_rows(validation_run(spark, data_dir), run_date)
+    return FAIL.diagnosed_failures(current, prior_exceptions(spark, data_dir), run_date)
 
 
 def hierarchy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,3 +592,26 @@ def ingest_mappings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def validate_delivery(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, out_dir: str | None = None) -> DataFrame:
     """Ingest a delivery and report the result of each rule on it."""
     return DELIVERY.validate(_raw(spark, data_dir, "delivered_rows"), _delivered_hierarchy(spark, data_dir), run_id, out_dir)
+
+
+# ---------------------------------------------------------------- the hierarchy that the target should hold
+
+def repair_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that bring the target hierarchy back in line with the source."""
+    return TARGET.target_repairs(canonical_hierarchy(spark, data_dir))
+
+
+def translate_hierarchy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The source hierarchy under its mapped names, stored and read back."""
+    path = os.path.join(sinks.output_root(spark, out_dir), "translated_hierarchy")
+    sinks.write_table(TARGET.translated_hierarchy(canonical_hierarchy(spark, data_dir), canonical_mapping(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def curate_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the sound part of the target, one folder per dimension, and set all other rows aside in a quarantine table."""
+    root = os.path.join(sinks.output_root(spark, out_dir), "curated")
+    rows = cut_lineage(TARGET.curated_target(canonical_hierarchy(spark, data_dir)))
+    rows.where("status = 'published'").drop("status").write.mode("overwrite").partitionBy("dimension").parquet(os.path.join(root, "hierarchy"))
+    sinks.write_table(rows.where("status <> 'published'"), os.path.join(root, "quarantine"))
+    return rows

@@ -13,6 +13,8 @@ from hiermatch.operators import normalize as N
 from hiermatch.operators import numeric as NU
 from hiermatch.operators import paths as P
 from hiermatch.operators import search as S
+from hiermatch.operators import target as TG
+from hiermatch.plans import failures as FL
 from hiermatch.plans import pipelines as PI
 from hiermatch.plans import report as R
 from hiermatch.plans import rules as RU
@@ -84,6 +86,9 @@ PAIRS = [
     (jobs.scan_datasets, SF.DELIVERED_LINES_SQL),
     (jobs.ingest_delivery, D.DELIVERED_HIERARCHY_SQL),
     (jobs.ingest_mappings, D.DELIVERED_MAPPINGS_SQL),
+    (jobs.repair_target, TG.TARGET_REPAIRS_SQL),
+    (jobs.translate_hierarchy, TG.TRANSLATED_HIERARCHY_SQL),
+    (jobs.curate_target, TG.CURATED_TARGET_SQL),
 ]
 
 
@@ -112,6 +117,9 @@ RUN_PAIRS = [
     (jobs.measure_failures_explained, RN.MEASURE_FAILURES_EXPLAINED_SQL),
     (jobs.validate_migration, RN.STORED_RESULTS_SQL),
     (jobs.report_json_roundtrip, RN.STORED_RESULTS_SQL),
+    (jobs.failure_report, FL.FAILURE_REPORT_SQL),
+    (jobs.revalidate_requests, FL.REVALIDATED_REQUESTS_SQL),
+    (jobs.diagnose_failures, FL.DIAGNOSED_FAILURES_SQL),
 ]
 
 
