@@ -19,6 +19,7 @@ from hiermatch.operators import context as CTX
 from hiermatch.operators import evaluate as EV
 from hiermatch.operators import history as H
 from hiermatch.operators import layout as LAYOUT
+from hiermatch.operators import path_columns as PATHS
 from hiermatch.operators import search as SEARCH
 from hiermatch.operators import target as TARGET
 from hiermatch.operators import vector_index as INDEX
@@ -615,3 +616,8 @@ def curate_target(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows.where("status = 'published'").drop("status").write.mode("overwrite").partitionBy("dimension").parquet(os.path.join(root, "hierarchy"))
     sinks.write_table(rows.where("status <> 'published'"), os.path.join(root, "quarantine"))
     return rows
+
+
+def discover_path_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of sheets with unknown headers whose values each belong to one value further left."""
+    return PATHS.discovered_path_columns(_raw(spark, data_dir, "sheet_cells"))

@@ -11,6 +11,7 @@ from hiermatch.operators import history as H
 from hiermatch.operators import layout as L
 from hiermatch.operators import normalize as N
 from hiermatch.operators import numeric as NU
+from hiermatch.operators import path_columns as PC
 from hiermatch.operators import paths as P
 from hiermatch.operators import search as S
 from hiermatch.operators import target as TG
@@ -86,6 +87,7 @@ PAIRS = [
     (jobs.scan_datasets, SF.DELIVERED_LINES_SQL),
     (jobs.ingest_delivery, D.DELIVERED_HIERARCHY_SQL),
     (jobs.ingest_mappings, D.DELIVERED_MAPPINGS_SQL),
+    (jobs.discover_path_columns, PC.DISCOVERED_PATH_COLUMNS_SQL),
     (jobs.repair_target, TG.TARGET_REPAIRS_SQL),
     (jobs.translate_hierarchy, TG.TRANSLATED_HIERARCHY_SQL),
     (jobs.curate_target, TG.CURATED_TARGET_SQL),
