@@ -85,8 +85,11 @@ def canonical_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- normalization
 
-def normalize_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical_hierarchy(spark, data_dir)
+def normalize_hierarchy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the canonical hierarchy table of this data folder and return its rows; a rerun replaces the table."""
+    rows = canonical_hierarchy(spark, data_dir)
+    sinks.write_table(rows, sinks.folder_for(spark, data_dir, "normalized_hierarchy", out_dir))
+    return rows
 
 
 def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
