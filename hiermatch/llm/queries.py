@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, prefix_trie, secrets, sharding, simhash,
+from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, secrets, sharding, simhash,
                            token_files, toxicity, whitening, word_paths)
 from hiermatch.llm.tables import new_folder, table
 
