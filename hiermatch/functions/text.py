@@ -78,11 +78,3 @@ def data_like(c: Column | str) -> Column:
     for pattern in DATA_LIKE_PATTERNS:
         matched = matched | trimmed.rlike(pattern)
     return F.coalesce(matched, F.lit(False))
-
-
-# A decimal number with optional sign, fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?(\p{Nd}+(\.\p{Nd}*)?|\.\p{Nd}+)([eE][+-]?\p{Nd}+)?$"
-
-
-def is_decimal_text(c: Column | str) -> Column:
-    return strip_ws(c).rlike(DECIMAL_PATTERN)
