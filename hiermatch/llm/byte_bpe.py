@@ -31,19 +31,21 @@ CACHED_PIECES = 300_000
 LONG_WORD = 100
 WORDS_PER_QUERY = 25_000
 
-# one merge a round for each word: the leftmost pair of lowest rank. Positions in short words are below 256,
-# so rank, position and the position swallowed fit one number, whose minimum is the pair to merge.
+# one merge a round for each word: the leftmost pair of lowest rank. Every row knows the token that follows, so a
+# merge drops the first row of the pair, and the second takes the new token. Positions in short words are below
+# 255, so rank, position and next position fit one number, whose minimum is the pair to merge.
 MERGE_ONE = """
-WITH RECURSIVE step(word, pos, token, round) AS (
-  SELECT word, pos, token, 0 FROM start
+WITH RECURSIVE step(word, pos, next_pos, token, following, round) AS (
+  SELECT word, pos, pos + 1, token, lead(token, 1, -1) OVER (PARTITION BY word ORDER BY pos), 0 FROM start
   UNION ALL
-  SELECT step.word, pos, CASE WHEN pos = (best // 256) % 256 THEN (best // 65536)::INTEGER ELSE token END, round + 1
+  SELECT step.word, pos, CASE WHEN next_pos = dropped THEN kept ELSE next_pos END,
+         CASE WHEN pos = kept THEN merged ELSE token END,
+         CASE WHEN next_pos = dropped THEN merged ELSE following END, round + 1
   FROM step JOIN (
-    SELECT word, min(merged::BIGINT * 65536 + pos * 256 + next_pos) AS best
-    FROM (SELECT *, lead(token) OVER own AS following, lead(pos) OVER own AS next_pos
-          FROM step WINDOW own AS (PARTITION BY word ORDER BY pos)) AS pairs
-    JOIN merges ON first = token AND second = following GROUP BY word) AS chosen USING (word)
-  WHERE pos <> best % 256
+    SELECT word, (best >> 16)::INTEGER AS merged, ((best >> 8) & 255)::INTEGER AS dropped, (best & 255)::INTEGER AS kept
+    FROM (SELECT word, min((merged::BIGINT << 16) | (pos << 8) | next_pos) AS best
+          FROM step JOIN merges ON first = token AND second = following GROUP BY word) AS ranked) AS chosen USING (word)
+  WHERE pos <> dropped
 )
 SELECT word, pos, token FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) AS last USING (word, round)
 """
@@ -147,13 +149,14 @@ class BytePairs:
     def encode(self, texts: list[str]) -> pa.Array:
         """Lists of token ids, one for each text."""
         split = [[t] if OTHER_SPACE.search(t) else PIECE.findall(t) for t in texts]
-        fresh = {p for pieces in split for p in pieces if p not in self.cache}
-        if len(self.cache) + len(fresh) > CACHED_PIECES:
-            self.cache, fresh = {}, {p for pieces in split for p in pieces}
+        needed = set().union(*split)
+        fresh = needed.difference(self.cache)
+        if len(self.cache) + len(fresh) > CACHED_PIECES:  # forget what these texts don't use: frequent pieces stay
+            self.cache = {p: self.cache[p] for p in needed.difference(fresh)}
         parts = {p: self.split(p) if p else [] for p in fresh}
         ids = self.words({w for words in parts.values() for w in words})
         self.cache.update((p, b"".join([ids[w] for w in words])) for p, words in parts.items())
-        coded = [b"".join([self.cache[p] for p in pieces]) for pieces in split]
+        coded = [b"".join(map(self.cache.__getitem__, pieces)) for pieces in split]
         ends = np.cumsum([0, *map(len, coded)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
