@@ -4,7 +4,8 @@ The hash of every short run of symbols is taken; a place is an anchor if its has
 window of ``length`` symbols. Two equal windows therefore share an anchor at the same distance from their
 start, and only windows around anchors whose hash occurs twice in the corpus need a closer look.
 
-Anchors travel packed, many to a row, into buckets by hash.
+Anchors travel packed, many to a row, into buckets by hash. What repeats within a batch is settled in a bucket of
+its own batch; one item of each kind goes on, so that a phrase of every text doesn't end up in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiermatch.llm.tables import stored
+from hiermatch.llm.tables import TEXTS_PER_BATCH, stored
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among the 64-bit numbers
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -53,25 +54,58 @@ def _sliding(best: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[:-rest], values[rest:]) if rest else values
 
 
+def smallest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    return _sliding(np.minimum, hashes, width) if len(hashes) >= width else np.zeros(0, np.uint64)
+
+
 def anchor_places(hashes: np.ndarray, width: int) -> np.ndarray:
     """Places whose hash is the smallest in some window of ``width`` hashes; all of them where they tie."""
     if len(hashes) < width:
         return np.zeros(0, np.int64)
-    smallest = np.pad(_sliding(np.minimum, hashes, width), width - 1)
+    smallest = np.pad(smallest_in_windows(hashes, width), width - 1)
     return np.flatnonzero(_sliding(np.maximum, smallest, width) == hashes)
 
 
-def pack(batch: pa.RecordBatch, owner: np.ndarray, place: np.ndarray, hashes: np.ndarray, bucket_bits: int) -> pa.RecordBatch:
-    """One row for each bucket that the hashes fall into; ``owner`` is the row of ``batch``."""
-    bucket = (hashes >> np.uint64(64 - bucket_bits)).astype(np.int32) if bucket_bits else np.zeros(len(hashes), np.int32)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.unique(bucket)).tolist()
-    ends = [*cuts[1:], len(order)]
-    packed = lambda x, kind: pa.array([x[order[a:b]].astype(kind).tobytes() for a, b in zip(cuts, ends)], pa.binary())
-    names = [batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64).tobytes() for c in ("doc_id", "tag")]
-    return pa.record_batch({"bucket": pa.array(np.unique(bucket)), "doc_ids": pa.array([names[0]] * len(cuts), pa.binary()),
-                            "tags": pa.array([names[1]] * len(cuts), pa.binary()), "owner": packed(owner, np.uint16),
-                            "place": packed(place, np.uint32), "hash": packed(hashes, np.uint64)})
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_PER_BATCH):
+            yield batch.slice(at, TEXTS_PER_BATCH)
+
+
+def pack(batch: pa.RecordBatch, owner: np.ndarray, place: np.ndarray, hashes: np.ndarray, key: np.ndarray,
+         bucket_bits: int) -> pa.RecordBatch:
+    """One row for each bucket that the items fall into by their ``key``; ``owner`` is the row of ``batch``.
+
+    Of items with equal hashes only the first two (by document, then place) go there: the second shows that the first
+    is repeated. All of them go to a bucket below zero, where they meet each other, but few items of other batches.
+    """
+    ids, tags = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("doc_id", "tag"))
+    rank = np.argsort(np.lexsort((tags, ids)))
+    order = np.lexsort((place, rank[owner], hashes))
+    same = hashes[order][1:] == hashes[order][:-1]
+    first = np.insert(~same, 0, True)
+    firsts = order[first | np.insert(first[:-1], 0, False)]
+    repeated = order[np.append(same, False) | np.insert(same, 0, False)]
+    # keys are minima, so most are small: mixed again, they fill all buckets evenly
+    mixed = (key[firsts] * np.uint64(BASE)) >> np.uint64(64 - bucket_bits) if bucket_bits else np.zeros(len(firsts))
+    item = np.concatenate([firsts, repeated])
+    bucket = np.concatenate([mixed.astype(np.int32), np.full(len(repeated), -1 - int(tags[0]) % (1 << bucket_bits), np.int32)])
+    order = np.lexsort((owner[item], bucket))
+    item, bucket = item[order], bucket[order]
+    next_bucket = np.insert(bucket[1:] != bucket[:-1], 0, True)
+    named = next_bucket | np.insert(owner[item][1:] != owner[item][:-1], 0, True)
+    cuts, name = np.flatnonzero(next_bucket), np.cumsum(named) - 1
+    sizes = np.diff(np.append(cuts, len(item)))
+    own_name = name - np.repeat(name[cuts], sizes)
+
+    def packed(values: np.ndarray, starts: np.ndarray, kind: type) -> pa.Array:
+        values, ends = values.astype(kind), [*starts[1:].tolist(), len(values)]
+        return pa.array([values[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary())
+
+    names = owner[item][named]
+    return pa.record_batch({"bucket": pa.array(bucket[cuts]), "doc_ids": packed(ids[names], name[cuts], np.int64),
+                            "tags": packed(tags[names], name[cuts], np.int64), "owner": packed(own_name, cuts, np.uint16),
+                            "place": packed(place[item], cuts, np.uint32), "hash": packed(hashes[item], cuts, np.uint64)})
 
 
 def unpack(bucket: pa.Table) -> tuple[np.ndarray, ...]:
@@ -95,15 +129,20 @@ def bucket_bits(items: float) -> int:
     return min(30, max(0, int(np.ceil(np.log2(max(items, 1) / ITEMS_PER_BUCKET)))))
 
 
-def repeated_anchors(rows: DataFrame, symbols: Callable[[str], np.ndarray], length: int, run: int) -> DataFrame:
+def repeated_anchors(rows: DataFrame, symbols: Callable[[str], np.ndarray], length: int, run: int,
+                     copies: bool = True) -> DataFrame:
     """``doc_id, tag, anchors``: where each text of ``rows`` (doc_id, tag, text) has anchors that occur twice.
 
     ``symbols`` turns a text into 64-bit hashes of its symbols; ``anchors`` is a list of packed 32-bit places.
+    Without ``copies``, the document with the smallest id stands for all that have its text.
     """
     bits = bucket_bits(rows.agg(F.sum(F.length("text").cast("double"))).first()[0] or 0) - 5
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
+            if not copies:
+                first = batch.to_pandas()[["doc_id", "tag"]].sort_values("doc_id").drop_duplicates("tag").index
+                batch = batch.take(pa.array(np.sort(first)))
             places, hashes = [], []
             for text in batch.column("text"):
                 runs = run_hashes(symbols(text.as_py()), run)
@@ -111,11 +150,17 @@ def repeated_anchors(rows: DataFrame, symbols: Callable[[str], np.ndarray], leng
                 hashes.append(runs[places[-1]])
             owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
             if len(owner):
-                yield pack(batch, owner, np.concatenate(places), np.concatenate(hashes), max(0, bits))
+                hashes = np.concatenate(hashes)
+                yield pack(batch, owner, np.concatenate(places), hashes, hashes, max(0, bits))
 
     def repeated(bucket: pa.Table) -> pa.Table:
         doc_ids, tags, owner, place, hashes = unpack(bucket)
-        order = np.argsort(hashes)
+        if copies:
+            order = np.argsort(hashes)
+        else:
+            text = tags[owner].astype(np.uint64) * np.uint64(BASE) + place  # a place in a text, whoever holds it
+            order = np.lexsort((doc_ids[owner], text, hashes))
+            order = order[np.insert((hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1]), 0, True)]
         same = hashes[order][1:] == hashes[order][:-1]
         hit = order[np.append(same, False) | np.insert(same, 0, False)]
         by, owners, cuts = by_owner(owner[hit])
@@ -136,7 +181,7 @@ def with_marks(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
     column = F.col(marks.columns[-1])
     item = 8 if "struct" in dict(marks.dtypes)[marks.columns[-1]] else None
     size = F.size(column) * item if item else F.aggregate(column, F.lit(0), lambda n, b: n + F.length(b))
-    if (marks.agg(F.sum(size + 32)).first()[0] or 0) <= BROADCAST_BYTES:
+    if (marks.agg(F.sum(F.coalesce(size, F.lit(0)) + 32)).first()[0] or 0) <= BROADCAST_BYTES:
         named = F.broadcast(named)
     return rows.join(named, (rows["doc_id"] == named["__id"]) & (rows["tag"] == named["__tag"]),
                      how).drop("__id", "__tag")

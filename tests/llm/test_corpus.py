@@ -11,7 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hiermatch.llm import (byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, queries, secrets, simhash,
+from hiermatch.llm import (anchors, byte_bpe, byte_suffixes, chat, decontamination, exact_dedup, queries, secrets, simhash,
                            token_files, toxicity, word_paths)
 from hiermatch.llm.tables import new_folder, table
 
@@ -105,6 +105,42 @@ def test_repeated_words(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [anchors.BROADCAST_BYTES, -1])
+def test_words_of_a_phrase_in_most_texts(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(anchors, "BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(7)
+    # made-up texts: a phrase that most hold, stretches of each other, exact copies
+    phrase = [f"common{k}" for k in range(25)]
+    texts = []
+    for i in range(2_500):
+        words = [f"w{rng.randrange(300)}" for _ in range(rng.randrange(60))]
+        if i % 3:
+            words[rng.randrange(len(words) + 1):0] = phrase[rng.randrange(4):]
+        if i % 5 == 0 and texts:
+            words += rng.choice(texts).split()[rng.randrange(9):]
+        texts.append(rng.choice(texts) if i % 7 == 6 else " ".join(words))
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        gone = [False] * len(words)
+        for k in range(len(words) - 19):
+            window = tuple(words[k:k + 20])
+            if window in seen:
+                gone[k:k + 20] = [True] * 20
+            seen.add(window)
+        expected[i] = " ".join(w for w, g in zip(words, gone) if not g)
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    found = word_paths.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == len(texts)
+    assert {r.doc_id: r.kept for r in found} == expected
+    for r in found:
+        for start, stop, source, source_start in r.paths:
+            passage = texts[r.doc_id].split()[start:stop]
+            assert (source, source_start) < (r.doc_id, start) and len(passage) >= 20
+            assert texts[source].split()[source_start:source_start + len(passage)] == passage
+
+
 def test_repeated_bytes(docs):
     data = [plain(t).encode() for _, t in ROWS]
     times = {}
