@@ -172,17 +172,21 @@ def repeated_anchors(rows: DataFrame, symbols: Callable[[str], np.ndarray], leng
     return stored(found.groupBy("doc_id", "tag").agg(F.collect_list("anchors").alias("anchors")))
 
 
-def with_marks(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+def with_marks(rows: DataFrame, marks: DataFrame, how: str, shuffled: bool = False) -> DataFrame:
     """``rows`` joined with ``marks`` (stored, one row per document) by document.
 
     Marks of up to ``BROADCAST_BYTES`` are broadcast, so that the texts stay where they are; larger ones are shuffled.
+    With ``shuffled`` they always are, and the job needs the same share of disk at every size.
     """
     named = marks.withColumnsRenamed({"doc_id": "__id", "tag": "__tag"})
-    column = F.col(marks.columns[-1])
-    item = 8 if "struct" in dict(marks.dtypes)[marks.columns[-1]] else None
-    size = F.size(column) * item if item else F.aggregate(column, F.lit(0), lambda n, b: n + F.length(b))
-    if (marks.agg(F.sum(F.coalesce(size, F.lit(0)) + 32)).first()[0] or 0) <= BROADCAST_BYTES:
-        named = F.broadcast(named)
+    if shuffled:
+        named = named.hint("merge")
+    else:
+        column = F.col(marks.columns[-1])
+        item = 8 if "struct" in dict(marks.dtypes)[marks.columns[-1]] else None
+        size = F.size(column) * item if item else F.aggregate(column, F.lit(0), lambda n, b: n + F.length(b))
+        if (marks.agg(F.sum(size + 32)).first()[0] or 0) <= BROADCAST_BYTES:
+            named = F.broadcast(named)
     return rows.join(named, (rows["doc_id"] == named["__id"]) & (rows["tag"] == named["__tag"]),
                      how).drop("__id", "__tag")
 

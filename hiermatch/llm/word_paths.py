@@ -125,7 +125,7 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     rows = keyed(texts(docs))
     anchors = repeated_anchors(rows, word_hashes, length, RUN, copies=False)
     marked = anchors.agg(F.sum(F.aggregate("anchors", F.lit(0).cast("bigint"), lambda n, a: n + F.length(a)))).first()[0] or 0
-    edges = with_marks(rows, anchors, "inner").select("doc_id", "tag", "text", "anchors").mapInArrow(
+    edges = with_marks(rows, anchors, "inner", shuffled=True).select("doc_id", "tag", "text", "anchors").mapInArrow(
         _edges(length, bucket_bits(marked)), PACKED)
     pieces = edges.groupBy("bucket").applyInArrow(_sources, "doc_id bigint, tag bigint, edges binary")
     sources = stored(pieces.unionByName(later_copies(rows), allowMissingColumns=True).groupBy("doc_id", "tag").agg(
@@ -149,5 +149,5 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                   names=["doc_id", "n_words", "n_removed", "paths", "kept"])
 
-    return with_marks(rows, sources, "left").select("doc_id", "text", "copy_of", "edges").mapInArrow(
+    return with_marks(rows, sources, "left", shuffled=True).select("doc_id", "text", "copy_of", "edges").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, paths array<array<bigint>>, kept string")

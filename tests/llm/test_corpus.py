@@ -105,9 +105,7 @@ def test_repeated_words(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [anchors.BROADCAST_BYTES, -1])
-def test_words_of_a_phrase_in_most_texts(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(anchors, "BROADCAST_BYTES", broadcast_bytes)
+def test_words_of_a_phrase_in_most_texts(spark):
     rng = random.Random(7)
     # made-up texts: a phrase that most hold, stretches of each other, exact copies
     phrase = [f"common{k}" for k in range(25)]
@@ -141,7 +139,9 @@ def test_words_of_a_phrase_in_most_texts(spark, monkeypatch, broadcast_bytes):
             assert texts[source].split()[source_start:source_start + len(passage)] == passage
 
 
-def test_repeated_bytes(docs):
+@pytest.mark.parametrize("broadcast_bytes", [anchors.BROADCAST_BYTES, -1])
+def test_repeated_bytes(docs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(anchors, "BROADCAST_BYTES", broadcast_bytes)
     data = [plain(t).encode() for _, t in ROWS]
     times = {}
     for text in data:
