@@ -6,7 +6,7 @@ key (or a 64-bit hash of a distinct row), so no global numbering window is neede
 
 The default embedder is feature hashing computed entirely with Spark higher-order functions:
 each lower-case token adds +1 or -1 (sign from a second hash) to one of ``dim`` buckets, and the
-vector is scaled to unit length. Any other model can be plugged in as a Python callable that maps
+vector is scaled to unit length. Each step is computed once for a text. Any other model can be plugged in as a Python callable that maps
 a batch of texts to vectors; it then runs batch-wise in ``mapInPandas``.
 """
 
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hiermatch.functions.columns import once
+
 EMBEDDING_DIM = 32
 # Prompt prefixes that tell an embedding model whether a text is a stored passage or a question.
 DOCUMENT_PREFIX = "passage: "
@@ -100,17 +102,23 @@ def hashed_embedding(text: Column, dim: int = EMBEDDING_DIM) -> Column:
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
     zero = F.array_repeat(F.lit(0.0), dim)
 
-    def add(acc, tok):
-        bucket = F.pmod(F.xxhash64(tok), F.lit(dim))
-        sign = F.when(F.pmod(F.xxhash64(tok, F.lit("sign")), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.transform(acc, lambda x, i: x + F.when(i == bucket, sign).otherwise(F.lit(0.0)))
+    def place(tok: Column) -> Column:
+        """The token's bucket counted from 1, negative when it subtracts."""
+        bucket = F.pmod(F.xxhash64(tok), F.lit(dim)) + 1
+        return F.when(F.pmod(F.xxhash64(tok, F.lit("sign")), F.lit(2)) == 0, bucket).otherwise(-bucket)
+
+    def sums(places: Column) -> Column:
+        without = lambda bucket: F.size(F.array_remove(places, bucket))
+        return F.transform(F.sequence(F.lit(1), F.lit(dim)), lambda i: (without(-i) - without(i)).cast("double"))
 
-    vec = F.aggregate(tokens, zero, add)
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda a, x: a + x * x))
-    unit = F.transform(vec, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
     # an all-empty text has no direction: give it the first axis so its length is still one
     first_axis = F.transform(zero, lambda x, i: F.when(i == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.when(norm > 0, unit).otherwise(first_axis).cast(T.ArrayType(T.FloatType()))
+
+    def unit(vec: Column) -> Column:
+        norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda a, x: a + x * x))
+        return once(norm, lambda n: F.when(n > 0, F.transform(vec, lambda x: x / n)).otherwise(first_axis))
+
+    return once(once(F.transform(tokens, place), sums), unit).cast(T.ArrayType(T.FloatType()))
 
 
 Embedder = Callable[[list[str]], np.ndarray]

@@ -4,9 +4,10 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hiermatch import jobs
-from hiermatch.operators import search, vector_index
+from hiermatch.operators import context, search, vector_index
 
 
 def _brute(docs, reqs):
@@ -93,3 +94,11 @@ def test_embeddings_have_unit_length(spark, small_dir):
     vecs = jobs.embed_documents(spark, small_dir).toPandas()["embedding"]
     norms = [float(np.linalg.norm(np.asarray(v, dtype=np.float64))) for v in vecs]
     assert norms and all(abs(n - 1.0) < 1e-5 for n in norms)
+
+
+def test_a_text_is_split_once_for_its_embedding(spark):
+    assert str(context.hashed_embedding(F.col("text"))).count("regexp_extract_all") == 1
+    # made-up texts: without a word, and with a word three times
+    rows = spark.createDataFrame([("--",), ("cash cash Cash",)], "text string")
+    empty, cash = [r[0] for r in rows.select(context.hashed_embedding(F.col("text"))).collect()]
+    assert empty == [1.0] + [0.0] * 31 and sorted(map(abs, cash)) == [0.0] * 31 + [1.0]
