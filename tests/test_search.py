@@ -76,6 +76,13 @@ def test_index_of_few_documents_finds_all(spark, size):
     assert order(vector_index.search_index(spark, folder, reqs)) == order(search.topk(docs, reqs))
 
 
+def test_probing_questions_are_not_broadcast(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="index-")
+    vector_index.build_index(jobs._raw(spark, small_dir, "context_docs"), folder)
+    found = vector_index.search_index(spark, folder, jobs._raw(spark, small_dir, "retrieval_requests"))
+    assert "SortMergeJoin [cluster" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approximate_distinct_profile_within_bound(spark, small_dir):
     exact = jobs.column_profile(spark, small_dir).toPandas().set_index(["sheet_id", "col_idx"])
     approx = jobs.column_profile_approx(spark, small_dir).toPandas().set_index(["sheet_id", "col_idx"])
