@@ -16,10 +16,15 @@ from hiermatch.sources import sinks
 from hiermatch.sources.tables import RAW_SCHEMAS, table_path
 
 SUM_TYPE = "decimal(38,12)"
+# A table is read in at most so many batches, however many files it has: a batch has fixed costs, and a stop loses one batch.
+BATCHES = 4
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
     path = table_path(data_dir, name)
+    if files_per_batch is None:
+        files = len(spark.read.schema(RAW_SCHEMAS[name]).parquet(path).inputFiles())
+        files_per_batch = max(1, -(-files // BATCHES))
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         # a single-file table: stream its folder, restricted to that file name
@@ -45,7 +50,7 @@ def _totals(groups: DataFrame, state: str) -> DataFrame:
 
 
 def exception_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Failure rows and distinct members per (dimension, rule_name) over the log read as a stream.
 
     Rows and members are two streams: the second lets only the first row of each member through.

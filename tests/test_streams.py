@@ -1,5 +1,6 @@
 """Streams that stop in the middle and go on with later files."""
 
+import glob
 import os
 import tempfile
 
@@ -47,3 +48,14 @@ def test_batches_read_no_earlier_rows(spark):
         spark.range(2).select(*fields).coalesce(1).write.mode("append").parquet(f"{folder}/measure_rows.parquet")
         found = appended.measure_totals(spark, folder, out).first()
         assert (found.rows, found.amount, found.salary, found.headcount) == (2 * k + 2, pytest.approx(0.2 * (k + 1)), None, 4 * k + 4)
+
+
+def test_many_files_make_few_batches(spark):
+    folder, out = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-out-")
+    # made-up log rows
+    rows = spark.range(36).select(F.lit("account").alias("dimension"), F.lit("Level").alias("rule_name"), F.col("id").cast("string").alias("member_name"))
+    full = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_SCHEMAS["exception_log"]])
+    full.repartition(12).write.parquet(f"{folder}/exception_log.parquet")
+    assert [tuple(r) for r in appended.exception_counts(spark, folder, out).collect()] == [("account", "Level", 36, 36)]
+    for stored in glob.glob(f"{out}/**/current", recursive=True):
+        assert len(os.listdir(stored)) <= appended.BATCHES
