@@ -59,3 +59,14 @@ def test_many_files_make_few_batches(spark):
     assert [tuple(r) for r in appended.exception_counts(spark, folder, out).collect()] == [("account", "Level", 36, 36)]
     for stored in glob.glob(f"{out}/**/current", recursive=True):
         assert len(os.listdir(stored)) <= appended.BATCHES
+
+
+def test_measure_files_make_few_batches(spark):
+    folder, out = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-out-")
+    # made-up measure rows
+    row = {"side": F.lit("source"), "dataset_name": F.lit("gl_balances"), "amount": F.col("id")}
+    fields = [row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["measure_rows"]]
+    spark.range(24).select(*fields).repartition(12).write.parquet(f"{folder}/measure_rows.parquet")
+    found = appended.measure_totals(spark, folder, out).first()
+    assert (found.rows, found.amount) == (24, 276.0)
+    assert all(len(os.listdir(stored)) <= appended.BATCHES for stored in glob.glob(f"{out}/**/current", recursive=True))
