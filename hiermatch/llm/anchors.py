@@ -133,7 +133,8 @@ def repeated_anchors(rows: DataFrame, symbols: Callable[[str], np.ndarray], leng
                      copies: bool = True) -> DataFrame:
     """``doc_id, tag, anchors``: where each text of ``rows`` (doc_id, tag, text) has anchors that occur twice.
 
-    ``symbols`` turns a text into 64-bit hashes of its symbols; ``anchors`` is a list of packed 32-bit places.
+    ``symbols`` turns a text into 64-bit hashes of its symbols; ``anchors`` lists places, some of them twice.
+    Buckets give a row for each place; rows for each text would grow with the number of buckets too.
     Without ``copies``, the document with the smallest id stands for all that have its text.
     """
     bits = bucket_bits(rows.agg(F.sum(F.length("text").cast("double"))).first()[0] or 0) - 5
@@ -163,13 +164,10 @@ def repeated_anchors(rows: DataFrame, symbols: Callable[[str], np.ndarray], leng
             order = order[np.insert((hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1]), 0, True)]
         same = hashes[order][1:] == hashes[order][:-1]
         hit = order[np.append(same, False) | np.insert(same, 0, False)]
-        by, owners, cuts = by_owner(owner[hit])
-        place = place[hit][by]
-        return pa.table({"doc_id": doc_ids[owners], "tag": tags[owners], "anchors": pa.array(
-            [place[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        return pa.table({"doc_id": doc_ids[owner[hit]], "tag": tags[owner[hit]], "anchor": place[hit].astype(np.int32)})
 
-    found = rows.mapInArrow(emit, PACKED).groupBy("bucket").applyInArrow(repeated, "doc_id bigint, tag bigint, anchors binary")
-    return stored(found.groupBy("doc_id", "tag").agg(F.collect_list("anchors").alias("anchors")))
+    found = rows.mapInArrow(emit, PACKED).groupBy("bucket").applyInArrow(repeated, "doc_id bigint, tag bigint, anchor int")
+    return stored(found.groupBy("doc_id", "tag").agg(F.collect_list("anchor").alias("anchors")))
 
 
 def with_marks(rows: DataFrame, marks: DataFrame, how: str, shuffled: bool = False) -> DataFrame:
@@ -183,9 +181,8 @@ def with_marks(rows: DataFrame, marks: DataFrame, how: str, shuffled: bool = Fal
         named = named.hint("merge")
     else:
         column = F.col(marks.columns[-1])
-        item = 8 if "struct" in dict(marks.dtypes)[marks.columns[-1]] else None
-        size = F.size(column) * item if item else F.aggregate(column, F.lit(0), lambda n, b: n + F.length(b))
-        if (marks.agg(F.sum(size + 32)).first()[0] or 0) <= BROADCAST_BYTES:
+        item = 8 if "struct" in dict(marks.dtypes)[marks.columns[-1]] else 4
+        if (marks.agg(F.sum(F.size(column) * item + 32)).first()[0] or 0) <= BROADCAST_BYTES:
             named = F.broadcast(named)
     return rows.join(named, (rows["doc_id"] == named["__id"]) & (rows["tag"] == named["__tag"]),
                      how).drop("__id", "__tag")

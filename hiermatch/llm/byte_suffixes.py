@@ -39,7 +39,7 @@ def _surroundings(length: int, with_text: bool):
                 part, out = batch.slice(at, 100), []
                 for doc_id, tag, text, anchors in zip(*(part.column(c).to_pylist() for c in ("doc_id", "tag", "text", "anchors"))):
                     data = text.encode("utf-8", "surrogatepass")
-                    for p in np.unique(np.frombuffer(b"".join(anchors), np.uint32)).tolist():
+                    for p in sorted(set(anchors)):
                         left = min(p, before)
                         around = data[p - left:p + length]
                         name = xxhash.xxh3_128_digest(around, left)

@@ -48,7 +48,7 @@ def _edges(length: int, bits: int):
                 words = word_hashes(text.as_py())
                 runs = run_hashes(words, length)
                 marks = np.zeros(len(runs) + length + 1, np.int64)
-                marks[np.frombuffer(b"".join(anchors), np.uint32) + 1] = 1
+                marks[np.array(anchors) + 1] = 1
                 seen = np.cumsum(marks)
                 last = np.arange(len(runs)) + length - RUN + 1
                 places.append(np.flatnonzero(seen[last] > seen[:len(runs)]))
@@ -124,7 +124,7 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     rows = keyed(texts(docs))
     anchors = repeated_anchors(rows, word_hashes, length, RUN, copies=False)
-    marked = anchors.agg(F.sum(F.aggregate("anchors", F.lit(0).cast("bigint"), lambda n, a: n + F.length(a)))).first()[0] or 0
+    marked = 4 * (anchors.agg(F.sum(F.size("anchors"))).first()[0] or 0)  # a few edges cover each anchor
     edges = with_marks(rows, anchors, "inner", shuffled=True).select("doc_id", "tag", "text", "anchors").mapInArrow(
         _edges(length, bucket_bits(marked)), PACKED)
     pieces = edges.groupBy("bucket").applyInArrow(_sources, "doc_id bigint, tag bigint, edges binary")

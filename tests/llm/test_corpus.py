@@ -139,6 +139,16 @@ def test_words_of_a_phrase_in_most_texts(spark):
             assert texts[source].split()[source_start:source_start + len(passage)] == passage
 
 
+def test_more_buckets_give_no_more_rows(docs, monkeypatch):
+    rows = anchors.keyed(docs.where("text is not null"))
+    found = []
+    for items in (anchors.ITEMS_PER_BUCKET, 20):
+        monkeypatch.setattr(anchors, "ITEMS_PER_BUCKET", items)
+        places = anchors.repeated_anchors(rows, byte_suffixes.byte_hashes, 200, byte_suffixes.RUN).collect()
+        found.append(sorted((r.doc_id, r.tag, sorted(r.anchors)) for r in places))
+    assert found[0] and found[0] == found[1]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [anchors.BROADCAST_BYTES, -1])
 def test_repeated_bytes(docs, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(anchors, "BROADCAST_BYTES", broadcast_bytes)
