@@ -5,6 +5,8 @@ import pytest
 from hiermatch import jobs
 from hiermatch.operators import normalize as N
 from hiermatch.operators import numeric as NU
+from hiermatch.plans import run as RUN
+from hiermatch.session import cut_lineage
 from hiermatch.sources.tables import read_table
 
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -27,3 +29,12 @@ def test_measures_are_spread_by_whole_rows_and_summed_before_the_shuffle(spark,
     plan = sums._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION" not in plan, plan
     assert plan.count("Exchange") == 2 and "partial_sum" in plan, plan
+
+
+def test_a_run_stores_no_measure_rows(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(RUN, "cut_lineage", lambda df: stored.append(df.columns) or cut_lineage(df))
+    inputs, hierarchy_rows, measure_rows = RUN.prepare_inputs(spark, small_dir)
+    out = RUN.execute(inputs, hierarchy_rows, measure_rows)
+    assert out.failures.where("check_type = 'numeric_value_match'").count() > 0
+    assert any("s_amount" in columns for columns in stored) and not any("amount" in columns for columns in stored)
