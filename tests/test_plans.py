@@ -38,3 +38,11 @@ def test_a_run_stores_no_measure_rows(spark, small_dir, monkeypatch):
     out = RUN.execute(inputs, hierarchy_rows, measure_rows)
     assert out.failures.where("check_type = 'numeric_value_match'").count() > 0
     assert any("s_amount" in columns for columns in stored) and not any("amount" in columns for columns in stored)
+
+
+def test_available_dimensions_store_no_measure_rows(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "_CANONICAL", {})
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: stored.append(df.columns) or cut_lineage(df))
+    assert jobs.available_dimensions(spark, small_dir).where("available").count() == 2
+    assert stored and not any("amount" in columns for columns in stored)
