@@ -15,8 +15,11 @@ from hiermatch.plans import run as RUN
 from hiermatch.plans.texts import ROW_LEVEL_ISSUES, lookup
 
 
-def failure_details(hierarchy: DataFrame, measures: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every failure of every check with the source and target values that disagree; a roll-up failure is one leaf."""
+def failure_details(hierarchy: DataFrame, sums: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every failure of every check with the source and target values that disagree; a roll-up failure is one leaf.
+
+    ``sums`` are the sums of measures by key, at least those that disagree.
+    """
     pairs = C.member_pairs(hierarchy)
     flag = lambda c: F.when(F.col(c), F.lit("True")).when(~F.col(c), F.lit("False"))
     missing, extra = F.col("kind").startswith("missing"), F.col("kind").startswith("extra")
@@ -43,7 +46,7 @@ def failure_details(hierarchy: DataFrame, measures: DataFrame, mapping: DataFram
         rows(C.row_level_differences(hierarchy), "row_level_match", issue=lookup(ROW_LEVEL_ISSUES, F.col("kind")), **one_side("signature")),
         rows(C.rollup_differences(hierarchy), "rollup_preservation", member="root", issue=F.lit(C.ISSUES["rollup_preservation"]),
              **one_side("member_name")),
-        rows(NU.numeric_differences(measures), "numeric_value_match", member="row_identifier", issue=F.col("kind"),
+        rows(NU.numeric_differences(None, sums), "numeric_value_match", member="row_identifier", issue=F.col("kind"),
              measure="measure_column", source_number="source_value", target_number="target_value", **one_side("row_identifier"))])
 
 

@@ -8,6 +8,7 @@ from hiermatch.operators import numeric as NU
 from hiermatch.plans import run as RUN
 from hiermatch.session import cut_lineage
 from hiermatch.sources.tables import read_table
+from helpers import assert_same_rows
 
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -46,3 +47,21 @@ def test_available_dimensions_store_no_measure_rows(spark, small_dir, monkeypatc
     monkeypatch.setattr(jobs, "cut_lineage", lambda df: stored.append(df.columns) or cut_lineage(df))
     assert jobs.available_dimensions(spark, small_dir).where("available").count() == 2
     assert stored and not any("amount" in columns for columns in stored)
+
+
+def test_repeats_and_sums_of_measures_share_one_shuffle(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        raw = read_table(spark, folder, "measure_rows")
+        sums = NU.raw_key_sums(raw)
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1, plan
+        assert_same_rows(sums.toPandas(), NU.measure_key_sums(N.normalize_measures(raw)).toPandas())
+
+
+def test_a_run_stores_only_sums_that_disagree(spark, small_dir):
+    sums = NU.raw_key_sums(read_table(spark, small_dir, "measure_rows"))
+    kept = NU.unequal_sums(sums)
+    found = NU.numeric_differences(None, sums).toPandas()
+    assert_same_rows(NU.numeric_differences(None, kept, key_values=True).drop("key_values").toPandas(), found)
+    assert len(found) > 0 and kept.where("in_source is not null").count() <= len(found)
+    assert kept.agg({"equal_cells": "sum"}).first()[0] == NU.cell_summary(None, sums).agg({"equal_cells": "sum"}).first()[0]
