@@ -49,13 +49,18 @@ def test_available_dimensions_store_no_measure_rows(spark, small_dir, monkeypatc
     assert stored and not any("amount" in columns for columns in stored)
 
 
-def test_repeats_and_sums_of_measures_share_one_shuffle(spark, small_dir, odd_dir):
-    for folder in (small_dir, odd_dir):
-        raw = read_table(spark, folder, "measure_rows")
+def test_repeats_and_sums_of_measures_share_one_shuffle(spark, small_dir):
+    given = read_table(spark, small_dir, "measure_rows")
+    row = dict(side="source", dataset_name="gl_balances", dimension="account", entity="E", account_member="A", amount=5.0)
+    # only the first two are repeats; the others differ in a raw value that their canonical form does not show
+    made = [row, row, row | {"dimension": None}, row | {"dimension": " Account"}, row | {"entity": "E "}, row | {"department": "D"},
+            row | {"fte": float("nan")}, row | {"cost_center": "nan"}, row | {"cost_center": ""}]
+    for raw, amount in ((given, None), (spark.createDataFrame([tuple(map(r.get, given.columns)) for r in made], given.schema), 40)):
         sums = NU.raw_key_sums(raw)
         plan = sums._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1, plan
         assert_same_rows(sums.toPandas(), NU.measure_key_sums(N.normalize_measures(raw)).toPandas())
+        assert amount is None or [r.s_amount for r in sums.collect()] == [amount]
 
 
 def test_a_run_stores_only_sums_that_disagree(spark, small_dir):
