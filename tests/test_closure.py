@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from hiermatch.operators import closure
+from hiermatch.session import cut_lineage
 
 # (member, parent) rows in file order, with a self-parent, a two-member cycle and an unknown parent
 EDGES = [("R", None), ("X", "R"), ("Y", "X"), ("L", "L"), ("Z", "L"), ("O", "Ghost"),
@@ -68,3 +69,18 @@ def test_long_chain_and_long_cycle_are_complete(spark):
     assert (found.count(), found.agg({"depth_min": "max"}).first()[0]) == (600, 599)
     cycles = closure.cycle_members(table.where("dimension = 'ring'"))
     assert cycles.where("cycle_size = 600").count() == 600
+
+
+def test_only_members_with_children_are_followed(spark, monkeypatch):
+    followed = []
+    monkeypatch.setattr(closure, "cut_lineage", lambda df: followed.append(df) or cut_lineage(df))
+    closure.derive_levels(_rows(spark)).collect()
+    assert {r["m"] for df in followed for r in df.collect()} == {"R", "X", "L", "A", "B"}
+
+
+def test_levels_and_leaves_of_some_rows(spark):
+    rows = _rows(spark)
+    some = rows.where("row_ord > 5")
+    levels = closure.derive_levels(some, whole=rows)
+    assert levels.exceptAll(closure.derive_levels(rows).where("row_ord > 5")).count() == 0 and levels.count() == 4
+    assert {r["member_name"] for r in closure.derive_leaf_flags(some, whole=rows).where("derived_leaf").collect()} == {"C", "Y"}

@@ -70,3 +70,10 @@ def test_a_run_stores_only_sums_that_disagree(spark, small_dir):
     assert_same_rows(NU.numeric_differences(None, kept, key_values=True).drop("key_values").toPandas(), found)
     assert len(found) > 0 and kept.where("in_source is not null").count() <= len(found)
     assert kept.agg({"equal_cells": "sum"}).first()[0] == NU.cell_summary(None, sums).agg({"equal_cells": "sum"}).first()[0]
+
+
+def test_repeats_and_positions_of_hierarchy_rows_share_one_shuffle(spark, small_dir):
+    rows = N.numbered_hierarchy_rows(read_table(spark, small_dir, "hierarchy_rows"))
+    rows.write.format("noop").mode("overwrite").save()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
