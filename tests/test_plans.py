@@ -77,3 +77,13 @@ def test_repeats_and_positions_of_hierarchy_rows_share_one_shuffle(spark, small_
     rows.write.format("noop").mode("overwrite").save()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
+
+
+def test_result_rows_are_counted_once(spark, small_dir, monkeypatch):
+    out = jobs.validation_run(spark, small_dir)
+    out.results = None
+    stored = []
+    monkeypatch.setattr(RUN, "cut_lineage", lambda df: stored.append(df) or cut_lineage(df))
+    first = RUN.results(out)
+    assert RUN.summary(first).first().total_checks == first.count() > 0
+    assert RUN.results(out) is first and len(stored) == 1
