@@ -15,10 +15,11 @@ from hiermatch.plans import run as RUN
 from hiermatch.plans.texts import ROW_LEVEL_ISSUES, lookup
 
 
-def failure_details(hierarchy: DataFrame, sums: DataFrame, mapping: DataFrame) -> DataFrame:
+def failure_details(hierarchy: DataFrame, sums: DataFrame, mapping: DataFrame, rollups: DataFrame | None = None) -> DataFrame:
     """Every failure of every check with the source and target values that disagree; a roll-up failure is one leaf.
 
-    ``sums`` are the sums of measures by key, at least those that disagree.
+    ``sums`` are the sums of measures by key, at least those that disagree. ``rollups`` may pass in the roll-up differences
+    that a run has found already.
     """
     pairs = C.member_pairs(hierarchy)
     flag = lambda c: F.when(F.col(c), F.lit("True")).when(~F.col(c), F.lit("False"))
@@ -44,7 +45,7 @@ def failure_details(hierarchy: DataFrame, sums: DataFrame, mapping: DataFrame) -
         rows(C.leaf_flag_mismatch(hierarchy, pairs), "leaf_flag_consistency", flag("source_leaf"), flag("target_leaf")),
         rows(C.duplicate_members(hierarchy), "duplicate_members", None, "duplicate_count"),
         rows(C.row_level_differences(hierarchy), "row_level_match", issue=lookup(ROW_LEVEL_ISSUES, F.col("kind")), **one_side("signature")),
-        rows(C.rollup_differences(hierarchy), "rollup_preservation", member="root", issue=F.lit(C.ISSUES["rollup_preservation"]),
+        rows(C.rollup_differences(hierarchy) if rollups is None else rollups, "rollup_preservation", member="root", issue=F.lit(C.ISSUES["rollup_preservation"]),
              **one_side("member_name")),
         rows(NU.numeric_differences(None, sums), "numeric_value_match", member="row_identifier", issue=F.col("kind"),
              measure="measure_column", source_number="source_value", target_number="target_value", **one_side("row_identifier"))])

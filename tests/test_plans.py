@@ -87,3 +87,9 @@ def test_result_rows_are_counted_once(spark, small_dir, monkeypatch):
     first = RUN.results(out)
     assert RUN.summary(first).first().total_checks == first.count() > 0
     assert RUN.results(out) is first and len(stored) == 1
+
+
+def test_failure_report_walks_no_totals_again(spark, small_dir, monkeypatch):
+    jobs.validation_run(spark, small_dir)
+    monkeypatch.setattr(RUN.C, "rollup_differences", lambda *a: pytest.fail("the run has these rows already"))
+    assert jobs.failure_report(spark, small_dir).where("check_type = 'rollup_preservation'").count() > 0
