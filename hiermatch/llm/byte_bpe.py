@@ -75,8 +75,7 @@ SELECT word, pos, token FROM step JOIN (SELECT word, max(round) AS round FROM st
 
 DECODE = """
 SELECT text, string_agg(letters, '' ORDER BY pos) AS letters
-FROM (SELECT text, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos FROM coded) AS tokens
-JOIN vocabulary USING (token) GROUP BY text ORDER BY text
+FROM coded JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
 
 
@@ -162,7 +161,10 @@ class BytePairs:
 
     def decode(self, ids: pa.Array) -> list[bytes]:
         """Bytes of each list of token ids."""
-        self._table("coded", text=np.arange(len(ids)), tokens=ids)
+        ends = ids.offsets.to_numpy()
+        tokens = ids.values.to_numpy()[ends[0]:ends[-1]]  # a slice of a batch shares the values of the whole batch
+        self._table("coded", text=np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(ends)),
+                    pos=np.arange(len(tokens), dtype=np.int32), token=tokens)
         found = self.db.sql(DECODE).to_arrow_table()
         out = [b""] * len(ids)
         for text, letters in zip(found.column("text").to_pylist(), found.column("letters").to_pylist()):

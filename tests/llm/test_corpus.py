@@ -178,6 +178,12 @@ def test_byte_bpe_agrees_with_tiktoken(docs):
         assert bytes(row.decoded).decode() == plain(TEXTS[row.doc_id])
 
 
+def test_part_of_a_batch_is_decoded_by_itself():
+    pairs = byte_bpe.BytePairs(byte_bpe.read_ranks(queries.tokenizer_file(queries.BYTE_BPE)))
+    ids = pairs.encode(["first text", "", "日本 text", "last"])
+    assert pairs.decode(ids.slice(1, 2)) == [b"", "日本 text".encode()]
+
+
 def test_token_files(spark, docs):
     definition = token_files.read_tokenizer(queries.tokenizer_file(queries.WORD_BPE))
     shards = token_files.write_token_files(docs, definition, new_folder(spark, "test"), 2)
