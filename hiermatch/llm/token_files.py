@@ -13,6 +13,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import urlparse
 from urllib.request import url2pathname
 
@@ -51,15 +52,18 @@ class WordEncoder:
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``width`` bytes."""
         split = [t.encode().split() for t in texts]  # on bytes: ASCII white space only
-        fresh = list({w for words in split for w in words if w not in self.known})
+        fresh = list(set().union(*split).difference(self.known))
         if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known, fresh = {}, list({w for words in split for w in words})
+            self.known, fresh = {}, list(set().union(*split))
         kind = f"<u{self.width}"
         for at in range(0, len(fresh), 50_000):
             part = fresh[at:at + 50_000]
             coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, kind).tobytes()) for w, c in zip(part, coded))
-        return [b"".join([self.known[w] for w in words]) for words in split]
+            ids = [c.ids for c in coded]
+            cuts = (np.cumsum([0, *map(len, ids)]) * self.width).tolist()
+            joined = np.fromiter(chain.from_iterable(ids), kind).tobytes()  # one array for all words, not one for each
+            self.known.update((w, joined[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
